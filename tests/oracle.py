@@ -31,17 +31,17 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     return value
 
 
 def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in tuple(row)) for row in rows), key=repr)
 
 
 def assert_same_rows(spark_df, folder: str, sql: str) -> int:
