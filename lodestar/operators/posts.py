@@ -29,13 +29,9 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
 
 
-def matching_posts(posts: DataFrame, term: str, since: date | str, until: date | str,
-                   lang: str | None = "en") -> DataFrame:
-    """Posts whose lower-cased text contains the term, in ``[since, until)`` UTC, in ``lang``.
-
-    Repeated fetches of one post (identical rows sharing a post_id) are kept
-    once; the dedup is a partially aggregated shuffle of the matches only.
-    """
+def post_matches(term: str, since: date | str, until: date | str,
+                 lang: str | None = "en") -> Column:
+    """Lower-cased text contains the term, ``since <= created_at < until`` (UTC), lang equal."""
     cond = (
         F.lower(F.col("text")).contains(term.lower())
         & (F.col("created_at") >= F.lit(utc_midnight(since)))
@@ -43,7 +39,17 @@ def matching_posts(posts: DataFrame, term: str, since: date | str, until: date |
     )
     if lang is not None:
         cond = cond & (F.col("lang") == F.lit(lang))
-    return posts.where(cond).dropDuplicates(["post_id"])
+    return cond
+
+
+def matching_posts(posts: DataFrame, term: str, since: date | str, until: date | str,
+                   lang: str | None = "en") -> DataFrame:
+    """Posts matching :func:`post_matches`, each post once.
+
+    Repeated fetches of one post (identical rows sharing a post_id) are kept
+    once; the dedup is a partially aggregated shuffle of the matches only.
+    """
+    return posts.where(post_matches(term, since, until, lang)).dropDuplicates(["post_id"])
 
 
 def search_posts(posts: DataFrame, term: str, since: date | str, until: date | str,

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.operators import cooccurrence as co
-from lodestar.plans.text_index import _tokens_sql, corpus
+from lodestar.plans.text_index import tokens_sql, corpus
 from lodestar.sources.text_sinks import pairs_lines, stripes_lines, write_lines
 
 
@@ -75,7 +75,7 @@ def write_stripes_text(spark: SparkSession, folder: str, output: str | None = No
     return lines
 
 
-_PAIRS_SQL = f"""{_tokens_sql('pairs')},
+_PAIRS_SQL = f"""{tokens_sql('pairs')},
 pc AS (
   SELECT a.term AS w1, b.term AS w2, count(*) AS n
   FROM tok a JOIN tok b ON a.doc = b.doc AND a.line_no = b.line_no AND a.pos < b.pos
@@ -97,7 +97,7 @@ rk AS (SELECT *, row_number() OVER (PARTITION BY w1 ORDER BY rel_freq DESC, w2)
 SELECT w1, CAST(r AS INTEGER) AS rank, w2, rel_freq FROM rk WHERE r <= 5
 """
 
-_STRIPES_SQL = f"""{_tokens_sql('stripes')},
+_STRIPES_SQL = f"""{tokens_sql('stripes')},
 pres AS (
   SELECT DISTINCT a.doc, a.line_no, a.pos, a.term AS w1, b.term AS u
   FROM tok a JOIN tok b ON a.doc = b.doc AND a.line_no = b.line_no AND a.pos < b.pos

@@ -49,7 +49,8 @@ def collect_posts(spark: SparkSession, folder: str, term: str = DEFAULT_TERM,
     return ops.search_posts(posts(spark, folder), term, since, until, lang, limit)
 
 
-def _window_sql() -> str:
+def collection_filter_sql() -> str:
+    """DuckDB predicate of the example collection (default term, dates and language)."""
     return (
         f"contains(lower(text), '{DEFAULT_TERM}') AND lang = 'en'"
         f" AND created_at >= TIMESTAMPTZ '{DEFAULT_SINCE} 00:00:00+00'"
@@ -58,7 +59,7 @@ def _window_sql() -> str:
 
 
 COLLECT_POSTS_SQL = f"""
-WITH d AS (SELECT DISTINCT post_id, created_at, text FROM posts WHERE {_window_sql()})
+WITH d AS (SELECT DISTINCT post_id, created_at, text FROM posts WHERE {collection_filter_sql()})
 SELECT CAST(row_number() OVER (ORDER BY post_id DESC) AS INTEGER) AS rank, post_id, created_at, text
 FROM d ORDER BY post_id DESC LIMIT {COLLECTION_LIMIT}
 """
@@ -73,7 +74,7 @@ def hashtag_counts(spark: SparkSession, folder: str, output: str | None = None)
 
 
 # Full Unicode lower-casing maps capital I with dot above to 'i' plus U+0307.
-_TAGS_SQL = r"""
+HASHTAG_ROWS_SQL = r"""
 pieces AS (
   SELECT post_id, created_at, lang,
          unnest(string_split_regex(text, '[ \t\n\r\f]')) AS piece
@@ -87,7 +88,7 @@ tags AS (
 ),
 h AS (SELECT * FROM tags WHERE starts_with(hashtag, '#'))"""
 
-HASHTAG_COUNTS_SQL = f"""WITH {_TAGS_SQL.format(source='posts')}
+HASHTAG_COUNTS_SQL = f"""WITH {HASHTAG_ROWS_SQL.format(source='posts')}
 SELECT hashtag, count(*) AS n FROM h GROUP BY hashtag
 """
 
@@ -103,7 +104,7 @@ def hashtag_counts_text(spark: SparkSession, folder: str, output: str | None = N
     return lines
 
 
-HASHTAG_COUNTS_TEXT_SQL = f"""WITH {_TAGS_SQL.format(source='posts')}
+HASHTAG_COUNTS_TEXT_SQL = f"""WITH {HASHTAG_ROWS_SQL.format(source='posts')}
 SELECT hashtag, hashtag || chr(9) || CAST(count(*) AS VARCHAR) AS line FROM h GROUP BY hashtag
 """
 
@@ -114,7 +115,7 @@ def daily_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ops.hashtag_counts(dated, "day").select("day", "hashtag", "n")
 
 
-DAILY_HASHTAG_COUNTS_SQL = f"""WITH {_TAGS_SQL.format(source='posts')}
+DAILY_HASHTAG_COUNTS_SQL = f"""WITH {HASHTAG_ROWS_SQL.format(source='posts')}
 SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, hashtag, count(*) AS n
 FROM h GROUP BY ALL
 """
@@ -125,7 +126,7 @@ def hashtag_counts_by_language(spark: SparkSession, folder: str) -> DataFrame:
     return ops.hashtag_counts(posts(spark, folder), "lang").select("lang", "hashtag", "n")
 
 
-HASHTAG_COUNTS_BY_LANGUAGE_SQL = f"""WITH {_TAGS_SQL.format(source='posts')}
+HASHTAG_COUNTS_BY_LANGUAGE_SQL = f"""WITH {HASHTAG_ROWS_SQL.format(source='posts')}
 SELECT lang, hashtag, count(*) AS n FROM h GROUP BY ALL
 """
 
@@ -162,9 +163,9 @@ def term_hashtag_ranking(spark: SparkSession, folder: str, term: str = DEFAULT_T
 
 TERM_HASHTAG_RANKING_SQL = f"""
 WITH sel AS (
-  SELECT DISTINCT post_id, created_at, lang, text FROM posts WHERE {_window_sql()}
+  SELECT DISTINCT post_id, created_at, lang, text FROM posts WHERE {collection_filter_sql()}
   ORDER BY post_id DESC LIMIT {COLLECTION_LIMIT}
-), {_TAGS_SQL.format(source='sel')},
+), {HASHTAG_ROWS_SQL.format(source='sel')},
 c AS (SELECT hashtag, count(*) AS n FROM h GROUP BY hashtag)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, hashtag) AS INTEGER) AS rank, hashtag, n
 FROM c ORDER BY n DESC, hashtag LIMIT 10

@@ -66,7 +66,7 @@ def tokenize_stripes_profile(spark: SparkSession, folder: str) -> DataFrame:
 _LOWER_LINE = "lower(replace(line, chr(304), 'i' || chr(775)))"
 
 
-def _tokens_sql(profile: str) -> str:
+def tokens_sql(profile: str) -> str:
     pattern = term_pattern(profile).replace("'", "''")
     return f"""
 t AS (SELECT doc, line_no, regexp_extract_all({_LOWER_LINE}, '{pattern}') AS terms
@@ -78,9 +78,9 @@ tok AS (
 )"""
 
 
-TOKENIZE_INDEX_PROFILE_SQL = f"WITH {_tokens_sql('index')} SELECT * FROM tok"
-TOKENIZE_PAIRS_PROFILE_SQL = f"WITH {_tokens_sql('pairs')} SELECT * FROM tok"
-TOKENIZE_STRIPES_PROFILE_SQL = f"WITH {_tokens_sql('stripes')} SELECT * FROM tok"
+TOKENIZE_INDEX_PROFILE_SQL = f"WITH {tokens_sql('index')} SELECT * FROM tok"
+TOKENIZE_PAIRS_PROFILE_SQL = f"WITH {tokens_sql('pairs')} SELECT * FROM tok"
+TOKENIZE_STRIPES_PROFILE_SQL = f"WITH {tokens_sql('stripes')} SELECT * FROM tok"
 
 
 def tokens_without_stop_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,7 @@ def tokens_without_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-_KEPT_SQL = f"""{_tokens_sql('index')},
+_KEPT_SQL = f"""{tokens_sql('index')},
 kept AS (SELECT * FROM tok WHERE term NOT IN (SELECT word FROM stop_list))"""
 
 TOKENS_WITHOUT_STOP_WORDS_SQL = f"WITH {_KEPT_SQL} SELECT doc, line_no, pos, term FROM kept"
