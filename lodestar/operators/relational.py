@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.records import equals_ignore_case
+from lodestar.session import shared_dir
 
 
 def filter_contains(df: DataFrame, column: str, text: str) -> DataFrame:
@@ -74,17 +75,50 @@ def join_match_totals(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     )
 
 
+# Above this many rows a top-k no longer fits one task's heap comfortably.
+IN_MEMORY_TOP_K = 100_000
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 
-    Planned as a per-partition top-k merged on one task (TakeOrderedAndProject),
-    so only ``k`` rows per partition ever move; ranking the ``k`` survivors
-    is then a window over at most ``k`` rows.
+    Small ``k`` is planned as a per-partition top-k merged on one task
+    (TakeOrderedAndProject), so only ``k`` rows per partition ever move and
+    ranking the survivors is a window over at most ``k`` rows. Larger ``k``
+    uses :func:`global_rank`, which never gathers the rows on one task.
     """
+    if k > IN_MEMORY_TOP_K:
+        return global_rank(df, order, rank).where(F.col(rank) <= k)
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
+    """Every row with its 1-based position in ``order``, computed without one big task.
+
+    The range-partitioned sort is checkpointed to the shared folder, so the
+    row positions and the per-partition counts come from the same data even
+    if a task is recomputed; ranks are then each partition's offset (a
+    running sum over one row per partition) plus the row's place inside it.
+    """
+    shared_dir(df.sparkSession)
+    ordered = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    parts = ordered.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = ordered.join(offsets.select("_part", "_first", "_offset"), "_part")
+    return ranked.withColumn(
+        rank, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
+    ).drop("_part", "_row", "_first", "_offset")
+
+
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
 ) -> DataFrame:
