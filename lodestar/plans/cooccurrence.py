@@ -20,10 +20,14 @@ from lodestar.sources.text_sinks import pairs_lines, stripes_lines, write_lines
 
 
 def expansion_partitions(spark: SparkSession) -> int:
-    """Task count for the pair expansion: a fixed number, so adaptive
-    coalescing cannot fold the (small in bytes, heavy in work) blocks into one task."""
+    """Task count for the pair expansion.
+
+    A fixed number, so adaptive coalescing cannot fold the blocks (small in
+    bytes, heavy in work) into a few tasks; several tasks per core even out
+    blocks of unequal cost.
+    """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
 
 
 def _terms(spark: SparkSession, folder: str, profile: str) -> DataFrame:
