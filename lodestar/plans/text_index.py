@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import term_pattern
 from lodestar.operators import text_index as ix
+from lodestar.session import shared_dir
 from lodestar.sources.postings_text import read_postings
 from lodestar.sources.tables import read_table
 from lodestar.sources.text_files import read_text_lines
@@ -209,8 +210,15 @@ def search_document_ordered_index(spark: SparkSession, folder: str,
 
 
 def search_full_conjunctive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document holding all terms of a query, from untruncated postings."""
-    return ix.search_all_postings(requests(spark, folder), term_frequencies(spark, folder))
+    """Every document holding all terms of a query, from untruncated postings.
+
+    The search reads the term frequencies three times (document counts,
+    candidates, checks), so they are computed once and checkpointed to the
+    shared folder rather than re-tokenizing the corpus for each read.
+    """
+    shared_dir(spark)
+    tf = term_frequencies(spark, folder).checkpoint()
+    return ix.search_all_postings(requests(spark, folder), tf)
 
 
 _QUERY_SQL = """
