@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.sources.caret import parse_caret_table, rejected_lines
+from lodestar.sources.caret import file_summary, parse_caret_table, rejected_lines
 from lodestar.sources.tables import read_table
 
 
@@ -99,3 +99,16 @@ FROM r WHERE target = 'users' AND reason IS NULL
 CARET_REJECTED_LINES_SQL = f"""WITH {_FIELDS_SQL}
 SELECT file_name, line_no, line, target, reason FROM r WHERE reason IS NOT NULL
 """
+
+
+def caret_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dump file: routed table, lines, accepted records and rejected lines."""
+    return file_summary(dump_lines(spark, folder))
+
+
+CARET_FILE_SUMMARY_SQL = f"""WITH {_FIELDS_SQL.replace("FROM c WHERE target IS NOT NULL", "FROM c")}
+SELECT file_name, target, count(*) AS n_lines,
+       count(CASE WHEN target IS NOT NULL AND reason IS NULL THEN 1 END) AS n_records,
+       count(CASE WHEN target IS NOT NULL AND reason IS NOT NULL THEN 1 END) AS n_rejected
+FROM r GROUP BY file_name, target
+"""

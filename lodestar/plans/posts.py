@@ -256,3 +256,27 @@ def posts_upsert_by_id(spark: SparkSession, folder: str, table: str | None = Non
 POSTS_UPSERT_BY_ID_SQL = """
 SELECT DISTINCT post_id, created_at, lang, text FROM posts
 """
+
+
+def tag_count_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of earlier count outputs: ``(file_name, line_no, line, reason)``.
+
+    ``fields`` when a line does not split into exactly two fields, ``count``
+    when the second is not a 64-bit decimal integer.
+    """
+    return rejected_key_counts(tag_count_lines(spark, folder))
+
+
+TAG_COUNT_LINE_REJECTS_SQL = r"""
+WITH f AS (
+  SELECT file_name, line_no, line,
+         string_split_regex(regexp_replace(line, '[ \t\n\r\f\x0B]+$', ''), '[ \t\n\r\f\x0B]')
+         AS fields
+  FROM tag_count_lines
+)
+SELECT file_name, line_no, line,
+       CASE WHEN len(fields) <> 2 THEN 'fields' ELSE 'count' END AS reason
+FROM f
+WHERE len(fields) <> 2 OR NOT regexp_full_match(fields[2], '[+-]?[0-9]+')
+   OR TRY_CAST(fields[2] AS BIGINT) IS NULL
+"""

@@ -330,3 +330,38 @@ def search_stored_index(spark: SparkSession, folder: str, per_term: int = SEARCH
 SEARCH_STORED_INDEX_SQL = f"""WITH {_STORED_SQL},
 top AS (SELECT term, doc, min(rank) AS rk FROM stored_long WHERE rank <= 5 GROUP BY term, doc),
 {_QUERY_SQL}, {_SEARCH_TOP_SQL}"""
+
+
+def posting_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of a stored text index: ``(file_name, line_no, line, reason)``.
+
+    Reasons: ``no_tab``, ``empty_term``, ``no_entries``, ``bad_entry`` (an
+    entry without exactly one colon, an empty document or a non-integer tf)
+    and ``repeated_term`` (every line of a term stored more than once).
+    """
+    return stored_index(spark, folder).rejects
+
+
+POSTING_LINE_REJECTS_SQL = r"""
+WITH pl AS (
+  SELECT file_name, line_no, line, strpos(line, chr(9)) AS tab,
+         split_part(line, chr(9), 1) AS term,
+         regexp_replace(substr(line, strpos(line, chr(9)) + 1), '`+$', '') AS rest
+  FROM posting_lines
+), c AS (
+  SELECT *, CASE
+      WHEN tab = 0 THEN 'no_tab'
+      WHEN term = '' THEN 'empty_term'
+      WHEN rest = '' THEN 'no_entries'
+      WHEN len(list_filter(string_split(rest, '`'),
+               lambda e: NOT regexp_full_match(e, '[^:]+:[0-9]+')
+                         OR TRY_CAST(split_part(e, ':', 2) AS BIGINT) IS NULL)) > 0
+        THEN 'bad_entry'
+    END AS reason
+  FROM pl
+), rep AS (SELECT term FROM c WHERE reason IS NULL GROUP BY term HAVING count(*) > 1)
+SELECT file_name, line_no, line, reason FROM c WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_name, line_no, line, 'repeated_term' FROM c
+WHERE reason IS NULL AND term IN (SELECT term FROM rep)
+"""

@@ -113,3 +113,22 @@ def parse_caret_table(lines: DataFrame, table: str, strict: bool = False) -> Par
                 f"{row.file_name}:{row.line_no}: {row.reason} error in {table} line {row.line!r}"
             )
     return ParsedTable(_records(classified, table), rejects)
+
+
+def file_summary(lines: DataFrame) -> DataFrame:
+    """Per dump file: the table it routes to (null for none) and its line outcomes.
+
+    One pass and one aggregation keyed by file name, partially aggregated
+    per task, so a file holding most of the dump is still many small tasks.
+    """
+    classified = (
+        lines.withColumn("target", route_target())
+        .withColumn("fields", caret_fields(F.col("line")))
+        .withColumn("reason", _reason(F.col("target"), F.col("fields")))
+    )
+    routed = F.col("target").isNotNull()
+    return classified.groupBy("file_name", "target").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(routed & F.col("reason").isNull(), 1)).alias("n_records"),
+        F.count(F.when(routed & F.col("reason").isNotNull(), 1)).alias("n_rejected"),
+    )
