@@ -119,6 +119,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> D
     ).drop("_part", "_row", "_first", "_offset")
 
 
+def sort_by_key(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Rows in key order, for ordered exports; a range-partitioned distributed sort."""
+    return df.orderBy(*keys)
+
+
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
 ) -> DataFrame:

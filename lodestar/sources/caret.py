@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.records import finite
 from lodestar.functions.text import caret_fields, java_trim
+from lodestar.sources.text_files import read_text_lines
 
 # Table name -> file name prefix that routes a file to it (case-sensitive).
 TABLE_PREFIXES = {"business": "business", "review": "review", "users": "user"}
@@ -132,3 +133,16 @@ def file_summary(lines: DataFrame) -> DataFrame:
         F.count(F.when(routed & F.col("reason").isNull(), 1)).alias("n_records"),
         F.count(F.when(routed & F.col("reason").isNotNull(), 1)).alias("n_rejected"),
     )
+
+
+def read_dump_directory(spark, path: str, strict: bool = False) -> dict[str, ParsedTable]:
+    """Parse every table of a dump directory straight from its text files.
+
+    Each table scans only its own files: the name prefix becomes a listing
+    filter (``business*``, ``review*``, ``user*``), so files of other tables
+    or of no table are never opened. Returns ``{table: ParsedTable}``.
+    """
+    return {
+        table: parse_caret_table(read_text_lines(spark, path, glob=f"{prefix}*"), table, strict)
+        for table, prefix in TABLE_PREFIXES.items()
+    }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import count_line_fields
+from lodestar.sources.text_files import read_text_lines
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -49,3 +50,8 @@ def rejected_key_counts(lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "line", "reason")
     )
+
+
+def read_key_count_files(spark, path: str) -> DataFrame:
+    """Valid ``key n`` lines of every count file under ``path``."""
+    return read_key_counts(read_text_lines(spark, path))
