@@ -133,10 +133,10 @@ def search_all_postings(requests: DataFrame, tf: DataFrame) -> DataFrame:
     per_query = stats.groupBy("query").agg(
         F.count(F.lit(1)).alias("n_terms"),
         F.count("df").alias("n_known"),
-        F.min_by("term", F.struct("df", "term")).alias("driver"),
+        F.min_by("term", F.struct("df", "term")).alias("rarest"),
     ).where(F.col("n_terms") == F.col("n_known"))
     candidates = per_query.join(
-        tf.select(F.col("term").alias("driver"), "doc"), "driver"
+        tf.select(F.col("term").alias("rarest"), "doc"), "rarest"
     ).select("query", "n_terms", "doc")
     checks = candidates.join(qterms, "query").join(tf, ["term", "doc"])
     found = checks.groupBy("query", "doc").agg(

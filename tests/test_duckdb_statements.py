@@ -1,4 +1,4 @@
-"""Every job with a reference DuckDB statement returns the same rows as that statement.
+"""Every job with a DuckDB statement of its result returns the same rows as that statement.
 
 Runs on the sf0.01 tables and on the small tables full of nulls, repeats and
 repeated keys, so both typical and odd rows are covered.
@@ -25,13 +25,13 @@ CASES = [
 ]
 
 
-def test_every_reference_statement_has_a_job():
+def test_most_jobs_have_a_statement():
     assert len(CASES) >= 60
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES)
-def test_job_matches_reference_sql(spark, module, name, table_set):
+def test_job_matches_duckdb_statement(spark, module, name, table_set):
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
