@@ -229,18 +229,30 @@ def upsert_posts(spark: SparkSession, incoming: DataFrame, table: str) -> None:
     """Merge posts into the Parquet table at ``table`` keyed by post_id.
 
     Only ids not yet stored are appended, so re-running with the same input
-    (or any part of it) changes nothing. The anti-join reads only the id
-    column of the stored table, whose file list is fixed when the plan is
-    built, so the append never sees its own output.
+    (or any part of it) changes nothing. The table is partitioned by the UTC
+    day of ``created_at``; a re-fetched post carries the same day, so the
+    anti-join matches on ``(day, post_id)`` and reads only the id column of
+    the days the incoming posts fall on, not the whole history. The stored
+    file list is fixed when the plan is built, so the append never sees its
+    own output.
     """
-    fresh = incoming.select("post_id", "created_at", "lang", "text").dropDuplicates(["post_id"])
+    fresh = (
+        incoming.select("post_id", "created_at", "lang", "text")
+        .dropDuplicates(["post_id"])
+        .withColumn("day", ops.utc_day(F.col("created_at")))
+    )
     try:
-        stored = spark.read.parquet(table).select("post_id")
+        stored = spark.read.parquet(table).select("day", "post_id")
     except AnalysisException:
         stored = None
     if stored is not None:
-        fresh = fresh.join(stored, "post_id", "left_anti")
-    fresh.write.mode("append").parquet(table)
+        fresh = fresh.join(stored, ["day", "post_id"], "left_anti")
+    fresh.write.mode("append").partitionBy("day").parquet(table)
+
+
+def read_post_table(spark: SparkSession, table: str) -> DataFrame:
+    """The keyed post table as ``(post_id, created_at, lang, text)``."""
+    return spark.read.parquet(table).select("post_id", "created_at", "lang", "text")
 
 
 def posts_upsert_by_id(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -250,7 +262,7 @@ def posts_upsert_by_id(spark: SparkSession, folder: str, table: str | None = Non
     """
     target = table or new_output_path(spark, "posts_by_id")
     upsert_posts(spark, posts(spark, folder), target)
-    return spark.read.parquet(target)
+    return read_post_table(spark, target)
 
 
 POSTS_UPSERT_BY_ID_SQL = """

@@ -240,11 +240,17 @@ def test_collect_posts_dedups_and_filters(spark, post_folder):
 
 
 def test_upsert_is_idempotent(spark, post_folder, tmp_path):
+    from lodestar.sources.tables import read_table
     table = str(tmp_path / "posts_table")
+    incoming = read_table(spark, post_folder, "posts")
+    P.upsert_posts(spark, incoming.where("post_id <= 2"), table)
+    assert P.read_post_table(spark, table).count() == 2
     first = P.posts_upsert_by_id(spark, post_folder, table=table)
     assert first.count() == 5
+    before = sorted(tuple(r) for r in first.collect())
+    P.upsert_posts(spark, incoming.where("post_id >= 3"), table)
     again = P.posts_upsert_by_id(spark, post_folder, table=table)
-    assert again.count() == 5
+    assert sorted(tuple(r) for r in again.collect()) == before
     assert again.select("post_id").distinct().count() == 5
 
 
