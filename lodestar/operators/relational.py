@@ -94,29 +94,49 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
-    """Every row with its 1-based position in ``order``, computed without one big task.
-
-    The range-partitioned sort is checkpointed to the shared folder, so the
-    row positions and the per-partition counts come from the same data even
-    if a task is recomputed; ranks are then each partition's offset (a
-    running sum over one row per partition) plus the row's place inside it.
+    """Every row with its 1-based position in ``order``, computed without one big task."""
+    return rank_within_groups(df, [], order, rank)
+
+
+def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                       rank: str = "rank") -> DataFrame:
+    """Every row with its 1-based position in ``order`` inside its ``group``, however big the group.
+
+    A window partitioned by the group would sort a hot group on one task.
+    Instead the rows are range-partitioned and sorted on ``group`` then
+    ``order``, so a big group spans many tasks, and the sort is checkpointed
+    to the shared folder so positions and per-partition counts come from the
+    same data even if a task is recomputed. Each partition holds a contiguous
+    run of every group it touches; a row's rank is the group's rows in
+    earlier partitions (a running sum over one row per partition and group)
+    plus its place in the run.
     """
     shared_dir(df.sparkSession)
     ordered = (
-        df.orderBy(*order)
+        df.orderBy(*[F.col(g) for g in group], *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint()
     )
-    parts = ordered.groupBy("_part").agg(
+    runs = ordered.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = ordered.join(offsets.select("_part", "_first", "_offset"), "_part")
+    before = Window.partitionBy(*group) if group else Window
+    before = before.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    keys = [F.col("_part").alias("_k_part")] + [
+        F.col(g).alias(f"_k{i}") for i, g in enumerate(group)
+    ]
+    offsets = offsets.select(*keys, "_first", "_offset")
+    # Null-safe on the group columns: a null group is a group like any other.
+    same_run = [ordered["_part"] == offsets["_k_part"]] + [
+        ordered[g].eqNullSafe(offsets[f"_k{i}"]) for i, g in enumerate(group)
+    ]
+    ranked = ordered.join(offsets, same_run, "inner")
     return ranked.withColumn(
         rank, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
-    ).drop("_part", "_row", "_first", "_offset")
+    ).drop("_part", "_row", "_first", "_offset", "_k_part",
+           *[f"_k{i}" for i in range(len(group))])
 
 
 def sort_by_key(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:

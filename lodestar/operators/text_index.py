@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import query_terms, tokenize
-from lodestar.operators.relational import top_k_per_group
+from lodestar.operators.relational import rank_within_groups, top_k_per_group
 
 ORDERS = ("frequency", "document")
 
@@ -144,10 +144,10 @@ def search_all_postings(requests: DataFrame, tf: DataFrame) -> DataFrame:
         F.max("n_terms").alias("n_terms"),
         F.max(F.when(F.col("tpos") == 0, F.col("tf"))).alias("first_tf"),
     ).where(F.col("matched") == F.col("n_terms"))
-    ranked = found.withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("query").orderBy(F.col("first_tf").desc(), F.col("doc"))
-        ),
+    # A one-word query for a common term matches most documents, so its
+    # results are ranked without gathering them on one task.
+    ranked = rank_within_groups(
+        found.select("query", "first_tf", "doc"), ["query"],
+        [F.col("first_tf").desc(), F.col("doc").asc()],
     )
     return asked.join(ranked, "query").select("query_id", "rank", "doc")
