@@ -8,19 +8,31 @@ deterministic key, so a lost task recomputes the same rows) before the
 quadratic expansion. The expansion itself is ``posexplode`` + ``explode``
 inside one code-generated stage feeding a partial aggregate, so raw pairs are
 never materialized or shuffled; only distinct pairs per task are.
+
+Pairs are counted on 64-bit term ids rather than strings: hashing and
+comparing two longs is about twice as fast as two strings, and the shuffled
+partial counts are smaller. Ids are hashes of the terms, checked to be
+collision-free over the corpus vocabulary (the hash is re-salted if two
+terms ever share one), and the distinct pairs are decoded back to terms
+after counting, so the extra work is linear in the vocabulary and in the
+distinct pairs while the savings grow with the quadratic raw pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import tokenize
 from lodestar.operators.relational import share_of_group, top_k_per_group
+from lodestar.session import shared_dir
 
 # Target number of forward pairs generated from one block of a line.
 PAIRS_PER_BLOCK = 1 << 18
 
+# Hash salts tried before giving up on collision-free term ids.
+MAX_SALTS = 16
+
 
 def line_terms(lines: DataFrame, profile: str, line: str = "line",
                keys: tuple[str, ...] = ("doc", "line_no")) -> DataFrame:
@@ -63,9 +75,53 @@ def forward_pairs(terms: DataFrame, keys: tuple[str, ...] = ("doc", "line_no"),
     return firsts.select("w1", F.explode(followers).alias("w2"))
 
 
+def term_id(term: Column | str, salt: int) -> Column:
+    """A 64-bit id of a term under a given hash salt."""
+    return F.xxhash64(F.lit(salt), term)
+
+
+def has_id_collisions(vocabulary: DataFrame) -> bool:
+    """Whether two distinct terms of ``(id, term)`` share an id."""
+    return not vocabulary.groupBy("id").agg(F.count(F.lit(1)).alias("terms")).where(
+        F.col("terms") > 1
+    ).isEmpty()
+
+
+def encode_terms(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines with their terms replaced by ids, and the ``(id, term)`` vocabulary.
+
+    The distinct terms are checkpointed to the shared folder once; each salt
+    is then checked against them, and the first collision-free one encodes
+    the lines.
+    """
+    shared_dir(terms.sparkSession)
+    words = terms.select(F.explode("terms").alias("term")).distinct().checkpoint()
+    for salt in range(MAX_SALTS):
+        vocabulary = words.select(term_id(F.col("term"), salt).alias("id"), "term")
+        if not has_id_collisions(vocabulary):
+            encoded = terms.withColumn(
+                "terms", F.transform("terms", lambda t: term_id(t, salt))
+            )
+            return encoded, vocabulary
+    raise RuntimeError(f"no collision-free term ids after {MAX_SALTS} hash salts")
+
+
+def decode_terms(df: DataFrame, vocabulary: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Replace id ``columns`` by their terms; ids are unique in the vocabulary."""
+    out = df
+    for name in columns:
+        terms = vocabulary.select(F.col("id").alias(name), F.col("term").alias("_term"))
+        out = out.join(terms, name).drop(name).withColumnRenamed("_term", name)
+    return out.select(*df.columns)
+
+
 def pair_counts(terms: DataFrame, **kwargs) -> DataFrame:
     """``(w1, w2, n)``: how many position pairs i < j in a line hold w1 then w2."""
-    return forward_pairs(terms, **kwargs).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    ids, vocabulary = encode_terms(terms)
+    counts = forward_pairs(ids, **kwargs).groupBy("w1", "w2").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return decode_terms(counts, vocabulary, ("w1", "w2"))
 
 
 def follower_marginals(terms: DataFrame) -> DataFrame:
@@ -100,10 +156,12 @@ def follower_presence_counts(terms: DataFrame, keys: tuple[str, ...] = ("doc", "
                              pairs_per_block: int = PAIRS_PER_BLOCK,
                              partitions: int | None = None) -> DataFrame:
     """``(w1, u, n)``: occurrences of w1 followed at least once by u later in the line."""
-    firsts = _first_positions(_blocks(terms, keys, pairs_per_block, partitions))
+    ids, vocabulary = encode_terms(terms)
+    firsts = _first_positions(_blocks(ids, keys, pairs_per_block, partitions))
     followers = F.array_distinct(F.slice("tail", F.col("k") + 2, F.size("tail")))
     present = firsts.select("w1", F.explode(followers).alias("u"))
-    return present.groupBy("w1", "u").agg(F.count(F.lit(1)).alias("n"))
+    counts = present.groupBy("w1", "u").agg(F.count(F.lit(1)).alias("n"))
+    return decode_terms(counts, vocabulary, ("w1", "u"))
 
 
 def stripes(presence: DataFrame) -> DataFrame:

@@ -83,6 +83,25 @@ def test_long_lines_are_split_into_blocks_without_changing_counts(spark, tmp_pat
     assert {(r.w1, r.w2): r.n for r in small_blocks.collect()} == brute
 
 
+def test_term_ids_round_trip_and_collisions_are_caught(spark, tmp_path):
+    from lodestar.operators import cooccurrence as co
+    from lodestar.plans.text_index import corpus
+    lines = [("d", 1, "été Été a a+b"), ("d", 2, "a"), ("e", 1, "b  100% été")]
+    folder = write_tables(spark, str(tmp_path), corpus_lines=lines)
+    terms = co.line_terms(corpus(spark, folder), "pairs")
+    ids, vocabulary = co.encode_terms(terms)
+    decoded = co.decode_terms(
+        ids.selectExpr("doc", "line_no", "posexplode(terms) AS (pos, id)"), vocabulary, ("id",)
+    )
+    got = {(r.doc, r.line_no, r.pos, r.id) for r in decoded.collect()}
+    expected = {(r.doc, r.line_no, i, t) for r in terms.collect() for i, t in enumerate(r.terms)}
+    assert got == expected
+    assert vocabulary.count() == len({t for *_, t in expected})
+    assert not co.has_id_collisions(vocabulary)
+    clash = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "id bigint, term string")
+    assert co.has_id_collisions(clash)
+
+
 SEARCH_CORPUS = {
     "d1": "The sea, the ship.",
     "d2": "sea sea",
