@@ -231,11 +231,18 @@ def upsert_posts(spark: SparkSession, incoming: DataFrame, table: str) -> None:
     Only ids not yet stored are appended, so re-running with the same input
     (or any part of it) changes nothing. The table is partitioned by the UTC
     day of ``created_at``; a re-fetched post carries the same day, so the
-    anti-join matches on ``(day, post_id)`` and reads only the id column of
-    the days the incoming posts fall on, not the whole history. The stored
-    file list is fixed when the plan is built, so the append never sees its
-    own output.
+    anti-join matches on ``(day, post_id)``. Spark does not prune partitions
+    for an anti-join, so the stored ids are first semi-joined with the
+    incoming days: that join gets dynamic partition pruning, and only the id
+    column of the days the incoming posts fall on is read, not the whole
+    history. The stored file list is fixed when the plan is built, so the
+    append never sees its own output.
     """
+    unseen_posts(spark, incoming, table).write.mode("append").partitionBy("day").parquet(table)
+
+
+def unseen_posts(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
+    """Incoming posts, once per post_id, whose ``(day, post_id)`` the table does not hold yet."""
     fresh = (
         incoming.select("post_id", "created_at", "lang", "text")
         .dropDuplicates(["post_id"])
@@ -246,8 +253,13 @@ def upsert_posts(spark: SparkSession, incoming: DataFrame, table: str) -> None:
     except AnalysisException:
         stored = None
     if stored is not None:
-        fresh = fresh.join(stored, ["day", "post_id"], "left_anti")
-    fresh.write.mode("append").partitionBy("day").parquet(table)
+        # Pruning needs the day list broadcast. Its size is bounded by the
+        # date type itself: at most 3.65 million days (years 1 to 9999), a
+        # few tens of MB however many posts arrive; a batch spans a handful.
+        days = F.broadcast(fresh.select("day").distinct())
+        touched = stored.join(days, "day", "left_semi")
+        fresh = fresh.join(touched, ["day", "post_id"], "left_anti")
+    return fresh
 
 
 def read_post_table(spark: SparkSession, table: str) -> DataFrame:

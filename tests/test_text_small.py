@@ -273,6 +273,17 @@ def test_upsert_is_idempotent(spark, post_folder, tmp_path):
     assert again.select("post_id").distinct().count() == 5
 
 
+def test_upsert_reads_only_the_days_it_touches(spark, post_folder, tmp_path):
+    from lodestar.sources.tables import read_table
+    table = str(tmp_path / "posts_table")
+    incoming = read_table(spark, post_folder, "posts")
+    P.upsert_posts(spark, incoming, table)
+    batch = incoming.where("post_id = 2")
+    plan = P.unseen_posts(spark, batch, table)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan
+    assert P.unseen_posts(spark, batch, table).count() == 0
+
+
 def test_count_lines(spark, tmp_path):
     lines = [
         ("c/part-0", 1, "#a 2"), ("c/part-0", 2, "#b\t4"), ("c/part-0", 3, "#a 3 "),
