@@ -21,7 +21,8 @@ from lodestar.sources.postings_text import read_postings
 from lodestar.sources.tables import read_table
 from lodestar.sources.text_files import read_text_lines
 from lodestar.sources.text_sinks import (
-    check_index_names,
+    INDEX_DELIMITERS,
+    ExportError,
     key_value_line,
     postings_lines,
     write_lines,
@@ -116,13 +117,41 @@ tfs AS (SELECT term, doc, count(*) AS tf FROM kept GROUP BY term, doc)"""
 TERM_FREQUENCIES_SQL = f"WITH {_TF_SQL} SELECT term, doc, tf FROM tfs"
 
 
+def check_corpus_names(lines: DataFrame, stops: DataFrame | None) -> None:
+    """Raise :class:`ExportError` when the index of ``lines`` would hold a delimiter.
+
+    The same verdict as checking the built index, without building it.
+    Terms never hold a colon, TAB or line break (those split terms), so only
+    two things can break the text format: an indexed term with a backtick,
+    which can only come from a line holding one, and a document named with a
+    delimiter that keeps at least one term. The first pass reads the ``doc``
+    column alone; lines are tokenized only where a backtick or a suspect
+    document name was found.
+    """
+    suspect_docs = lines.select("doc").where(F.col("doc").rlike(INDEX_DELIMITERS)).distinct()
+    if not suspect_docs.isEmpty():
+        kept = ix.remove_stop_words(
+            ix.tokenize_lines(lines.join(suspect_docs, "doc", "left_semi"), "index"), stops
+        )
+        found = kept.select("doc").limit(1).collect()
+        if found:
+            raise ExportError(
+                f"document {found[0].doc!r} holds a ':', '`', TAB or line break"
+            )
+    ticked = lines.where(F.col("line").contains("`"))
+    kept = ix.remove_stop_words(ix.tokenize_lines(ticked, "index"), stops)
+    found = kept.where(F.col("term").contains("`")).select("term").limit(1).collect()
+    if found:
+        raise ExportError(f"term {found[0].term!r} holds a '`'")
+
+
 def _index(spark: SparkSession, folder: str, order: str, output: str | None,
            table_output: str | None) -> DataFrame:
     index = ix.pack_postings(term_frequencies(spark, folder), order)
     if table_output:
         index.write.mode("errorifexists").parquet(table_output)
     if output:
-        check_index_names(index)
+        check_corpus_names(corpus(spark, folder), stop_words(spark, folder))
         write_lines(postings_lines(index), output)
     return index
 
@@ -261,8 +290,8 @@ def write_postings_text(spark: SparkSession, folder: str, output: str | None = N
     Fails, writing nothing, when a term or document holds a colon, backtick,
     TAB or line break. ``output`` writes the lines to a new folder.
     """
+    check_corpus_names(corpus(spark, folder), stop_words(spark, folder))
     index = ix.pack_postings(term_frequencies(spark, folder), "frequency")
-    check_index_names(index)
     lines = postings_lines(index)
     if output:
         write_lines(lines, output)

@@ -208,6 +208,33 @@ def test_index_export_refuses_delimiters(spark, tmp_path):
         T.write_postings_text(spark, folder)
 
 
+@pytest.mark.parametrize("lines, stops, refused", [
+    ([("d.txt", 1, "a`b c")], [], True),
+    ([("d.txt", 1, "a`b c")], [("a`b",)], False),
+    ([("a:b.txt", 1, "the")], [("the",)], False),
+    ([("a`b.txt", 1, "word"), ("ok.txt", 1, "x")], [], True),
+    ([("tab\tname", 1, "x")], [], True),
+    ([("ok.txt", 1, "x:y `")], [], True),
+    ([("ok.txt", 1, "x:y `")], [("`",)], False),
+])
+def test_corpus_name_check_agrees_with_the_built_index(spark, tmp_path, lines, stops, refused):
+    from lodestar.operators import text_index as ix
+    from lodestar.sources.text_sinks import ExportError, check_index_names
+    folder = write_tables(spark, str(tmp_path), corpus_lines=lines, stop_list=stops)
+    corpus, stop_words = T.corpus(spark, folder), T.stop_words(spark, folder)
+    outcomes = []
+    for check in (
+        lambda: T.check_corpus_names(corpus, stop_words),
+        lambda: check_index_names(ix.pack_postings(T.term_frequencies(spark, folder))),
+    ):
+        try:
+            check()
+            outcomes.append(False)
+        except ExportError:
+            outcomes.append(True)
+    assert outcomes == [refused, refused]
+
+
 def test_stop_list_is_verbatim(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), corpus_lines=[("d", 1, "The the of and x")],
                           stop_list=[("The",), ("and ",), (" of",), ("",), ("the",), ("the",)])
