@@ -20,7 +20,7 @@ distinct pairs while the savings grow with the quadratic raw pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import tokenize
@@ -144,6 +144,30 @@ def relative_frequencies(counts: DataFrame, marginals: DataFrame) -> DataFrame:
     )
 
 
+def top_follower_candidates(terms: DataFrame, k: int = 5, **kwargs) -> DataFrame:
+    """``(w1, w2, n)`` holding, per w1, every follower that can rank in its top ``k``.
+
+    A follower's relative frequency is its count over the marginal of w1,
+    which all followers of w1 share, so counts order them exactly as relative
+    frequencies do. ``rank() <= k`` on the count keeps every follower tied
+    with the k-th, so the top ``k`` by relative frequency and then w2 is among
+    the candidates whatever the tie-break. The cut runs on term ids and is
+    planned as a window group limit, trimmed within each task before the
+    shuffle; only the candidates are decoded to terms.
+    """
+    ids, vocabulary = encode_terms(terms)
+    counts = forward_pairs(ids, **kwargs).groupBy("w1", "w2").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    by_count = Window.partitionBy("w1").orderBy(F.col("n").desc())
+    candidates = (
+        counts.withColumn("_cut", F.rank().over(by_count))
+        .where(F.col("_cut") <= k)
+        .drop("_cut")
+    )
+    return decode_terms(candidates, vocabulary, ("w1", "w2"))
+
+
 def top_followers(rel_freq: DataFrame, k: int = 5) -> DataFrame:
     """Per w1 the ``k`` followers with the highest relative frequency (ties by w2)."""
     ranked = top_k_per_group(

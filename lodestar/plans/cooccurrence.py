@@ -56,8 +56,14 @@ def cooccurrence_pairs(spark: SparkSession, folder: str, output: str | None = No
 
 
 def top_followers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Per term, its ``k`` most likely followers by relative frequency (ties by w2)."""
-    return co.top_followers(cooccurrence_pairs(spark, folder), k)
+    """Per term, its ``k`` most likely followers by relative frequency (ties by w2).
+
+    Relative frequencies are computed only for the candidates that can rank,
+    not for every distinct pair.
+    """
+    terms = _terms(spark, folder, "pairs")
+    candidates = co.top_follower_candidates(terms, k, partitions=expansion_partitions(spark))
+    return co.top_followers(co.relative_frequencies(candidates, co.follower_marginals(terms)), k)
 
 
 def cooccurrence_stripes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -67,6 +67,15 @@ def test_top_followers(spark, cooc_folder):
     assert got == [("a", 1, "b"), ("a", 2, "a"), ("b", 1, "a"), ("b", 2, "b")]
 
 
+def test_top_followers_break_ties_at_the_cut_by_follower(spark, tmp_path):
+    # x is followed by z three times and by c, b and a twice each.
+    text = "x z c\nx z b\nx z a\nx c b a"
+    folder = write_tables(spark, str(tmp_path), corpus_lines=corpus_rows({"t.txt": text}))
+    got = [(r.w1, r.rank, r.w2, r.rel_freq) for r in
+           CO.top_followers(spark, folder, k=2).where("w1 = 'x'").orderBy("rank").collect()]
+    assert got == [("x", 1, "z", pytest.approx(3 / 9)), ("x", 2, "a", pytest.approx(2 / 9))]
+
+
 def test_long_lines_are_split_into_blocks_without_changing_counts(spark, tmp_path):
     words = [f"w{i % 7}" for i in range(300)]
     folder = write_tables(spark, str(tmp_path), corpus_lines=[("d", 1, " ".join(words))])
