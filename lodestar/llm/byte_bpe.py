@@ -175,22 +175,29 @@ def _shared_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(load_ranks(path))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = False
+) -> DataFrame:
     """Every input column but with ``text`` replaced by ``ids``, its token ids in order.
 
     Null and empty texts get an empty list. An ``ids`` column of the input is replaced.
+    With ``decode`` the same tasks also turn the ids back into bytes, as ``decoded``.
     """
     ranks = _shared_ranks(docs.sparkSession, ranks_path)
-    kept = [c for c in docs.columns if c not in ("text", "ids")]
+    new = {"ids": F.array(F.lit(0))} | ({"decoded": F.lit(b"")} if decode else {})
+    kept = [c for c in docs.columns if c not in ("text", *new)]
+    names = [*kept, *new]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value, pattern)
+        decoder = Decoder(ranks.value) if decode else None
         for batch in text_slices(batches, max_bytes=ENCODE_BYTES):
-            columns = [batch.column(c) for c in kept]
+            ids = encoder.encode(batch.column("text"))
+            made = [ids, decoder.decode(ids)] if decode else [ids]
             yield pa.RecordBatch.from_arrays(
-                [*columns, encoder.encode(batch.column("text"))], names=[*kept, "ids"])
+                [*(batch.column(c) for c in kept), *made], names=names)
 
-    schema = docs.select(*kept, F.array(F.lit(0)).alias("ids")).schema
+    schema = docs.select(*kept, *(column.alias(name) for name, column in new.items())).schema
     return docs.select(*kept, "text").mapInArrow(encode, schema)
 
 
@@ -214,7 +221,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """Per document: its number of tokens and digests of its ids and of the decoded bytes."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, path), path).select(
+    return encode_texts(docs, path, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

@@ -53,7 +53,10 @@ def spread(codes: np.ndarray, values: np.ndarray, counts: np.ndarray) -> np.ndar
 
     ``values`` holds the values of the distinct pieces in turn, ``counts`` how many each has.
     """
-    starts = np.cumsum(counts) - counts
-    taken = counts[codes]
-    shift = np.repeat(starts[codes] - (np.cumsum(taken) - taken), taken)
-    return values[shift + np.arange(len(shift))]
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64) * values.itemsize
+    values = np.ascontiguousarray(values)
+    blocks = pa.Array.from_buffers(
+        pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    taken = blocks.take(pa.array(codes))
+    n_bytes = int(np.frombuffer(taken.buffers()[1], np.int64)[len(taken)]) if len(taken) else 0
+    return np.frombuffer(taken.buffers()[2] or b"", np.uint8)[:n_bytes].view(values.dtype)

@@ -42,4 +42,7 @@ def test_whole_table_with_odd_rows(spark, parts):
     assert list(got[4].ids) == parts[2].encode_ordinary(long)
     assert bytes(got[4].decoded).decode() == long
     assert (got[None].ids, got[3].ids, bytes(got[3].decoded)) == ([], [], b"")
+    at_once = encode_texts(docs, PATH, decode=True)
+    assert {r.doc_id: (r.ids, r.decoded) for r in at_once.collect()} == \
+        {k: (r.ids, r.decoded) for k, r in got.items()}
     assert encode_texts(docs.limit(0), PATH).count() == 0
