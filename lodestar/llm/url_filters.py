@@ -62,8 +62,12 @@ class Cascade:
         return answer
 
 
-def _hashes(key: Column) -> list[Column]:
-    return [F.xxhash64(key, F.lit(seed)) for seed in (1, 2)]
+def _first_hash(key: Column) -> Column:
+    return F.xxhash64(key, F.lit(1))
+
+
+def _second_hash(key: Column) -> Column:
+    return F.xxhash64(key, F.lit(2))
 
 
 def _build_filter(keys: DataFrame, n_keys: int, level: int) -> np.ndarray:
@@ -99,8 +103,8 @@ def _passing(keys: DataFrame, bits: np.ndarray, level: int) -> DataFrame:
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade for the keys in ``listed`` among all in ``universe`` (both with a ``key``)."""
-    h1, h2 = _hashes(F.col("key"))
-    hashed = lambda df: df.select("key", h1.alias("h1"), h2.alias("h2")).where("key IS NOT NULL").distinct()
+    h1, h2 = _first_hash(F.col("key")).alias("h1"), _second_hash(F.col("key")).alias("h2")
+    hashed = lambda df: df.select("key", h1, h2).where("key IS NOT NULL").distinct()
     inside = stored(hashed(listed), "listed-keys")
     outside = hashed(universe).join(inside.select("key"), "key", "left_anti")
     filters: list[np.ndarray] = []
@@ -135,8 +139,8 @@ def _longest_listed(pages: DataFrame, cascade: Cascade, name: str, part: Column)
     """Set ``name`` to the longest candidate on the list, if it beats the one found before."""
     shared = pages.sparkSession.sparkContext.broadcast(cascade)
     asked = F.filter("candidates", lambda key: part(key))
-    rows = pages.withColumns({"asked": asked, **{
-        f"asked_h{i + 1}": F.transform(asked, lambda key, i=i: _hashes(key)[i]) for i in range(2)}})
+    rows = pages.withColumns({
+        "asked": asked, "asked_h1": F.transform(asked, _first_hash), "asked_h2": F.transform(asked, _second_hash)})
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
