@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.arrow_text import filled, split_words, text_slices
 from lodestar.llm.chain_crf import ChainCrf, fit_chain
+from lodestar.llm.ngram_join import shingle_sets
 
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 2000
@@ -68,7 +69,7 @@ class ToxicityModel:
         return self.crf.marginals(_features(self.word_levels(vocabulary)[codes], lengths), lengths)[:, 1], lengths
 
     def document_scores(self, chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Score between 0 and 1 from the highest marginal and the expected number of toxic words."""
+        """Score between 0 and 1 from the highest marginal, the likely toxic words and the length."""
         if self.curve is None:
             return np.zeros(len(lengths))
         return 1 / (1 + np.exp(-_evidence(chances, lengths) @ self.curve))
@@ -88,7 +89,13 @@ def _evidence(chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     highest = np.zeros(len(lengths))
     np.maximum.at(highest, owner, chances)
     likely = np.bincount(owner, weights=np.where(chances > 0.1, chances, 0), minlength=len(lengths))
-    return np.column_stack([np.ones(len(lengths)), highest, np.log1p(likely)])
+    return np.column_stack([np.ones(len(lengths)), highest, np.log1p(likely), np.log1p(lengths) / 10])
+
+
+def _without_copies(texts: pa.Array) -> np.ndarray:
+    """Positions of texts whose least shingle is new: copies would make their every word telling."""
+    least = [shingles[0] if len(shingles) else 0 for shingles in shingle_sets(texts, 3)]
+    return np.sort(np.unique(np.array(least, np.int64), return_index=True)[1])
 
 
 def _telling_pieces(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -119,7 +126,8 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fit on texts with a label each. Without both labels the model scores everything 0."""
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(pa.array([], pa.string()), np.empty(0, np.int64))
-    model = ToxicityModel(*_telling_pieces(texts, toxic))
+    own = pa.array(_without_copies(texts))
+    model = ToxicityModel(*_telling_pieces(texts.take(own), toxic[own]))
     owner, codes, vocabulary = split_words(texts)
     lengths = np.bincount(owner, minlength=len(texts))
     levels = model.word_levels(vocabulary)[codes]
@@ -135,15 +143,19 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     model.crf = fit_chain(
         _features(levels[inside], sizes), (toxic[owner] & (levels > 0))[inside].astype(np.int64), sizes,
         n_features=2 * (LEVELS + 1), n_states=2)
-    known = _evidence(*model.marginals(texts))
+    model.curve = _fit_curve(_evidence(*model.marginals(texts)), toxic)
+    return model
+
+
+def _fit_curve(known: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method."""
     curve = np.zeros(known.shape[1])
     for _ in range(25):
         chance = 1 / (1 + np.exp(-known @ curve))
         slope = known.T @ (toxic - chance) - 0.1 * curve
         bend = known.T @ (known * (chance * (1 - chance))[:, None]) + 0.1 * np.eye(len(curve))
         curve = curve + np.linalg.solve(bend, slope)
-    model.curve = curve
-    return model
+    return curve
 
 
 def held_out() -> Column:
