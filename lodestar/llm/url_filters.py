@@ -85,8 +85,8 @@ def _build_filter(keys: DataFrame, n_keys: int, level: int) -> np.ndarray:
 
     out = np.zeros(size, np.uint8)
     parts = keys.select("h1", "h2").mapInArrow(set_bits, "at long, bits int")
-    for row in parts.groupBy("at").agg(F.bit_or("bits").alias("bits")).toLocalIterator():
-        out[row.at] = row.bits
+    merged = parts.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out[merged["at"].to_numpy()] = merged["bits"].to_numpy()
     return out
 
 
@@ -104,8 +104,8 @@ def _passing(keys: DataFrame, bits: np.ndarray, level: int) -> DataFrame:
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade for the keys in ``listed`` among all in ``universe`` (both with a ``key``)."""
     h1, h2 = _first_hash(F.col("key")).alias("h1"), _second_hash(F.col("key")).alias("h2")
-    hashed = lambda df: df.select("key", h1, h2).where("key IS NOT NULL").distinct()
-    inside = stored(hashed(listed), "listed-keys")
+    hashed = lambda df: df.where("key IS NOT NULL").select("key", h1, h2)
+    inside = stored(hashed(listed.distinct()), "listed-keys")
     outside = hashed(universe).join(inside.select("key"), "key", "left_anti")
     filters: list[np.ndarray] = []
     while n_keys := inside.count():
