@@ -4,8 +4,10 @@ Two texts link when their sets of shingles are similar enough. Linked texts must
 a shingle among the first few of each set, its prefix, in an order that puts rare
 shingles first. Rare shingles of a prefix are indexed one by one. Frequent ones fall
 into classes; the prefix is extended by one shingle per class, so that linked texts
-share two of one class, and pairs within a class are indexed. Texts that meet in the
-index are verified on their whole sets.
+share two of one class, and pairs within a class are indexed. Texts
+without frequent shingles in their prefix must meet in several places, for which the
+prefix is extended too, so a passage in common isn't enough. Texts that meet in the index
+are verified on their whole sets.
 
 Only components are wanted, so texts that meet are first compared with one central
 text each. What is then still apart, and could link by its sizes and places in the
@@ -16,6 +18,7 @@ group of near copies never meets in all its pairs.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +36,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 #: Cells that count shingles by hash. Their number is fixed; it only shapes the order.
-CELLS = 1 << 20
-CHUNK = 1 << 14
+CELLS = 1 << 22
+CHUNK = 1 << 17
 
 FREQUENT_CLASSES = 4
 
@@ -42,6 +45,11 @@ FREQUENT_CLASSES = 4
 LARGE_SET = 1000
 #: Sets this small may share too few shingles for a pair.
 SMALL_SET = 16
+#: For each so many shingles of a set, one more of its prefix must be shared.
+SHINGLES_PER_SPARE = 50
+
+#: Other texts that one with frequent shingles is compared with besides the central one.
+CHANCES = 4
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -95,7 +103,7 @@ def _count_shingles(docs: DataFrame, n_words: int) -> DataFrame:
                  pa.array(map(_set_id, sets), pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())],
                 names=["doc_id", "n", "set_id", "chunk", "counts"])
         if cells.any():
-            chunks = [part.tobytes() for part in np.split(cells, CELLS // CHUNK)]
+            chunks = [zlib.compress(part.tobytes(), 1) for part in np.split(cells, CELLS // CHUNK)]
             none = pa.nulls(len(chunks), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [none, none, none, pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())],
@@ -105,37 +113,46 @@ def _count_shingles(docs: DataFrame, n_words: int) -> DataFrame:
         count, "doc_id long, n long, set_id long, chunk int, counts binary")
 
 
-def _frequent_cells(counted: DataFrame) -> np.ndarray:
-    """Rank of each cell: 0 for those with no more shingles than most, then by powers of two."""
+def _cell_counts(counted: DataFrame) -> tuple[np.ndarray, int]:
+    """Shingles per cell, and the count above which a cell holds a frequent one."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+            for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts")):
+                own = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
+                sums[chunk] = sums.get(chunk, 0) + own.astype(np.int64)
         if sums:
-            yield pa.RecordBatch.from_pydict(
-                {"chunk": pa.array(sums, pa.int32()), "counts": [c.tobytes() for c in sums.values()]})
+            counts = [np.minimum(c, 65535).astype(np.uint16).tobytes() for c in sums.values()]
+            yield pa.RecordBatch.from_pydict({"chunk": pa.array(sums, pa.int32()), "counts": counts})
 
-    cells = np.zeros(CELLS, np.int64)
+    cells = np.zeros(CELLS, np.uint16)
     sums = counted.where("chunk IS NOT NULL").select("chunk", "counts").repartition("chunk")
-    for row in sums.mapInArrow(add, "chunk int, counts binary").toLocalIterator():
-        cells[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, np.int64)
+    for row in sums.mapInArrow(add, "chunk int, counts binary").collect():
+        cells[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, np.uint16)
     usual = np.median(cells)
-    margin = 4 * np.sqrt(usual) + 16
-    return np.ceil(np.log2(np.maximum((cells - usual) / margin, 1))).astype(np.uint8)
+    return cells, int(usual + 4 * np.sqrt(usual) + 16)
+
 
+def prefix_signatures(
+    shingles: np.ndarray, cells: np.ndarray, frequent: int, min_percent: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Index keys of a set, how many of its shingles surely come before a shared one, and keys to share.
 
-def prefix_signatures(shingles: np.ndarray, ranks: np.ndarray, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of a set, and for each how many shingles of the set surely come before a shared one."""
+    Shingles are ordered by the count of their cell. A cell with few shingles holds
+    none that many texts share, so widely shared passages stay behind.
+    """
     n = len(shingles)
-    rank = ranks[shingles & (CELLS - 1)]
+    rank = cells[shingles & (CELLS - 1)]
     length = n - -(-min_percent * n // 100) + 1
-    order = np.argsort(rank, kind="stable")[:length + FREQUENT_CLASSES]
-    rare = int(np.count_nonzero(rank[order[:length]] == 0))
-    singles = length if n < SMALL_SET or 100 * n >= min_percent * LARGE_SET else rare
-    keys, places = [shingles[order[:singles]]], [np.arange(singles)]
-    if n < LARGE_SET:
-        at = np.flatnonzero(rank[order] > 0)
+    spare = n // SHINGLES_PER_SPARE
+    order = np.argsort(rank, kind="stable")[:length + max(spare, FREQUENT_CLASSES)]
+    at = np.flatnonzero(rank[order[:length + FREQUENT_CLASSES]] > frequent)
+    if n < SMALL_SET or 100 * n >= min_percent * LARGE_SET or not (rank[order[:length + spare]] > frequent).any():
+        singles, need = length + spare, 1 + spare
+    else:
+        singles, need = int(np.count_nonzero(rank[order[:length]] <= frequent)), 1
+    keys, places = [shingles[order[:singles]]], [np.arange(min(singles, n))]
+    if n < LARGE_SET and len(at):
         tokens = shingles[order[at]]
         kinds = (tokens >> 40) & (FREQUENT_CLASSES - 1)
         for kind in range(FREQUENT_CLASSES):
@@ -143,34 +160,34 @@ def prefix_signatures(shingles: np.ndarray, ranks: np.ndarray, min_percent: int)
             first, second = np.triu_indices(len(own), 1)
             keys.append(((own[first].view(np.uint64) * MIX) ^ own[second].view(np.uint64)).view(np.int64))
             places.append(np.maximum(own_at[first] - FREQUENT_CLASSES, 0))
-    return np.concatenate(keys), np.concatenate(places)
+    return np.concatenate(keys), np.concatenate(places), need
 
 
-def _signatures(docs: DataFrame, ranks: np.ndarray, n_words: int, min_percent: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+def _signatures(docs: DataFrame, cells: np.ndarray, frequent: int, n_words: int, min_percent: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(cells)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = [s for s in shingle_sets(batch.column("text"), n_words) if len(s)]
-            signed = [prefix_signatures(s, shared.value, min_percent) for s in sets]
-            counts = [len(keys) for keys, _ in signed]
-            if counts:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([keys for keys, _ in signed])),
-                    pa.array(np.repeat(np.array([_set_id(s) for s in sets], np.int64), counts)),
-                    pa.array(np.repeat(np.array([len(s) for s in sets], np.int32), counts)),
-                    pa.array(np.concatenate([places for _, places in signed]).astype(np.int32)),
-                ], names=["key", "set_id", "n", "place"])
+            if not sets:
+                continue
+            keys, places, needs = zip(*(prefix_signatures(s, shared.value, frequent, min_percent) for s in sets))
+            per_set = [[_set_id(s) for s in sets], list(map(len, sets)), needs]
+            repeated = np.repeat(np.array(per_set, np.int64), list(map(len, keys)), axis=1)
+            columns = [np.concatenate(keys), repeated[0],
+                       *(c.astype(np.int32) for c in (*repeated[1:], np.concatenate(places)))]
+            yield pa.RecordBatch.from_arrays(
+                list(map(pa.array, columns)), names=["key", "set_id", "n", "need", "place"])
 
     return docs.where("doc_id IS NOT NULL").select("text").mapInArrow(
-        sign, "key long, set_id long, n int, place int")
+        sign, "key long, set_id long, n int, need int, place int")
 
 
 def _wanted_sets(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
     """(set_id, n, shingles) of the wanted (doc_id, set_id); a filter of fixed size spares the others."""
-    cell = F.pmod(F.col("doc_id"), F.lit(CELLS))
+    cell = F.pmod(F.col("doc_id"), F.lit(CELLS)).cast("int")
     passing = np.zeros(CELLS, bool)
-    passing[[r[0] for r in wanted.select(cell).distinct().toLocalIterator()]] = True
+    passing[wanted.select(cell.alias("cell")).distinct().toArrow()["cell"].to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(passing))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,40 +220,67 @@ def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 def _labelled(entries: DataFrame, labels: DataFrame) -> DataFrame:
     """Index entries with their component, without keys whose entries are all in one."""
     own = stored(entries.join(labels, entries.set_id == labels.node, "left").select(
-        "key", "set_id", "n", "place", F.coalesce("component", "set_id").alias("component")), "index-entries")
+        *entries.columns, F.coalesce("component", "set_id").alias("component")), "index-entries")
     open_keys = stored(own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                        .where("low <> high").select("key"), "open-keys")
     return stored(own.join(open_keys, "key"), "open-entries")
 
 
 def _star_pairs(entries: DataFrame, order: Column) -> DataFrame:
-    """Each text with the first one, by ``order``, that shares an index key with it."""
+    """Each text with the first one, by ``order``, that shares enough index keys with it."""
     centres = stored(entries.groupBy("key").agg(F.min_by("set_id", order).alias("a")), "centres")
-    return entries.join(centres, "key").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
+    met = entries.join(centres, "key").where("a <> set_id").groupBy("a", F.col("set_id").alias("b"))
+    return met.agg(F.count("*").alias("met"), F.min("need").alias("need")).where("met >= need").select("a", "b")
+
+
+def _chance_pairs(entries: DataFrame) -> DataFrame:
+    """A few others that share a key with each text, picked by hash, in case no central text links."""
+    other = F.min_by("set_id", F.xxhash64("key", "set_id")).alias("a")
+    centres = stored(entries.groupBy("key").agg(other), "centres")
+    met = entries.join(centres, "key").where("a <> set_id")
+    pick = F.pmod(F.col("a"), F.lit(CHANCES)).alias("pick")
+    return met.groupBy(F.col("set_id").alias("b"), pick).agg(F.min("a").alias("a")).select("a", "b")
 
 
 def _open_pairs(entries: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs in different components that share a key and could be similar.
+    """All pairs in different components that share enough keys and could be similar."""
+    a, b = entries.where("need > 1").alias("a"), entries.where("need > 1").alias("b")
+    most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    sizes = _similar(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), min_percent)
+    met = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id"))
+                  & (F.col("a.component") != F.col("b.component")) & sizes)
+           .groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+           .agg(F.count("*").alias("met"), F.min(F.least("a.need", "b.need")).alias("need"),
+                F.max(most).alias("most"), F.min("a.n").alias("a_n"), F.min("b.n").alias("b_n")))
+    rare = met.where((F.col("met") >= F.col("need"))
+                     & _similar(F.col("most"), F.col("a_n"), F.col("b_n"), min_percent)).select("a", "b")
+    return rare.union(_frequent_pairs(entries, most, min_percent)).distinct()
+
+
+def _frequent_pairs(entries: DataFrame, most: Column, min_percent: int) -> DataFrame:
+    """The open pairs of texts for which one shared key is enough.
 
     Entries of a key with the same size and place are tested as one; only groups that
     could link, and hold more than one component, are expanded.
     """
     groups = stored(entries.groupBy("key", "n", "place").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")), "entry-groups")
+        F.min("need").alias("need"), F.min("component").alias("low"), F.max("component").alias("high")),
+        "entry-groups")
     a, b = groups.alias("a"), groups.alias("b")
-    most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     once = F.struct("a.n", "a.place") <= F.struct("b.n", "b.place")
     apart = F.least("a.low", "b.low") < F.greatest("a.high", "b.high")
+    one_is_enough = F.least("a.need", "b.need") == 1
     could = stored(
-        a.join(b, (F.col("a.key") == F.col("b.key")) & once & apart
+        a.join(b, (F.col("a.key") == F.col("b.key")) & once & apart & one_is_enough
                & _similar(most, F.col("a.n"), F.col("b.n"), min_percent))
         .select("a.key", "a.n", "a.place", F.col("b.n").alias("other_n"), F.col("b.place").alias("other_place")),
         "groups-to-compare")
     other = entries.select("key", F.col("n").alias("other_n"), F.col("place").alias("other_place"),
-                           F.col("set_id").alias("b"), F.col("component").alias("b_component"))
+                           F.col("set_id").alias("b"), F.col("component").alias("b_component"),
+                           F.col("need").alias("b_need"))
     return (entries.join(could, ["key", "n", "place"]).join(other, ["key", "other_n", "other_place"])
-            .where("component <> b_component")
-            .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct())
+            .where("component <> b_component AND least(need, b_need) = 1")
+            .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")))
 
 
 def near_duplicate_groups(
@@ -254,18 +298,28 @@ def near_duplicate_groups(
     rows = counted.where("chunk IS NULL").select("doc_id", "n", "set_id")
     texts = stored(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
 
-    signed = stored(_signatures(docs, _frequent_cells(counted), n_words, min_percent), "signatures")
-    shared = stored(signed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-                    .where("low <> high").select("key"), "shared-keys")
+    signed = stored(_signatures(docs, *_cell_counts(counted), n_words, min_percent), "signatures")
+    shared = stored(signed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
     entries = stored(signed.join(shared, "key").distinct(), "shared-entries")
-    wanted = stored(entries.select("set_id").distinct().join(texts, "set_id"), "wanted-sets")
-    sets = stored(_wanted_sets(docs, wanted, n_words), "shingle-sets")
+
+    def sets_of(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The whole sets of the texts in the pairs, read from the documents unless known."""
+        wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+        if known is None:
+            return stored(_wanted_sets(docs, stored(wanted.join(texts, "set_id"), "wanted-sets"), n_words), "sets")
+        missing = stored(wanted.join(known, "set_id", "left_anti").join(texts, "set_id"), "wanted-sets")
+        return known if missing.isEmpty() else known.union(stored(_wanted_sets(docs, missing, n_words), "sets"))
 
     # In a group of near copies the text with the fewest changes has its shared shingles first.
-    central = F.shiftleft(F.col("place").cast("long"), 40) + F.pmod(F.col("set_id"), F.lit(1 << 40))
-    labels = connected_components(_links(_star_pairs(entries, central), sets, min_percent))
-    for pairs_of in (lambda e: _star_pairs(e, F.xxhash64("key", "set_id")), lambda e: _open_pairs(e, min_percent)):
-        links = _links(pairs_of(_labelled(entries, labels)), sets, min_percent)
+    place = F.when(F.col("need") > 1, 0).otherwise(F.col("place")).cast("long")
+    central = F.shiftleft(place, 40) + F.pmod(F.col("set_id"), F.lit(1 << 40))
+    chance = _chance_pairs(entries.where("need = 1"))
+    pairs = stored(_star_pairs(entries, central).union(chance).distinct(), "pairs")
+    sets = sets_of(pairs)
+    labels = connected_components(_links(pairs, sets, min_percent))
+    pairs = stored(_open_pairs(_labelled(entries, labels), min_percent), "pairs")
+    if not pairs.isEmpty():
+        links = _links(pairs, sets_of(pairs, sets), min_percent)
         labels = connected_components(links.union(labels))
 
     named = texts.join(labels, texts.set_id == labels.node, "left").select(

@@ -58,17 +58,8 @@ def sample_texts(rng):
 def test_groups_equal_brute_force(spark, monkeypatch, n, percent, frequent_from):
     """Also with nearly all shared shingles taken as frequent, as in a large table."""
     if frequent_from:
-        real = ngram_join._frequent_cells
-
-        def all_shared(counted):
-            cells = ngram_join.np.zeros(ngram_join.CELLS, "int64")
-            for row in counted.where("chunk IS NOT NULL").collect():
-                at = row.chunk * ngram_join.CHUNK
-                cells[at:at + ngram_join.CHUNK] += ngram_join.np.frombuffer(row.counts, "uint32")
-            assert real(counted).max() >= 1
-            return (cells > frequent_from).astype("uint8")
-
-        monkeypatch.setattr(ngram_join, "_frequent_cells", all_shared)
+        count = ngram_join._cell_counts
+        monkeypatch.setattr(ngram_join, "_cell_counts", lambda counted: (count(counted)[0], frequent_from))
     docs = sample_texts(random.Random(n * percent))
     table = spark.createDataFrame([(i, t, "x") for i, t in docs.items()], "doc_id long, text string, key string")
     got = near_duplicate_groups(table, n, percent).collect()
