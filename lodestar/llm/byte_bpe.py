@@ -11,6 +11,7 @@ import base64
 import itertools
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -31,7 +32,11 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-ENCODE_BYTES = 16 << 20
+#: Larger slices repeat more words, and each distinct word is encoded once per slice.
+ENCODE_BYTES = 24 << 20
+
+#: Distinct words that go through one query.
+QUERY_WORDS = 100_000
 
 # A pair's key holds the merged id above its place, so the least key is the leftmost
 # pair of minimum rank. Finished words come out once more, marked as done.
@@ -63,10 +68,16 @@ GROUP BY run ORDER BY run
 """
 
 
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """Token bytes to rank, from lines of a base64 token and its rank."""
+    lines = map(bytes.split, content.splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 def load_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes to rank, from a file of base64 token and rank per line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    """The ranks of a file, see :func:`read_ranks`."""
+    with open(path, "rb") as file:
+        return read_ranks(file.read())
 
 
 def merge_table(ranks: dict[bytes, int]) -> pa.Table:
@@ -112,8 +123,12 @@ class Encoder:
             pa.array(offsets), pa.array(spread(codes, piece_ids, piece_sizes)))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if not words:
-            return np.empty(0, np.int32), np.empty(0, np.int64)
+        """Ids of all words in turn, and how many each has."""
+        parts = [self._query(words[i:i + QUERY_WORDS]) for i in range(0, len(words), QUERY_WORDS)]
+        ids, sizes = zip((np.empty(0, np.int32), np.empty(0, np.int64)), *parts)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _query(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         content = [word.encode() for word in words]
         known = [self.ranks.get(word) for word in content]
         # A word that is a token starts, and stays, as that one token.
@@ -172,7 +187,19 @@ class Decoder:
 
 
 def _shared_ranks(spark: SparkSession, path: str) -> Broadcast:
-    return spark.sparkContext.broadcast(load_ranks(path))
+    with open(path, "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+@lru_cache(maxsize=1)
+def _encoder(content: bytes, pattern: str) -> Encoder:
+    """Kept by a Python worker from one task to the next."""
+    return Encoder(read_ranks(content), pattern)
+
+
+@lru_cache(maxsize=1)
+def _decoder(content: bytes) -> Decoder:
+    return Decoder(read_ranks(content))
 
 
 def encode_texts(
@@ -189,8 +216,8 @@ def encode_texts(
     names = [*kept, *new]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value, pattern)
-        decoder = Decoder(ranks.value) if decode else None
+        encoder = _encoder(ranks.value, pattern)
+        decoder = _decoder(ranks.value) if decode else None
         for batch in text_slices(batches, max_bytes=ENCODE_BYTES):
             ids = encoder.encode(batch.column("text"))
             made = [ids, decoder.decode(ids)] if decode else [ids]
@@ -207,7 +234,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     kept = [c for c in encoded.columns if c != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(ranks.value)
+        decoder = _decoder(ranks.value)
         for batch in batches:
             columns = [batch.column(c) for c in kept]
             yield pa.RecordBatch.from_arrays(

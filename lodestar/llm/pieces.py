@@ -31,16 +31,16 @@ def cut_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str], np.n
     lists = pc.split_pattern(cut, " ")
     lengths = np.asarray(pc.list_value_length(lists), dtype=np.int64)
     coded = lists.flatten().dictionary_encode()
-    kinds = np.full(len(coded), LATER)
-    kinds[(np.cumsum(lengths) - lengths)] = FIRST
-    keys = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * 2 + kinds
+    later = np.ones(len(coded), bool)
+    later[np.cumsum(lengths) - lengths] = False
+    keys = coded.indices.to_numpy(zero_copy_only=False) * 2 + later
     used = np.zeros(2 * len(coded.dictionary), bool)
     used[keys] = True
-    distinct, codes = np.flatnonzero(used), (np.cumsum(used) - 1)[keys]
+    distinct, codes = np.flatnonzero(used), (np.cumsum(used, dtype=np.int32) - 1)[keys]
     words = coded.dictionary.take(pa.array(distinct // 2)).to_pylist()
     kinds = distinct % 2
     pieces = [" " + w if k else w for w, k in zip(words, kinds.tolist())]
-    owner = np.repeat(np.arange(len(texts)), lengths)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
     # A text with a gap was cut as an empty text, so its one position takes the whole text.
     whole = np.flatnonzero(gap)
     codes[(np.cumsum(lengths) - lengths)[whole]] = len(pieces) + np.arange(len(whole))

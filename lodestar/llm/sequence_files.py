@@ -17,6 +17,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ END_ID = 0
 BATCH_SEQUENCES = 256
 ENCODE_BYTES = 16 << 20
 JOINED_PIECES = 256
+BATCH_TEXTS = 64
 
 
 class PieceTokenizer:
@@ -52,10 +54,13 @@ class PieceTokenizer:
         self.id_type = np.uint16 if len(self.n_bytes) <= 1 << 16 else np.uint32
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.concatenate([np.asarray(x, self.id_type) for x in lists] or [np.empty(0, self.id_type)])
-        return flat, counts
+        """Ids of all texts in turn and their counts; few encodings are held at a time."""
+        flat, counts = [np.empty(0, self.id_type)], []
+        for i in range(0, len(texts), BATCH_TEXTS):
+            for encoding in self.tokenizer.encode_batch_fast(texts[i:i + BATCH_TEXTS], add_special_tokens=False):
+                flat.append(np.array(encoding.ids, self.id_type))
+                counts.append(len(flat[-1]))
+        return np.concatenate(flat), np.array(counts, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids of each text."""
@@ -73,11 +78,18 @@ class PieceTokenizer:
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         counts = np.concatenate([counts, other_counts])
-        ids = spread(place[codes], np.concatenate([flat, others]), counts)
-        sizes = np.bincount(owner, weights=counts[place[codes]], minlength=len(texts))
+        codes = place[codes]
+        ids = spread(codes, np.concatenate([flat, others]), counts)
+        sizes = np.bincount(owner, weights=counts[codes], minlength=len(texts))
         return ids, sizes.astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> PieceTokenizer:
+    """Kept by a Python worker from one task to the next."""
+    return PieceTokenizer(definition)
+
+
 def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
@@ -128,7 +140,7 @@ def write_sequences(
         first = next(slices, None)
         if first is None:
             return
-        tokenizer = PieceTokenizer(shared.value)
+        tokenizer = _tokenizer(shared.value)
         schema = _file_schema(tokenizer.id_type, length)
         part = TaskContext.get().partitionId()
         system, base = _filesystem(folder)
