@@ -52,9 +52,14 @@ def state_code(address: Column) -> Column:
     return F.when(code != "", code)
 
 
+def _quoted(text: str) -> str:
+    """Text as a Java pattern that matches exactly it."""
+    return "".join("\\" + c if c.isascii() and not c.isalnum() else c for c in text)
+
+
 def has_state(address: Column, state: str) -> Column:
     """Address holds white space, ``state``, white space, then five digits."""
-    return address.rlike(_WS + r"\Q" + state + r"\E" + _WS + "+[0-9]{5}")
+    return address.rlike(_WS + _quoted(state) + _WS + "+[0-9]{5}")
 
 
 def palo_alto_like(address: Column) -> Column:
@@ -63,5 +68,9 @@ def palo_alto_like(address: Column) -> Column:
 
 
 def equals_ignore_case(value: Column, other: str) -> Column:
-    """Whole-value comparison ignoring letter case; null never matches."""
-    return F.lower(value) == F.lower(F.lit(other))
+    """Whole-value comparison ignoring the case of each character; null never matches.
+
+    Characters match by Unicode case folding one by one, so final and inner
+    sigma are equal while sharp s differs from a double s.
+    """
+    return value.rlike(r"(?iu)\A" + _quoted(other) + r"\z")

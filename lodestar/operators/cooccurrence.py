@@ -1,19 +1,18 @@
 """Forward word co-occurrence within a line: pair counts, relative frequencies, stripes.
 
 Every position pair i < j of a line is a forward pair, so a line of t terms
-gives t(t-1)/2 pairs and a few very long lines dominate the work. Lines are
-therefore cut into blocks of first positions sized so each block generates
-about the same number of pairs, and blocks are hash-distributed (on a
+gives t(t-1)/2 pairs and a few very long lines dominate the work. Lines are cut
+into chunks of a fixed number of terms. Pairs inside a chunk are expanded by
+position. Between an earlier and a later chunk every occurrence on one side
+meets every one on the other, so their term counts are multiplied instead. One
+row per chunk, and one per pair of chunks, is hash-distributed (on a
 deterministic key, so a lost task recomputes the same rows) before the
-quadratic expansion. The expansion itself is ``posexplode`` + ``explode``
-inside one code-generated stage feeding a partial aggregate, so raw pairs are
-never materialized or shuffled; only distinct pairs per task are.
+expansion, which feeds a partial aggregate: raw pairs are never shuffled.
 
 Pairs are counted on 64-bit term ids rather than strings: hashing and
 comparing two longs is about twice as fast as two strings, and the shuffled
-partial counts are smaller. Ids are hashes of the terms, checked to be
-collision-free over the corpus vocabulary (the hash is re-salted if two
-terms ever share one), and the distinct pairs are decoded back to terms
+partial counts are smaller. Ids are hashes of the terms; terms that share a
+hash get numbers of their own. The distinct pairs are decoded back to terms
 after counting, so the extra work is linear in the vocabulary and in the
 distinct pairs while the savings grow with the quadratic raw pairs.
 """
@@ -25,13 +24,10 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import tokenize
 from lodestar.operators.relational import share_of_group, top_k_per_group
-from lodestar.session import shared_dir
+from lodestar.session import new_output_path
 
-# Target number of forward pairs generated from one block of a line.
-PAIRS_PER_BLOCK = 1 << 18
-
-# Hash salts tried before giving up on collision-free term ids.
-MAX_SALTS = 16
+# Terms of a line that are expanded together; a chunk gives at most half its square in pairs.
+CHUNK_TERMS = 512
 
 
 def line_terms(lines: DataFrame, profile: str, line: str = "line",
@@ -43,67 +39,88 @@ def line_terms(lines: DataFrame, profile: str, line: str = "line",
     )
 
 
-def _blocks(terms: DataFrame, keys: tuple[str, ...], pairs_per_block: int,
-            partitions: int | None) -> DataFrame:
-    """Rows ``(tail, width)``: a block of ``width`` first positions and the terms from it on."""
-    n = F.size("terms")
-    width = F.greatest(F.lit(1), F.ceil(F.lit(pairs_per_block) / n).cast("int"))
-    blocks = terms.select(
-        *keys, "terms", width.alias("width"),
-        F.explode(F.sequence(F.lit(0), n - 2, width)).alias("start"),
-    )
-    blocks = blocks.select(
-        *keys, "start", "width",
-        F.slice("terms", F.col("start") + 1, n - F.col("start")).alias("tail"),
-    )
-    spread = [*keys, "start"]
-    if partitions:
-        return blocks.repartition(partitions, *spread)
-    return blocks.repartition(*spread)
+def _tally(terms: Column) -> Column:
+    """Each distinct term of an array with its number of occurrences."""
+    return F.transform(F.array_distinct(terms), lambda t: F.struct(
+        t.alias("term"), F.size(F.filter(terms, lambda other: other == t)).alias("n")))
 
 
-def _first_positions(blocks: DataFrame) -> DataFrame:
-    first = F.slice("tail", 1, F.least(F.col("width"), F.size("tail") - 1))
-    return blocks.select("tail", F.posexplode(first).alias("k", "w1"))
+def _chunks(terms: DataFrame, keys: tuple[str, ...], chunk_terms: int) -> DataFrame:
+    """One row per line: its ``chunks`` of at most ``chunk_terms`` terms."""
+    # At least one start: filters on the chunks may run before those on empty lines.
+    starts = F.sequence(F.lit(0), F.greatest(F.size("terms"), F.lit(1)) - 1, F.lit(chunk_terms))
+    return terms.select(*keys, F.transform(
+        starts, lambda s: F.slice("terms", s + 1, chunk_terms)).alias("chunks"))
 
 
-def forward_pairs(terms: DataFrame, keys: tuple[str, ...] = ("doc", "line_no"),
-                  pairs_per_block: int = PAIRS_PER_BLOCK, partitions: int | None = None) -> DataFrame:
-    """Every forward pair ``(w1, w2)`` of every line, one row per position pair."""
-    firsts = _first_positions(_blocks(terms, keys, pairs_per_block, partitions))
-    followers = F.slice("tail", F.col("k") + 2, F.size("tail"))
-    return firsts.select("w1", F.explode(followers).alias("w2"))
+def _spread(rows: DataFrame, partitions: int | None, *by: str) -> DataFrame:
+    return rows.repartition(partitions, *by) if partitions else rows.repartition(*by)
 
 
-def term_id(term: Column | str, salt: int) -> Column:
-    """A 64-bit id of a term under a given hash salt."""
-    return F.xxhash64(F.lit(salt), term)
+def _chunk_pairs(lines: DataFrame, keys: tuple[str, ...], partitions: int | None,
+                 later: str) -> DataFrame:
+    """``(before, after)``: the tally of each chunk with column ``later`` of each later chunk."""
+    tallied = lines.where(F.size("chunks") > 1).withColumn("tallies", F.transform("chunks", _tally))
+    firsts = tallied.select("*", F.explode(F.sequence(F.lit(0), F.size("chunks") - 2)).alias("i"))
+    pairs = firsts.select("*", F.explode(F.sequence(F.col("i") + 1, F.size("chunks") - 1)).alias("j"))
+    pairs = pairs.select(*keys, "i", "j", F.get("tallies", F.col("i")).alias("before"),
+                         F.get(later, F.col("j")).alias("after"))
+    return _spread(pairs, partitions, *keys, "i", "j")
 
 
-def has_id_collisions(vocabulary: DataFrame) -> bool:
-    """Whether two distinct terms of ``(id, term)`` share an id."""
-    return not vocabulary.groupBy("id").agg(F.count(F.lit(1)).alias("terms")).where(
-        F.col("terms") > 1
-    ).isEmpty()
+def forward_pairs(terms: DataFrame, keys: tuple[str, ...] = ("doc", "line_no"),
+                  chunk_terms: int = CHUNK_TERMS, partitions: int | None = None) -> DataFrame:
+    """``(w1, w2, n)`` rows whose sums per pair are the forward pairs of every line."""
+    lines = _chunks(terms, keys, chunk_terms)
+    chunks = _spread(lines.select(*keys, F.posexplode("chunks").alias("i", "chunk")),
+                     partitions, *keys, "i")
+    firsts = chunks.select("chunk", F.posexplode("chunk").alias("k", "w1"))
+    followers = F.slice("chunk", F.col("k") + 2, F.size("chunk"))
+    inside = firsts.select("w1", F.explode(followers).alias("w2"), F.lit(1).cast("long").alias("n"))
+    across = _chunk_pairs(lines, keys, partitions, "tallies")
+    across = across.select("after", F.explode("before").alias("a")).select(
+        "a", F.explode("after").alias("b"))
+    return inside.union(across.select(
+        "a.term", "b.term", F.col("a.n").cast("long") * F.col("b.n")))
+
+
+def term_id(term: Column | str) -> Column:
+    """A 64-bit hash of a term."""
+    return F.xxhash64(term)
+
+
+def _own_numbers(vocabulary: DataFrame) -> dict[str, int]:
+    """Unused ids for the terms of ``(id, term)`` that share an id: a handful in billions of terms."""
+    shared = vocabulary.groupBy("id").agg(F.count(F.lit(1)).alias("terms")).where("terms > 1")
+    clashing = sorted(r.term for r in vocabulary.join(shared, "id", "left_semi").select("term").collect())
+    free: list[int] = []
+    start = 0
+    while len(free) < len(clashing):
+        tried = range(start, start + 2 * len(clashing))
+        used = {r.id for r in vocabulary.where(F.col("id").isin(list(tried))).select("id").collect()}
+        free += [number for number in tried if number not in used]
+        start = tried.stop
+    return dict(zip(clashing, free))
 
 
 def encode_terms(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lines with their terms replaced by ids, and the ``(id, term)`` vocabulary.
 
-    The distinct terms are checkpointed to the shared folder once; each salt
-    is then checked against them, and the first collision-free one encodes
-    the lines.
+    The distinct terms are stored once in the shared folder.
     """
-    shared_dir(terms.sparkSession)
-    words = terms.select(F.explode("terms").alias("term")).distinct().checkpoint()
-    for salt in range(MAX_SALTS):
-        vocabulary = words.select(term_id(F.col("term"), salt).alias("id"), "term")
-        if not has_id_collisions(vocabulary):
-            encoded = terms.withColumn(
-                "terms", F.transform("terms", lambda t: term_id(t, salt))
-            )
-            return encoded, vocabulary
-    raise RuntimeError(f"no collision-free term ids after {MAX_SALTS} hash salts")
+    path = new_output_path(terms.sparkSession, "vocabulary")
+    terms.select(F.explode("terms").alias("term")).distinct().write.parquet(path)
+    words = terms.sparkSession.read.schema("term string").parquet(path)
+    own = _own_numbers(words.select(term_id(F.col("term")).alias("id"), "term"))
+
+    def number(term: Column) -> Column:
+        if not own:
+            return term_id(term)
+        numbers = F.create_map(*(F.lit(x) for pair in own.items() for x in pair))
+        return F.coalesce(F.try_element_at(numbers, term).cast("long"), term_id(term))
+
+    return (terms.withColumn("terms", F.transform("terms", number)),
+            words.select(number(F.col("term")).alias("id"), "term"))
 
 
 def decode_terms(df: DataFrame, vocabulary: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -115,13 +132,14 @@ def decode_terms(df: DataFrame, vocabulary: DataFrame, columns: tuple[str, ...])
     return out.select(*df.columns)
 
 
+def _id_pair_counts(ids: DataFrame, **kwargs) -> DataFrame:
+    return forward_pairs(ids, **kwargs).groupBy("w1", "w2").agg(F.sum("n").alias("n"))
+
+
 def pair_counts(terms: DataFrame, **kwargs) -> DataFrame:
     """``(w1, w2, n)``: how many position pairs i < j in a line hold w1 then w2."""
     ids, vocabulary = encode_terms(terms)
-    counts = forward_pairs(ids, **kwargs).groupBy("w1", "w2").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return decode_terms(counts, vocabulary, ("w1", "w2"))
+    return decode_terms(_id_pair_counts(ids, **kwargs), vocabulary, ("w1", "w2"))
 
 
 def follower_marginals(terms: DataFrame) -> DataFrame:
@@ -156,9 +174,7 @@ def top_follower_candidates(terms: DataFrame, k: int = 5, **kwargs) -> DataFrame
     shuffle; only the candidates are decoded to terms.
     """
     ids, vocabulary = encode_terms(terms)
-    counts = forward_pairs(ids, **kwargs).groupBy("w1", "w2").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = _id_pair_counts(ids, **kwargs)
     by_count = Window.partitionBy("w1").orderBy(F.col("n").desc())
     candidates = (
         counts.withColumn("_cut", F.rank().over(by_count))
@@ -177,14 +193,32 @@ def top_followers(rel_freq: DataFrame, k: int = 5) -> DataFrame:
 
 
 def follower_presence_counts(terms: DataFrame, keys: tuple[str, ...] = ("doc", "line_no"),
-                             pairs_per_block: int = PAIRS_PER_BLOCK,
+                             chunk_terms: int = CHUNK_TERMS,
                              partitions: int | None = None) -> DataFrame:
-    """``(w1, u, n)``: occurrences of w1 followed at least once by u later in the line."""
+    """``(w1, u, n)``: occurrences of w1 followed at least once by u later in the line.
+
+    An occurrence counts where u occurs last: inside the same chunk by
+    position, and for every earlier chunk by its number of w1.
+    """
     ids, vocabulary = encode_terms(terms)
-    firsts = _first_positions(_blocks(ids, keys, pairs_per_block, partitions))
-    followers = F.array_distinct(F.slice("tail", F.col("k") + 2, F.size("tail")))
-    present = firsts.select("w1", F.explode(followers).alias("u"))
-    counts = present.groupBy("w1", "u").agg(F.count(F.lit(1)).alias("n"))
+    lines = _chunks(ids, keys, chunk_terms)
+    # Terms of each chunk that no later chunk holds.
+    lines = lines.withColumn("lasts", F.transform("chunks", lambda chunk, i: F.array_except(
+        chunk, F.flatten(F.slice("chunks", i + 2, F.size("chunks"))))))
+    chunks = _spread(
+        lines.select(*keys, F.posexplode(F.arrays_zip("chunks", "lasts")).alias("i", "c"),
+                     (F.size("chunks") == 1).alias("whole"))
+        .select(*keys, "i", "whole", "c.chunks", "c.lasts"), partitions, *keys, "i")
+    firsts = chunks.select("chunks", "lasts", "whole", F.posexplode("chunks").alias("k", "w1"))
+    rest = F.slice("chunks", F.col("k") + 2, F.size("chunks"))
+    followers = F.when(F.col("whole"), F.array_distinct(rest)).otherwise(
+        F.array_intersect(rest, "lasts"))
+    inside = firsts.select("w1", F.explode(followers).alias("u"), F.lit(1).cast("long").alias("n"))
+    across = _chunk_pairs(lines, keys, partitions, "lasts")
+    across = across.select("after", F.explode("before").alias("a")).select(
+        "a", F.explode("after").alias("u"))
+    present = inside.union(across.select("a.term", "u", F.col("a.n").cast("long")))
+    counts = present.groupBy("w1", "u").agg(F.sum("n").alias("n"))
     return decode_terms(counts, vocabulary, ("w1", "u"))
 
 

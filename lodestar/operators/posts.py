@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import hashtag_pieces, normalize_hashtag
-from lodestar.operators.relational import top_k
+from lodestar.operators.relational import top_k, top_k_per_group
+from lodestar.session import stored
 
 
 def utc_midnight(day: date | str) -> datetime:
@@ -23,12 +24,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding a timestamp."""
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
-
-
 def post_matches(term: str, since: date | str, until: date | str,
                  lang: str | None = "en") -> Column:
     """Lower-cased text contains the term, ``since <= created_at < until`` (UTC), lang equal."""
@@ -81,3 +76,22 @@ def hashtag_counts(posts: DataFrame, *by: str) -> DataFrame:
 def top_counts(counts: DataFrame, k: int = 10, key: str = "hashtag", n: str = "n") -> DataFrame:
     """The ``k`` largest counts, ties by key ascending, ranked 1..k."""
     return top_k(counts, [F.col(n).desc(), F.col(key).asc()], k).select("rank", key, n)
+
+
+def related_hashtags(posts: DataFrame, k: int = 5) -> DataFrame:
+    """``(hashtag, rank, related, n_shared, share)``: the ``k`` tags that share most posts with each."""
+    tags = posts.dropDuplicates(["post_id"]).select(F.array_sort(F.array_distinct(
+        F.transform(hashtag_pieces(F.col("text")), normalize_hashtag))).alias("tags"))
+    # Counts are stored, so that the joins below can split a very common hashtag.
+    counts = stored(tags.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("n")), "hashtag-posts")
+    pairs = tags.select("tags", F.posexplode("tags").alias("i", "hashtag")).select(
+        "hashtag", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("related"))
+    shared = pairs.groupBy("hashtag", "related").agg(F.count(F.lit(1)).alias("n_shared"))
+    other = counts.select(F.col("hashtag").alias("related"), F.col("n").alias("n_related"))
+    share = F.col("n_shared") / (F.col("n") + F.col("n_related") - F.col("n_shared"))
+    rated = shared.join(counts, "hashtag").join(other, "related").select(
+        "hashtag", "related", "n_shared", share.alias("share"))
+    both = rated.union(rated.select("related", "hashtag", "n_shared", "share"))
+    ranked = top_k_per_group(both, ["hashtag"], [F.col("share").desc(), F.col("related")], k)
+    return ranked.select("hashtag", "rank", "related", "n_shared", "share")

@@ -23,12 +23,6 @@ def filter_contains(df: DataFrame, column: str, text: str) -> DataFrame:
     return df.where(F.col(column).contains(text))
 
 
-def filter_regex(df: DataFrame, column: str, pattern: str, lowercase: bool = False) -> DataFrame:
-    """Rows with an unanchored Java-regex match, optionally on a lower-cased copy."""
-    value = F.lower(F.col(column)) if lowercase else F.col(column)
-    return df.where(value.rlike(pattern))
-
-
 def filter_equals_ignore_case(df: DataFrame, column: str, value: str) -> DataFrame:
     """Rows whose ``column`` equals ``value`` ignoring letter case."""
     return df.where(equals_ignore_case(F.col(column), value))
@@ -52,43 +46,19 @@ def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFra
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by_key(df: DataFrame, keys: Sequence[str], column: str, name: str = "n") -> DataFrame:
-    """Sum of a 64-bit integer column per key."""
-    return df.groupBy(*keys).agg(F.sum(F.col(column).cast("bigint")).alias(name))
-
-
 def avg_by_key(df: DataFrame, keys: Sequence[str], column: str, name: str = "avg") -> DataFrame:
     """Unrounded mean per key, no minimum group size."""
     return df.groupBy(*keys).agg(F.avg(column).alias(name))
 
 
-def distinct_records(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact repeats of the given columns merged; differing payloads all survive."""
-    return df.select(*columns).distinct()
-
-
-def join_match_totals(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Number of distinct keys and of fact rows that found a dimension row."""
-    matched = semi_join(facts, dim, key)
-    return matched.agg(
-        F.count_distinct(key).alias("matched_keys"), F.count(F.lit(1)).alias("matched_rows")
-    )
-
-
-# Above this many rows a top-k no longer fits one task's heap comfortably.
-IN_MEMORY_TOP_K = 100_000
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 
-    Small ``k`` is planned as a per-partition top-k merged on one task
-    (TakeOrderedAndProject), so only ``k`` rows per partition ever move and
-    ranking the survivors is a window over at most ``k`` rows. Larger ``k``
-    uses :func:`global_rank`, which never gathers the rows on one task.
+    Planned as a per-partition top-k merged on one task (TakeOrderedAndProject),
+    so only ``k`` rows per partition ever move, and ranking the survivors is a
+    window over at most ``k`` rows. Each task keeps room for ``k`` rows, so to rank a
+    whole table use :func:`global_rank`.
     """
-    if k > IN_MEMORY_TOP_K:
-        return global_rank(df, order, rank).where(F.col(rank) <= k)
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
@@ -139,11 +109,6 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Colu
            *[f"_k{i}" for i in range(len(group))])
 
 
-def sort_by_key(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """Rows in key order, for ordered exports; a range-partitioned distributed sort."""
-    return df.orderBy(*keys)
-
-
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
 ) -> DataFrame:

@@ -70,16 +70,6 @@ def pack_postings(tf: DataFrame, order: str = "frequency") -> DataFrame:
     )
 
 
-def unpack_postings(index: DataFrame) -> DataFrame:
-    """Long form ``(term, rank, doc, tf)`` of a packed index, rank 1-based in stored order."""
-    return index.select("term", F.posexplode("postings").alias("pos", "p")).select(
-        "term",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("p.doc").alias("doc"),
-        F.col("p.tf").alias("tf"),
-    )
-
-
 def top_postings(tf: DataFrame, k: int = 5, order: str = "frequency") -> DataFrame:
     """The first ``k`` postings of every term as ``(term, rank, doc, tf)``."""
     return top_k_per_group(tf, ["term"], _posting_order(order), k).select(
@@ -87,6 +77,21 @@ def top_postings(tf: DataFrame, k: int = 5, order: str = "frequency") -> DataFra
     )
 
 
+def relevance_scores(tf: DataFrame) -> DataFrame:
+    """``(term, doc, score)``: the BM25 weight of every term in every document.
+
+    ``tf`` is read several times, so pass a stored table. Rare terms and short
+    documents weigh more; a term's weight levels off as it repeats.
+    """
+    lengths = tf.groupBy("doc").agg(F.sum("tf").alias("length"))
+    corpus = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("mean")).first()
+    holders = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    rarity = F.log(1 + (corpus.n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    size = 0.25 + 0.75 * F.col("length") / F.lit(corpus.mean or 1.0)
+    return tf.join(lengths, "doc").join(holders, "term").select(
+        "term", "doc", (rarity * 2.2 * F.col("tf") / (F.col("tf") + 1.2 * size)).alias("score"))
+
+
 def _query_texts(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct query texts with their terms, plus the ``(query_id, query)`` fan-out."""
     asked = requests.where(F.col("query").isNotNull()).select("query_id", "query")

@@ -11,9 +11,12 @@ returns, over views named like the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lodestar.functions.text import java_trim
+from lodestar.session import stored
 from lodestar.sources.caret import file_summary, parse_caret_table, rejected_lines
-from lodestar.sources.tables import read_table
+from lodestar.sources.tables import read_table, written
 
 
 def dump_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,11 +26,8 @@ def dump_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _parse(spark: SparkSession, folder: str, table: str, strict: bool, output: str | None,
            rejects_output: str | None) -> DataFrame:
     parsed = parse_caret_table(dump_lines(spark, folder), table, strict=strict)
-    if output:
-        parsed.records.write.mode("errorifexists").parquet(output)
-    if rejects_output:
-        parsed.rejects.write.mode("errorifexists").parquet(rejects_output)
-    return parsed.records
+    written(parsed.rejects, rejects_output)
+    return written(parsed.records, output)
 
 
 def caret_business_records(spark: SparkSession, folder: str, strict: bool = False,
@@ -50,10 +50,34 @@ def caret_user_records(spark: SparkSession, folder: str, strict: bool = False,
 
 def caret_rejected_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every routed line failing its table's rules: ``arity`` or ``number``."""
-    rejects = rejected_lines(dump_lines(spark, folder))
-    if output:
-        rejects.write.mode("errorifexists").parquet(output)
-    return rejects
+    return written(rejected_lines(dump_lines(spark, folder)), output)
+
+
+def load_review_dump(spark: SparkSession, folder: str, strict: bool = False,
+                     business_output: str | None = None, review_output: str | None = None,
+                     user_output: str | None = None,
+                     rejects_output: str | None = None) -> DataFrame:
+    """Every review of a dump with its reviewer's ``names`` and its business's ``details``.
+
+    One row per accepted review line; lists are sorted and free of repeats, and
+    empty where nothing matches. The outputs store the parsed tables and the
+    rejected lines; in strict mode a rejected line fails the run.
+    """
+    reviews = caret_review_records(spark, folder, strict, review_output)
+    users = caret_user_records(spark, folder, strict, user_output)
+    businesses = caret_business_records(spark, folder, strict, business_output)
+    caret_rejected_lines(spark, folder, rejects_output)
+    # Stored, so that the joins can split the reviews of a very active user or business.
+    names = stored(users.groupBy(java_trim(F.col("user_id")).alias("user_id")).agg(
+        F.array_sort(F.collect_set("name")).alias("names")), "reviewer-names")
+    details = stored(businesses.groupBy("business_id").agg(
+        F.array_sort(F.collect_set(F.struct("address", "categories"))).alias("details")),
+        "business-details")
+    joined = reviews.join(names, "user_id", "left").join(details, "business_id", "left")
+    return joined.select(
+        "file_name", "line_no", "review_id", "user_id", "business_id", "stars",
+        F.coalesce("names", F.array().cast("array<string>")).alias("names"),
+        F.coalesce("details", F.array().cast(details.schema["details"].dataType)).alias("details"))
 
 
 _FIELDS_SQL = r"""
@@ -112,3 +136,16 @@ SELECT file_name, target, count(*) AS n_lines,
        count(CASE WHEN target IS NOT NULL AND reason IS NOT NULL THEN 1 END) AS n_rejected
 FROM r GROUP BY file_name, target
 """
+
+LOAD_REVIEW_DUMP_SQL = f"""WITH review AS ({CARET_REVIEW_RECORDS_SQL}),
+users AS ({CARET_USER_RECORDS_SQL}),
+business AS ({CARET_BUSINESS_RECORDS_SQL}),
+n AS (SELECT regexp_replace(user_id, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS user_id,
+             list(DISTINCT name ORDER BY name) AS names FROM users GROUP BY 1),
+b AS (SELECT DISTINCT business_id, address, categories FROM business),
+d AS (SELECT business_id, list({{'address': address, 'categories': categories}}
+                               ORDER BY address, categories) AS details FROM b GROUP BY business_id)
+SELECT r.file_name, r.line_no, r.review_id, r.user_id, r.business_id, r.stars,
+       coalesce(names, []) AS names, coalesce(details, []) AS details
+FROM review r LEFT JOIN n ON n.user_id = r.user_id LEFT JOIN d ON d.business_id = r.business_id
+"""

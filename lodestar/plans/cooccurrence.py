@@ -13,10 +13,11 @@ returns, over views named like the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.operators import cooccurrence as co
 from lodestar.plans.text_index import tokens_sql, corpus
-from lodestar.sources.text_sinks import pairs_lines, stripes_lines, write_lines
+from lodestar.sources.text_sinks import export_lines, pair_line, stripe_line
 
 
 def expansion_partitions(spark: SparkSession) -> int:
@@ -50,9 +51,7 @@ def cooccurrence_pairs(spark: SparkSession, folder: str, output: str | None = No
     terms = _terms(spark, folder, "pairs")
     counts = co.pair_counts(terms, partitions=expansion_partitions(spark))
     result = co.relative_frequencies(counts, co.follower_marginals(terms))
-    if output:
-        write_lines(pairs_lines(result), output)
-    return result
+    return export_lines(result, pair_line(), output)
 
 
 def top_followers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -72,17 +71,13 @@ def cooccurrence_stripes(spark: SparkSession, folder: str, output: str | None =
         _terms(spark, folder, "stripes"), partitions=expansion_partitions(spark)
     )
     result = co.stripes(presence)
-    if output:
-        write_lines(stripes_lines(result), output)
-    return result
+    return export_lines(result, stripe_line(), output)
 
 
 def write_stripes_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stripes as ``(w1, line)`` with line ``w1------>`` TAB ``{u:n, v:m, }``."""
-    lines = stripes_lines(cooccurrence_stripes(spark, folder))
-    if output:
-        write_lines(lines, output)
-    return lines
+    lines = cooccurrence_stripes(spark, folder).select("w1", stripe_line().alias("line"))
+    return export_lines(lines, F.col("line"), output)
 
 
 _PAIRS_SQL = f"""{tokens_sql('pairs')},

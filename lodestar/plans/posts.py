@@ -14,15 +14,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from lodestar.operators import posts as ops
 from lodestar.session import new_output_path
 from lodestar.sources.count_lines import read_key_counts, rejected_key_counts
-from lodestar.sources.tables import read_table
-from lodestar.sources.text_sinks import key_value_line, write_lines
+from lodestar.sources.tables import SCHEMAS, read_if_exists, read_table, written
+from lodestar.sources.text_sinks import export_lines, key_value_line
 
 # Example search used when a job is run without arguments.
 DEFAULT_TERM = "flashsale"
@@ -30,8 +30,8 @@ DEFAULT_SINCE = "2026-03-01"
 DEFAULT_UNTIL = "2026-03-08"
 COLLECTION_LIMIT = 60_000
 
-# HyperLogLog++ relative standard deviation for distinct hashtags per day.
-DISTINCT_TAGS_RSD = 0.01
+# Size of the sketches behind distinct-hashtag estimates, as a power of two.
+SKETCH_LOG_SIZE = 12
 
 
 def posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,10 +67,8 @@ FROM d ORDER BY post_id DESC LIMIT {COLLECTION_LIMIT}
 
 def hashtag_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Occurrences of every hashtag; the export writes ``hashtag TAB n``."""
-    result = ops.hashtag_counts(posts(spark, folder))
-    if output:
-        write_lines(result.select(key_value_line("hashtag", "n").alias("line")), output)
-    return result
+    counts = ops.hashtag_counts(posts(spark, folder))
+    return export_lines(counts, key_value_line("hashtag", "n"), output)
 
 
 # Full Unicode lower-casing maps capital I with dot above to 'i' plus U+0307.
@@ -99,9 +97,7 @@ def hashtag_counts_text(spark: SparkSession, folder: str, output: str | None = N
     lines = ops.hashtag_counts(posts(spark, folder)).select(
         "hashtag", key_value_line("hashtag", "n").alias("line")
     )
-    if output:
-        write_lines(lines, output)
-    return lines
+    return export_lines(lines, F.col("line"), output)
 
 
 HASHTAG_COUNTS_TEXT_SQL = f"""WITH {HASHTAG_ROWS_SQL.format(source='posts')}
@@ -132,13 +128,14 @@ SELECT lang, hashtag, count(*) AS n FROM h GROUP BY ALL
 
 
 def approx_distinct_hashtags_per_day(spark: SparkSession, folder: str,
-                                     rsd: float = DISTINCT_TAGS_RSD) -> DataFrame:
-    """Estimated distinct hashtags per UTC day, from a HyperLogLog++ sketch per day."""
+                                     log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Estimated distinct hashtags per UTC day, from a HyperLogLog sketch per day."""
     tags = ops.extract_hashtags(
         posts(spark, folder).withColumn("day", ops.utc_day(F.col("created_at"))), "day"
     )
     return tags.groupBy("day").agg(
-        F.approx_count_distinct("hashtag", rsd).cast("double").alias("est_distinct")
+        F.hll_sketch_estimate(F.hll_sketch_agg("hashtag", F.lit(log_size)))
+        .cast("double").alias("est_distinct")
     )
 
 
@@ -172,6 +169,32 @@ FROM c ORDER BY n DESC, hashtag LIMIT 10
 """
 
 
+def related_hashtags(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Per hashtag, the ``k`` others with the largest share of posts in common.
+
+    The share is posts holding both over posts holding either. Each post counts
+    once, and pairs are only formed inside a post.
+    """
+    return ops.related_hashtags(posts(spark, folder), k)
+
+
+RELATED_HASHTAGS_SQL = f"""WITH {HASHTAG_ROWS_SQL.format(source='posts')},
+d AS (SELECT DISTINCT post_id, hashtag FROM h),
+n AS (SELECT hashtag, count(*) AS n FROM d GROUP BY hashtag),
+p AS (
+  SELECT a.hashtag, b.hashtag AS related, count(*) AS n_shared
+  FROM d a JOIN d b ON a.post_id = b.post_id AND a.hashtag <> b.hashtag GROUP BY ALL
+),
+s AS (
+  SELECT p.*, n_shared / (x.n + y.n - n_shared) AS share
+  FROM p JOIN n x ON x.hashtag = p.hashtag JOIN n y ON y.hashtag = p.related
+)
+SELECT hashtag, CAST(row_number() OVER (PARTITION BY hashtag ORDER BY share DESC, related) AS INTEGER)
+       AS rank, related, n_shared, share
+FROM s QUALIFY rank <= 5
+"""
+
+
 # --- earlier count outputs ------------------------------------------------------
 
 def tag_count_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +206,7 @@ def read_tag_count_lines(spark: SparkSession, folder: str,
     """Valid ``key n`` lines as ``(file_name, line_no, key, n)``; ``rejects_output``
     stores the quarantine of the other lines with their reason."""
     lines = tag_count_lines(spark, folder)
-    if rejects_output:
-        rejected_key_counts(lines).write.mode("errorifexists").parquet(rejects_output)
+    written(rejected_key_counts(lines), rejects_output)
     return read_key_counts(lines)
 
 
@@ -209,11 +231,7 @@ def top_hashtags(spark: SparkSession, folder: str, k: int = 10,
     """Sum counts per key over every count file and rank the ``k`` largest totals."""
     counts = read_key_counts(tag_count_lines(spark, folder))
     totals = counts.groupBy(F.col("key").alias("hashtag")).agg(F.sum("n").alias("n"))
-    result = ops.top_counts(totals, k)
-    if output:
-        write_lines(result.select("rank", key_value_line("hashtag", "n").alias("line")), output,
-                    ordered_by="rank")
-    return result
+    return export_lines(ops.top_counts(totals, k), key_value_line("hashtag", "n"), output, "rank")
 
 
 TOP_HASHTAGS_SQL = f"""WITH {_COUNT_LINES_SQL},
@@ -236,9 +254,15 @@ def upsert_posts(spark: SparkSession, incoming: DataFrame, table: str) -> None:
     incoming days: that join gets dynamic partition pruning, and only the id
     column of the days the incoming posts fall on is read, not the whole
     history. The stored file list is fixed when the plan is built, so the
-    append never sees its own output.
+    append never sees its own output. Rows are gathered by day before writing,
+    in tasks of even size, so a merge adds few files to each day.
     """
-    unseen_posts(spark, incoming, table).write.mode("append").partitionBy("day").parquet(table)
+    fresh = unseen_posts(spark, incoming, table).hint("rebalance", "day")
+    fresh.write.mode("append").partitionBy("day").parquet(table)
+
+
+def _post_table(spark: SparkSession, table: str) -> DataFrame:
+    return read_if_exists(spark, table, StructType([*SCHEMAS["posts"], StructField("day", DateType())]))
 
 
 def unseen_posts(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
@@ -248,23 +272,17 @@ def unseen_posts(spark: SparkSession, incoming: DataFrame, table: str) -> DataFr
         .dropDuplicates(["post_id"])
         .withColumn("day", ops.utc_day(F.col("created_at")))
     )
-    try:
-        stored = spark.read.parquet(table).select("day", "post_id")
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        # Pruning needs the day list broadcast. Its size is bounded by the
-        # date type itself: at most 3.65 million days (years 1 to 9999), a
-        # few tens of MB however many posts arrive; a batch spans a handful.
-        days = F.broadcast(fresh.select("day").distinct())
-        touched = stored.join(days, "day", "left_semi")
-        fresh = fresh.join(touched, ["day", "post_id"], "left_anti")
-    return fresh
+    # Pruning needs the day list broadcast. Its size is bounded by the date type
+    # itself: at most 3.65 million days (years 1 to 9999), a few tens of MB
+    # however many posts arrive; a batch spans a handful.
+    days = F.broadcast(fresh.select("day").distinct())
+    touched = _post_table(spark, table).select("day", "post_id").join(days, "day", "left_semi")
+    return fresh.join(touched, ["day", "post_id"], "left_anti")
 
 
 def read_post_table(spark: SparkSession, table: str) -> DataFrame:
     """The keyed post table as ``(post_id, created_at, lang, text)``."""
-    return spark.read.parquet(table).select("post_id", "created_at", "lang", "text")
+    return _post_table(spark, table).select("post_id", "created_at", "lang", "text")
 
 
 def posts_upsert_by_id(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

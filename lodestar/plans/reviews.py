@@ -18,7 +18,7 @@ returns, over views named like the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.records import (
@@ -32,13 +32,12 @@ from lodestar.functions.records import (
 )
 from lodestar.functions.text import java_trim
 from lodestar.operators import relational as rel
-from lodestar.sources.tables import read_table
-from lodestar.sources.text_sinks import key_value_line, write_lines
+from lodestar.sources.tables import read_table, written
+from lodestar.sources.text_sinks import export_lines, key_value_line
 
-# HyperLogLog++ relative standard deviation for distinct-user estimates: 2%
-# keeps every estimate well inside a 10% error bound while the per-group
-# sketch stays about 3 KB.
-DISTINCT_USERS_RSD = 0.02
+# Size of the sketches behind distinct-user estimates, as a power of two. Small
+# groups are counted nearly exactly, large ones to about 2%.
+SKETCH_LOG_SIZE = 12
 
 
 def business_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,10 +65,9 @@ def reviewers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _export(df: DataFrame, output: str | None, *columns: str, ordered_by: str | None = None) -> None:
-    if output:
-        write_lines(df.select(key_value_line(*columns).alias("line"), *df.columns), output,
-                    ordered_by=ordered_by)
+def _export(df: DataFrame, output: str | None, *columns: str | Column,
+            ordered_by: str | None = None) -> DataFrame:
+    return export_lines(df, key_value_line(*columns), output, ordered_by)
 
 
 def _rating_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +87,7 @@ def ny_business_counts(spark: SparkSession, folder: str, text: str = "NY",
     """
     rows = rel.filter_contains(business_details(spark, folder), "address", text)
     result = rel.count_by_key(rows, ["business_id", "address"])
-    if output:
-        key = F.concat_ws("^", "business_id", "address")
-        write_lines(result.select(key_value_line(key, "n").alias("line")), output)
-    return result
+    return _export(result, output, F.concat_ws("^", "business_id", "address"), "n")
 
 
 NY_BUSINESS_COUNTS_SQL = """
@@ -109,8 +104,7 @@ def palo_alto_address_counts(spark: SparkSession, folder: str,
     """Rows per original address whose lower-cased form has a word character before 'palo alto'."""
     rows = business_details(spark, folder).where(palo_alto_like(F.col("address")))
     result = rel.count_by_key(rows, ["address"])
-    _export(result, output, "address", "n")
-    return result
+    return _export(result, output, "address", "n")
 
 
 PALO_ALTO_ADDRESS_COUNTS_SQL = r"""
@@ -128,8 +122,7 @@ def top_zip_codes(spark: SparkSession, folder: str, k: int = 10,
     zips = business_details(spark, folder).select(zip_code(F.col("address")).alias("zip"))
     counts = rel.count_by_key(zips.where(F.col("zip").isNotNull()), ["zip"])
     result = rel.top_k(counts, [F.col("n").desc(), F.col("zip")], k).select("rank", "zip", "n")
-    _export(result, output, "zip", "n", ordered_by="rank")
-    return result
+    return _export(result, output, "zip", "n", ordered_by="rank")
 
 
 _ZIP_SQL = (
@@ -175,16 +168,14 @@ def top_rated_businesses(spark: SparkSession, folder: str, k: int = 10,
                          output: str | None = None) -> DataFrame:
     """The ``k`` highest mean ratings, from reviews alone; ties by business_id."""
     result = _ranked_averages(spark, folder, k, ascending=False)
-    _export(result, output, "business_id", "avg_stars", ordered_by="rank")
-    return result
+    return _export(result, output, "business_id", "avg_stars", ordered_by="rank")
 
 
 def lowest_rated_businesses(spark: SparkSession, folder: str, k: int = 10,
                             output: str | None = None) -> DataFrame:
     """The ``k`` lowest mean ratings, from reviews alone; ties by business_id."""
     result = _ranked_averages(spark, folder, k, ascending=True)
-    _export(result, output, "business_id", "avg_stars", ordered_by="rank")
-    return result
+    return _export(result, output, "business_id", "avg_stars", ordered_by="rank")
 
 
 _AVG_SQL = """
@@ -244,13 +235,10 @@ def top_rated_business_details(spark: SparkSession, folder: str, k: int = 10,
     result = rel.top_k(candidates, order, k).select(
         "rank", "business_id", "address", "categories", "avg_stars"
     )
-    _export(result, output, "business_id", "address", "categories", "avg_stars",
-            ordered_by="rank")
     if totals_output:
-        totals = business_match_totals(spark, folder)
-        write_lines(totals.select(key_value_line("matched_keys", "matched_rows").alias("line")),
-                    totals_output)
-    return result
+        _export(business_match_totals(spark, folder), totals_output, "matched_keys", "matched_rows")
+    return _export(result, output, "business_id", "address", "categories", "avg_stars",
+                   ordered_by="rank")
 
 
 TOP_RATED_BUSINESS_DETAILS_SQL = """
@@ -297,8 +285,7 @@ def stanford_review_ratings(spark: SparkSession, folder: str, pattern: str = "st
     )
     reviews = valid_reviews(spark, folder, need_user=True)
     result = rel.semi_join(reviews, places, "business_id").select("user_id", "stars")
-    _export(result, output, "user_id", "stars")
-    return result
+    return _export(result, output, "user_id", "stars")
 
 
 STANFORD_REVIEW_RATINGS_SQL = """
@@ -315,10 +302,9 @@ def texas_review_counts(spark: SparkSession, folder: str, state: str = "TX",
                         output: str | None = None) -> DataFrame:
     """Valid reviews per business whose address holds ``state`` between white space and a ZIP."""
     places = business_details(spark, folder).where(has_state(F.col("address"), state))
-    reviews = rel.semi_join(valid_reviews(spark, folder), places, "business_id")
-    result = rel.count_by_key(reviews, ["business_id"])
-    _export(result, output, "business_id", "n")
-    return result
+    counts = rel.count_by_key(valid_reviews(spark, folder), ["business_id"])
+    result = rel.semi_join(counts, places, "business_id")
+    return _export(result, output, "business_id", "n")
 
 
 TEXAS_REVIEW_COUNTS_SQL = r"""
@@ -363,8 +349,7 @@ def user_average_rating(spark: SparkSession, folder: str, name: str = "avel k.",
     result = joined.groupBy("user_id", "name").agg(F.avg("stars").alias("avg_stars")).select(
         "name", "avg_stars"
     )
-    _export(result, output, "name", "avg_stars")
-    return result
+    return _export(result, output, "name", "avg_stars")
 
 
 USER_AVERAGE_RATING_SQL = f"""
@@ -387,8 +372,7 @@ def top_reviewers(spark: SparkSession, folder: str, k: int = 10,
     candidates = rel.join_dimension(counts, reviewers(spark, folder), "user_id")
     order = [F.col("n").desc(), F.col("user_id"), F.col("name")]
     result = rel.top_k(candidates, order, k).select("rank", "user_id", "name")
-    _export(result, output, "user_id", "name", ordered_by="rank")
-    return result
+    return _export(result, output, "user_id", "name", ordered_by="rank")
 
 
 TOP_REVIEWERS_SQL = f"""
@@ -489,10 +473,7 @@ GROUP BY business_id
 
 def review_exact_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The review table with exact repeated rows removed (null = null, NaN = NaN)."""
-    result = read_table(spark, folder, "review_rows").distinct()
-    if output:
-        result.write.mode("errorifexists").parquet(output)
-    return result
+    return written(read_table(spark, folder, "review_rows").distinct(), output)
 
 
 REVIEW_EXACT_DEDUP_SQL = """
@@ -501,11 +482,12 @@ SELECT DISTINCT review_id, user_id, business_id, stars FROM review_rows
 
 
 def approx_distinct_reviewers_per_business(spark: SparkSession, folder: str,
-                                           rsd: float = DISTINCT_USERS_RSD) -> DataFrame:
-    """Estimated distinct reviewing users per business (HyperLogLog++ sketch)."""
+                                           log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Estimated distinct reviewing users per business (HyperLogLog sketch)."""
     reviews = valid_reviews(spark, folder, need_user=True)
     return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_reviewers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_size)))
+        .cast("double").alias("est_reviewers")
     )
 
 

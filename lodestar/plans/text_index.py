@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import term_pattern
 from lodestar.operators import text_index as ix
-from lodestar.session import shared_dir
+from lodestar.operators.relational import top_k_per_group
+from lodestar.session import stored
 from lodestar.sources.postings_text import read_postings
-from lodestar.sources.tables import read_table
+from lodestar.sources.tables import read_table, written
 from lodestar.sources.text_files import read_text_lines
 from lodestar.sources.text_sinks import (
     INDEX_DELIMITERS,
     ExportError,
+    export_lines,
     key_value_line,
-    postings_lines,
-    write_lines,
+    postings_line,
 )
 
 SEARCH_DEPTH = 5
@@ -35,11 +36,6 @@ def corpus(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "corpus_lines")
 
 
-def corpus_from_text_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """A corpus read from a folder of text files: the base file name is the document."""
-    return read_text_lines(spark, path, glob).withColumnRenamed("file_name", "doc")
-
-
 def stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stop_list")
 
@@ -145,15 +141,12 @@ def check_corpus_names(lines: DataFrame, stops: DataFrame | None) -> None:
         raise ExportError(f"term {found[0].term!r} holds a '`'")
 
 
-def _index(spark: SparkSession, folder: str, order: str, output: str | None,
+def _index(lines: DataFrame, stops: DataFrame | None, order: str, output: str | None,
            table_output: str | None) -> DataFrame:
-    index = ix.pack_postings(term_frequencies(spark, folder), order)
-    if table_output:
-        index.write.mode("errorifexists").parquet(table_output)
     if output:
-        check_corpus_names(corpus(spark, folder), stop_words(spark, folder))
-        write_lines(postings_lines(index), output)
-    return index
+        check_corpus_names(lines, stops)
+    index = written(ix.pack_postings(index_frequencies(lines, stops), order), table_output)
+    return export_lines(index, postings_line(), output)
 
 
 def inverted_index_by_frequency(spark: SparkSession, folder: str, output: str | None = None,
@@ -163,13 +156,31 @@ def inverted_index_by_frequency(spark: SparkSession, folder: str, output: str |
     ``table_output`` stores the index as Parquet; ``output`` writes it as text
     lines ``term TAB doc:tf`doc:tf``.
     """
-    return _index(spark, folder, "frequency", output, table_output)
+    return _index(corpus(spark, folder), stop_words(spark, folder), "frequency", output,
+                  table_output)
 
 
 def inverted_index_by_document(spark: SparkSession, folder: str, output: str | None = None,
                                table_output: str | None = None) -> DataFrame:
     """Per term, ``postings`` of (doc, tf) in document-name order (code point order)."""
-    return _index(spark, folder, "document", output, table_output)
+    return _index(corpus(spark, folder), stop_words(spark, folder), "document", output,
+                  table_output)
+
+
+def text_file_index(spark: SparkSession, path: str, stops: DataFrame | None = None,
+                    output: str | None = None, table_output: str | None = None,
+                    lines_output: str | None = None) -> DataFrame:
+    """The frequency-ordered index of a folder of text files, named by their base file names.
+
+    ``lines_output`` also stores the lines read: document, 1-based number and text.
+    The text export is in term order.
+    """
+    lines = read_text_lines(spark, path).withColumnRenamed("file_name", "doc")
+    lines = written(lines, lines_output)
+    if output:
+        check_corpus_names(lines, stops)
+    index = written(ix.pack_postings(index_frequencies(lines, stops), "frequency"), table_output)
+    return export_lines(index, postings_line(), output, "term")
 
 
 INVERTED_INDEX_BY_FREQUENCY_SQL = f"""WITH {_TF_SQL}
@@ -226,9 +237,7 @@ def search_index(spark: SparkSession, folder: str, per_term: int = SEARCH_DEPTH,
     """
     postings = ix.top_postings(term_frequencies(spark, folder), per_term, "frequency")
     result = ix.search_top_postings(requests(spark, folder), postings)
-    if output:
-        write_lines(result.select(key_value_line("query_id", "rank", "doc").alias("line")), output)
-    return result
+    return export_lines(result, key_value_line("query_id", "rank", "doc"), output)
 
 
 def search_document_ordered_index(spark: SparkSession, folder: str,
@@ -242,11 +251,10 @@ def search_full_conjunctive(spark: SparkSession, folder: str) -> DataFrame:
     """Every document holding all terms of a query, from untruncated postings.
 
     The search reads the term frequencies three times (document counts,
-    candidates, checks), so they are computed once and checkpointed to the
-    shared folder rather than re-tokenizing the corpus for each read.
+    candidates, checks), so they are stored once as a table, of which each
+    read takes only its columns.
     """
-    shared_dir(spark)
-    tf = term_frequencies(spark, folder).checkpoint()
+    tf = stored(term_frequencies(spark, folder), "term-frequencies")
     return ix.search_all_postings(requests(spark, folder), tf)
 
 
@@ -292,10 +300,7 @@ def write_postings_text(spark: SparkSession, folder: str, output: str | None = N
     """
     check_corpus_names(corpus(spark, folder), stop_words(spark, folder))
     index = ix.pack_postings(term_frequencies(spark, folder), "frequency")
-    lines = postings_lines(index)
-    if output:
-        write_lines(lines, output)
-    return lines
+    return export_lines(index.select("term", postings_line().alias("line")), F.col("line"), output)
 
 
 WRITE_POSTINGS_TEXT_SQL = f"""WITH {_TF_SQL}
@@ -314,11 +319,8 @@ def read_posting_lines(spark: SparkSession, folder: str, table_output: str | Non
                        rejects_output: str | None = None) -> DataFrame:
     """Long-form ``(term, rank, doc, tf)`` of a stored text index; corrupt lines quarantined."""
     loaded = stored_index(spark, folder)
-    if table_output:
-        loaded.postings.write.mode("errorifexists").parquet(table_output)
-    if rejects_output:
-        loaded.rejects.write.mode("errorifexists").parquet(rejects_output)
-    return loaded.postings
+    written(loaded.rejects, rejects_output)
+    return written(loaded.postings, table_output)
 
 
 _STORED_SQL = r"""
@@ -394,3 +396,72 @@ UNION ALL
 SELECT file_name, line_no, line, 'repeated_term' FROM c
 WHERE reason IS NULL AND term IN (SELECT term FROM rep)
 """
+
+
+def extend_stored_index(spark: SparkSession, folder: str, output: str | None = None,
+                        table_output: str | None = None,
+                        rejects_output: str | None = None) -> DataFrame:
+    """The stored text index with the corpus lines added as new text, in frequency order.
+
+    Frequencies of a term in a document add up, so lines can be added in any
+    number of runs. Stored terms stay as they are; only new text is tokenized.
+    """
+    loaded = stored_index(spark, folder)
+    written(loaded.rejects, rejects_output)
+    if output:
+        check_corpus_names(corpus(spark, folder), stop_words(spark, folder))
+    both = loaded.postings.select("term", "doc", "tf").union(term_frequencies(spark, folder))
+    index = ix.pack_postings(both.groupBy("term", "doc").agg(F.sum("tf").alias("tf")), "frequency")
+    return export_lines(written(index, table_output), postings_line(), output)
+
+
+EXTEND_STORED_INDEX_SQL = f"""WITH {_STORED_SQL}, {_TF_SQL},
+every AS (
+  SELECT term, doc, CAST(sum(tf) AS BIGINT) AS tf
+  FROM (SELECT term, doc, tf FROM stored_long UNION ALL SELECT term, doc, tf FROM tfs)
+  GROUP BY term, doc)
+SELECT term, list({{'doc': doc, 'tf': tf}} ORDER BY tf DESC, doc) AS postings
+FROM every GROUP BY term
+"""
+
+
+def ranked_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most relevant documents per query, by BM25 over the terms that they hold.
+
+    Queries become terms like corpus lines do, and queries with the same terms
+    are answered once.
+    """
+    asked = requests(spark, folder).select("query_id", F.col("query").alias("line"))
+    terms = ix.remove_stop_words(
+        ix.tokenize_lines(asked, "index", ("query_id",)), stop_words(spark, folder))
+    asked = terms.groupBy("query_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    tf = stored(term_frequencies(spark, folder), "term-frequencies")
+    scores = ix.relevance_scores(tf)
+    questions = asked.select("terms").distinct().select("terms", F.explode("terms").alias("term"))
+    found = questions.join(scores, "term").groupBy("terms", "doc").agg(
+        F.round(F.sum("score"), 9).alias("score"))
+    best = top_k_per_group(found, ["terms"], [F.col("score").desc(), F.col("doc")], k)
+    return asked.join(best, "terms").select("query_id", "rank", "doc", "score")
+
+
+RANKED_SEARCH_SQL = f"""WITH {_TF_SQL},
+lens AS (SELECT doc, sum(tf) AS len FROM tfs GROUP BY doc),
+dfs AS (SELECT term, count(*) AS df FROM tfs GROUP BY term),
+scored AS (
+  SELECT term, doc, ln(1 + ((SELECT count(*) FROM lens) - df + 0.5) / (df + 0.5)) * 2.2 * tf
+         / (tf + 1.2 * (0.25 + 0.75 * len / (SELECT avg(len) FROM lens))) AS score
+  FROM tfs JOIN lens USING (doc) JOIN dfs USING (term)
+),
+qt AS (
+  SELECT DISTINCT query_id, unnest(regexp_extract_all(
+    lower(replace(query, chr(304), 'i' || chr(775))), '{term_pattern("index").replace("'", "''")}')) AS term
+  FROM search_requests
+),
+found AS (
+  SELECT query_id, doc, round(sum(score), 9) AS score
+  FROM qt JOIN scored USING (term) GROUP BY query_id, doc
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc) AS INTEGER)
+       AS rank, doc, score
+FROM found QUALIFY rank <= 10
+"""

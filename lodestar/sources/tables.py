@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,3 +46,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     except KeyError:
         raise ValueError(f"unknown table {name!r}") from None
     return spark.read.schema(schema).parquet(table_path(folder, name))
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a stored Parquet table; a path that nothing was written to yet has no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def written(df: DataFrame, path: str | None) -> DataFrame:
+    """Store a result as a new Parquet table, if a path is given, and return its rows from there."""
+    if path is None:
+        return df
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

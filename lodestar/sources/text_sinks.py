@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.session import stored
+
 
 class ExportError(ValueError):
     """Raised when rows cannot be written in a text format without corrupting it."""
@@ -24,66 +26,49 @@ def key_value_line(*columns: str | Column, sep: str = "\t") -> Column:
 def write_lines(df: DataFrame, path: str, line: str = "line", ordered_by: str | None = None) -> None:
     """Write one text line per row; fail if ``path`` exists.
 
-    With ``ordered_by`` the lines are written in that column's order (use it
-    for small ranked results; large exports stay unordered and parallel).
+    With ``ordered_by`` the lines follow that column's order through the part
+    files, read in the order of their names.
     """
-    out = df
-    if ordered_by:
-        out = out.orderBy(ordered_by).coalesce(1)
+    out = df.orderBy(ordered_by) if ordered_by else df
     out.select(F.col(line).cast("string").alias("value")).write.mode("errorifexists").text(path)
 
 
+def export_lines(result: DataFrame, line: Column, output: str | None,
+                 ordered_by: str | None = None) -> DataFrame:
+    """Write ``line`` of every row to ``output``, if given, and return the result.
+
+    A written result is computed once: the lines and the returned rows come
+    from the same stored table.
+    """
+    if output is None:
+        return result
+    result = stored(result, "export")
+    write_lines(result.withColumn("_line", line), output, "_line", ordered_by)
+    return result
+
+
 # Characters that would break the index text format if stored in a term or document.
 INDEX_DELIMITERS = r"[:`\t\r\n]"
 
 
-def postings_lines(index: DataFrame) -> DataFrame:
-    """``term TAB doc:tf`doc:tf...`` per term of a packed index, postings in stored order."""
+def postings_line() -> Column:
+    """``term TAB doc:tf`doc:tf...`` of a packed index, postings in stored order."""
     entries = F.transform(
         "postings", lambda p: F.concat(p["doc"], F.lit(":"), p["tf"].cast("string"))
     )
-    return index.select(
-        "term", F.concat(F.col("term"), F.lit("\t"), F.array_join(entries, "`")).alias("line")
-    )
+    return F.concat(F.col("term"), F.lit("\t"), F.array_join(entries, "`"))
 
 
-def check_index_names(index: DataFrame) -> None:
-    """Raise :class:`ExportError` when a term or document holds a delimiter."""
-    bad_doc = F.exists("postings", lambda p: p["doc"].rlike(INDEX_DELIMITERS))
-    offending = index.where(F.col("term").rlike(INDEX_DELIMITERS) | bad_doc).limit(1).collect()
-    if offending:
-        raise ExportError(
-            f"term {offending[0].term!r} or one of its documents holds a ':', '`', TAB or line break"
-        )
-
-
-def write_postings_text(index: DataFrame, path: str) -> None:
-    """Validate, then write the index as text lines; nothing is written on failure."""
-    check_index_names(index)
-    write_lines(postings_lines(index), path)
-
-
-def stripes_lines(stripes: DataFrame) -> DataFrame:
+def stripe_line() -> Column:
     """``w1------>`` TAB ``{u:n, v:m, }`` with entries in key order."""
     entries = F.transform(
         F.array_sort(F.map_entries("stripe")),
         lambda e: F.concat(e["key"], F.lit(":"), e["value"].cast("string"), F.lit(", ")),
     )
-    return stripes.select(
-        "w1",
-        F.concat(
-            F.col("w1"), F.lit("------>\t{"), F.array_join(entries, ""), F.lit("}")
-        ).alias("line"),
-    )
+    return F.concat(F.col("w1"), F.lit("------>\t{"), F.array_join(entries, ""), F.lit("}"))
 
 
-def pairs_lines(rel_freq: DataFrame) -> DataFrame:
+def pair_line() -> Column:
     """``(w1,w2)`` TAB relative frequency."""
-    return rel_freq.select(
-        "w1",
-        "w2",
-        F.concat(
-            F.lit("("), F.col("w1"), F.lit(","), F.col("w2"), F.lit(")\t"),
-            F.col("rel_freq").cast("string"),
-        ).alias("line"),
-    )
+    return F.concat(F.lit("("), F.col("w1"), F.lit(","), F.col("w2"), F.lit(")\t"),
+                    F.col("rel_freq").cast("string"))

@@ -1,19 +1,19 @@
 """Structured Streaming jobs: post collection, running counts and streamed search.
 
-Each job reads a table folder as a file stream (new Parquet files are new
-input), keeps its progress and state in a checkpoint, and catches up with
-everything available before returning the result table. Run it again with
-the same ``checkpoint`` and ``output`` to continue after a stop: committed
-batches are not re-read and a replayed batch replaces its own output.
+Each job reads a table as a file stream (new Parquet files are new input), keeps
+its progress in a checkpoint, and catches up with everything available before
+returning the result table. Run it again with the same ``checkpoint`` and
+``output`` to continue after a stop: committed batches are not re-read and a
+replayed batch replaces its own output. No job holds state between batches.
 When the paths are not given, fresh ones are taken under the session's
 shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,27 +23,43 @@ from lodestar.operators import text_index as ix
 from lodestar.plans import posts as _posts_plans
 from lodestar.plans import reviews as _review_plans
 from lodestar.plans import text_index as _index_plans
-from lodestar.plans.posts import DEFAULT_SINCE, DEFAULT_TERM, DEFAULT_UNTIL
-from lodestar.plans.text_index import SEARCH_DEPTH, stop_words, term_frequencies
+from lodestar.plans.posts import (
+    DEFAULT_SINCE,
+    DEFAULT_TERM,
+    DEFAULT_UNTIL,
+    read_post_table,
+    upsert_posts,
+)
+from lodestar.plans.text_index import (
+    SEARCH_DEPTH,
+    index_frequencies,
+    requests,
+    stop_words,
+    term_frequencies,
+)
 from lodestar.session import new_output_path
-from lodestar.sources.tables import SCHEMAS
+from lodestar.sources.tables import SCHEMAS, read_if_exists
 from lodestar.streaming.sinks import (
-    all_rows,
-    latest_rows,
+    merge_batches,
+    read_batches,
+    read_totals,
     run_until_caught_up,
-    versioned_batches,
+    write_batches,
 )
 
+POSTINGS_SCHEMA = "term string, rank int, doc string, tf bigint"
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, source: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a table: the ``<name>.parquet`` file of ``folder``, or every file of ``source``."""
+    """Stream a table of ``folder``, one file or a folder of part files, or every file of ``source``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source:
         return reader.parquet(source)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # A file stream takes a single file only as a match of a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _paths(spark: SparkSession, name: str, checkpoint: str | None,
@@ -58,99 +74,87 @@ def stream_post_collection(spark: SparkSession, folder: str, term: str = DEFAULT
                            since: date | str = DEFAULT_SINCE, until: date | str = DEFAULT_UNTIL,
                            lang: str | None = "en", checkpoint: str | None = None,
                            output: str | None = None, source: str | None = None,
-                           max_files_per_trigger: int | None = None,
-                           dedup_horizon: str | None = None) -> DataFrame:
-    """Append each matching post once to a Parquet table; returns ``(post_id, created_at, text)``.
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Collect each matching post once in a keyed post table; returns ``(post_id, created_at, text)``.
 
-    Post ids already emitted are kept in streaming state, so a post fetched
-    again later is dropped. ``dedup_horizon`` (e.g. ``"3 days"``) bounds that
-    state when repeats are known to arrive within that event-time distance.
+    Every batch adds the posts that the table doesn't hold yet, so a post that
+    is fetched again, however much later, changes nothing.
     """
     checkpoint, output = _paths(spark, "post_collection", checkpoint, output)
     stream = table_stream(spark, folder, "posts", source, max_files_per_trigger)
     selected = stream.where(post_ops.post_matches(term, since, until, lang))
-    if dedup_horizon:
-        selected = selected.withWatermark("created_at", dedup_horizon)
-        selected = selected.dropDuplicatesWithinWatermark(["post_id"])
-    else:
-        selected = selected.dropDuplicates(["post_id"])
-    writer = (
-        selected.select("post_id", "created_at", "text")
-        .writeStream.format("parquet").option("path", output).outputMode("append")
-    )
-    run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(output)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        upsert_posts(batch.sparkSession, batch, output)
+
+    run_until_caught_up(selected.writeStream.foreachBatch(add), checkpoint)
+    return read_post_table(spark, output).select("post_id", "created_at", "text")
 
 
-def _running(spark: SparkSession, counts: DataFrame, keys: list[str], name: str,
-             checkpoint: str | None, output: str | None, transform=None) -> DataFrame:
+def _running(spark: SparkSession, stream: DataFrame, totals: Callable[[DataFrame], DataFrame],
+             keys: list[str], name: str, checkpoint: str | None, output: str | None,
+             merge: bool) -> DataFrame:
+    """Sums per key over all batches, from the ``totals`` of each; ``merge`` shortens later reads."""
     checkpoint, output = _paths(spark, name, checkpoint, output)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        versioned_batches(output, transform)
-    )
-    run_until_caught_up(writer, checkpoint)
-    return latest_rows(spark, output, keys)
+    run_until_caught_up(stream.writeStream.foreachBatch(write_batches(output, totals)), checkpoint)
+    schema = totals(stream).schema
+    if merge:
+        merge_batches(spark, output, keys, schema)
+    return read_totals(spark, output, keys, schema)
 
 
 def stream_hashtag_counts(spark: SparkSession, folder: str, checkpoint: str | None = None,
                           output: str | None = None, source: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          merge: bool = False) -> DataFrame:
     """Running ``(hashtag, n)`` over the post stream, every arriving row counting."""
     stream = table_stream(spark, folder, "posts", source, max_files_per_trigger)
-    counts = post_ops.extract_hashtags(stream).groupBy("hashtag").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return _running(spark, counts, ["hashtag"], "hashtag_counts", checkpoint, output)
+    return _running(spark, stream, post_ops.hashtag_counts, ["hashtag"], "hashtag_counts",
+                    checkpoint, output, merge)
 
 
-def stream_hourly_hashtag_windows(spark: SparkSession, folder: str,
-                                  checkpoint: str | None = None, output: str | None = None,
-                                  source: str | None = None,
+def stream_hourly_hashtag_windows(spark: SparkSession, folder: str, checkpoint: str | None = None,
+                                  output: str | None = None, source: str | None = None,
                                   max_files_per_trigger: int | None = None,
-                                  lateness: str | None = None) -> DataFrame:
-    """``(window_start, hashtag, n)`` per one-hour UTC event-time window.
-
-    A late post updates its window however late it is; with ``lateness``
-    (e.g. ``"2 days"``) windows older than the watermark are closed and their
-    state dropped, trading exactness for bounded state.
-    """
+                                  merge: bool = False) -> DataFrame:
+    """``(window_start, hashtag, n)`` per one-hour UTC window of posting; late posts count in theirs."""
     stream = table_stream(spark, folder, "posts", source, max_files_per_trigger)
-    tags = post_ops.extract_hashtags(stream, "created_at")
-    if lateness:
-        tags = tags.withWatermark("created_at", lateness)
-    counts = tags.groupBy(F.window("created_at", "1 hour").alias("w"), "hashtag").agg(
-        F.count(F.lit(1)).alias("n")
-    )
 
-    def flatten(batch: DataFrame) -> DataFrame:
-        return batch.select(F.col("w.start").alias("window_start"), "hashtag", "n")
+    def counts(posts: DataFrame) -> DataFrame:
+        hour = F.window("created_at", "1 hour").getField("start")
+        return post_ops.hashtag_counts(posts.withColumn("window_start", hour), "window_start")
 
-    return _running(spark, counts, ["window_start", "hashtag"], "hourly_hashtags",
-                    checkpoint, output, flatten)
+    return _running(spark, stream, counts, ["window_start", "hashtag"], "hourly_hashtags",
+                    checkpoint, output, merge)
 
 
 def stream_review_averages(spark: SparkSession, folder: str, checkpoint: str | None = None,
                            output: str | None = None, source: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           merge: bool = False) -> DataFrame:
     """Running ``(business_id, n_reviews, avg_stars)`` over valid streamed reviews."""
     stream = table_stream(spark, folder, "review_rows", source, max_files_per_trigger)
-    sums = stream.where(valid_review()).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.sum("stars").alias("sum_stars")
-    )
-    latest = _running(spark, sums, ["business_id"], "review_averages", checkpoint, output)
-    return latest.select(
+
+    def sums(reviews: DataFrame) -> DataFrame:
+        return reviews.where(valid_review()).groupBy("business_id").agg(
+            F.count(F.lit(1)).alias("n_reviews"), F.sum("stars").alias("sum_stars"))
+
+    totals = _running(spark, stream, sums, ["business_id"], "review_averages",
+                      checkpoint, output, merge)
+    return totals.select(
         "business_id", "n_reviews", (F.col("sum_stars") / F.col("n_reviews")).alias("avg_stars")
     )
 
 
 def stream_term_frequencies(spark: SparkSession, folder: str, checkpoint: str | None = None,
                             output: str | None = None, source: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            merge: bool = False) -> DataFrame:
     """Running ``(term, doc, tf)`` as corpus lines arrive; the stop list is a static table."""
     stream = table_stream(spark, folder, "corpus_lines", source, max_files_per_trigger)
-    tokens = ix.remove_stop_words(ix.tokenize_lines(stream, "index"), stop_words(spark, folder))
-    counts = ix.term_frequencies(tokens)
-    return _running(spark, counts, ["term", "doc"], "term_frequencies", checkpoint, output)
+    stops = stop_words(spark, folder)
+    return _running(spark, stream, lambda lines: index_frequencies(lines, stops), ["term", "doc"],
+                    "term_frequencies", checkpoint, output, merge)
 
 
 def stream_search_requests(spark: SparkSession, folder: str, checkpoint: str | None = None,
@@ -166,21 +170,17 @@ def stream_search_requests(spark: SparkSession, folder: str, checkpoint: str | N
     checkpoint, output = _paths(spark, "search_requests", checkpoint, output)
     if index is None:
         index = new_output_path(spark, "search_index_postings")
-    try:
-        postings = spark.read.parquet(index)
-    except AnalysisException:
-        ix.top_postings(term_frequencies(spark, folder), SEARCH_DEPTH).write.parquet(index)
-        postings = spark.read.parquet(index)
+    if read_if_exists(spark, index, POSTINGS_SCHEMA).isEmpty():
+        ix.top_postings(term_frequencies(spark, folder), SEARCH_DEPTH).write.mode(
+            "append").parquet(index)
+    postings = read_if_exists(spark, index, POSTINGS_SCHEMA)
 
     def answer(batch: DataFrame) -> DataFrame:
         return ix.search_top_postings(batch, postings)
 
     stream = table_stream(spark, folder, "search_requests", source, max_files_per_trigger)
-    writer = stream.writeStream.outputMode("append").foreachBatch(
-        versioned_batches(output, answer)
-    )
-    run_until_caught_up(writer, checkpoint)
-    return all_rows(spark, output)
+    run_until_caught_up(stream.writeStream.foreachBatch(write_batches(output, answer)), checkpoint)
+    return read_batches(spark, output, answer(requests(spark, folder)).schema).drop("batch_id")
 
 
 # Independent DuckDB statements of each stream's final result, over views

@@ -1,49 +1,73 @@
 """Restart-safe sinks for streaming results.
 
-Stateful aggregations run in ``update`` mode: each micro-batch emits only
-the keys it changed, with their new totals. :func:`versioned_batches` writes
-those rows to ``<path>/batch_id=<n>`` and replaces that folder when a batch
-is replayed after a failure, so a restart from the checkpoint never doubles
-a row. :func:`latest_rows` reads the table back as the newest row per key.
+Running totals need no streaming state: counts and sums add up. Each micro-batch
+writes the totals of its own rows to ``<path>/batches/batch_id=<n>`` and replaces
+that folder when it is replayed after a failure, so a restart never doubles a row
+and a row counts however late it comes. :func:`read_totals` adds the batches up, and
+:func:`merge_batches` sums old ones into one table so that reading stays cheap.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
+from lodestar.sources.tables import read_if_exists
 
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
+MERGES_SCHEMA = "through bigint, path string"
 
 
-def versioned_batches(path: str, transform: Callable[[DataFrame], DataFrame] | None = None
-                      ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to its own folder, idempotently."""
+def write_batches(path: str, transform: Callable[[DataFrame], DataFrame]
+                  ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each transformed micro-batch to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+        folder = f"{path.rstrip('/')}/batches/batch_id={batch_id}"
+        transform(batch).write.mode("overwrite").parquet(folder)
 
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key of a versioned batch table."""
-    table = spark.read.parquet(path)
-    values = [c for c in table.columns if c not in (*keys, "batch_id")]
-    newest = table.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    )
-    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every written row with its ``batch_id``; no rows when no batch has run."""
+    return read_if_exists(spark, f"{path.rstrip('/')}/batches",
+                          StructType([*schema, StructField("batch_id", LongType())]))
 
 
-def all_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of a versioned batch table without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+def _last_merge(spark: SparkSession, path: str):
+    merges = read_if_exists(spark, f"{path.rstrip('/')}/merges", MERGES_SCHEMA)
+    return merges.orderBy(F.col("through").desc()).first()
+
+
+def read_totals(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The sums per key over all batches; every column but the keys is added up."""
+    rows = read_batches(spark, path, schema)
+    merge = _last_merge(spark, path)
+    if merge:
+        merged = spark.read.schema(schema).parquet(merge.path)
+        rows = rows.where(F.col("batch_id") > merge.through).drop("batch_id").union(merged)
+    values = [name for name in schema.names if name not in keys]
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+
+
+def merge_batches(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> None:
+    """Write the totals so far as one table that later reads start from.
+
+    Run it while the stream is stopped. It counts only once it is complete, and
+    leaves the batch folders in place; those up to the noted batch may be deleted.
+    """
+    last = read_batches(spark, path, schema).agg(F.max("batch_id").alias("id")).first().id
+    if last is None:
+        return
+    merged = f"{path.rstrip('/')}/merged/{uuid.uuid4().hex}"
+    read_totals(spark, path, keys, schema).write.parquet(merged)
+    noted = spark.createDataFrame([(last, merged)], MERGES_SCHEMA)
+    noted.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/merges")
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

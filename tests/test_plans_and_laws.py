@@ -87,11 +87,31 @@ def test_approximate_queries_within_bounds(spark, folder):
 def test_results_do_not_depend_on_partitioning(spark, folder):
     from lodestar.operators import cooccurrence as co
     terms = co.line_terms(text_index.corpus(spark, folder), "pairs")
-    a = co.pair_counts(terms, partitions=3, pairs_per_block=1 << 12)
-    b = co.pair_counts(terms, partitions=17, pairs_per_block=1 << 20)
+    a = co.pair_counts(terms, partitions=3, chunk_terms=7)
+    b = co.pair_counts(terms, partitions=17, chunk_terms=1 << 20)
     assert normalized(a.collect()) == normalized(b.collect())
 
 
+def test_estimates_of_small_groups_are_within_bounds(spark):
+    """Thousands of groups of 1 to 12 users, where one lost user is already too many."""
+    rows = spark.range(80_000).selectExpr("CAST(id % 8000 AS STRING) AS business_id",
+                                          "CAST(id * id AS STRING) AS user_id", "id % 8000 AS g",
+                                          "id DIV 8000 AS i").where("i <= g % 12")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(reviews.SKETCH_LOG_SIZE)))
+    groups = rows.groupBy("business_id").agg(estimate.alias("est"), F.count_distinct("user_id").alias("n"))
+    assert groups.where("abs(est - n) > 0.1 * n").count() == 0
+
+
+def test_reviews_are_counted_before_the_state_join(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(reviews.texas_review_counts(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tree = plan[:plan.index("(1) ")]
+    assert tree.index("SortMergeJoin") < tree.index("HashAggregate")
+
+
 def test_relative_frequencies_sum_to_one(spark, folder):
     sums = cooccurrence.cooccurrence_pairs(spark, folder).groupBy("w1").agg(
         F.sum("rel_freq").alias("s"))

@@ -67,7 +67,7 @@ def test_post_collection_once_per_post(spark, folder, tmp_path):
     _move_in(staged, source, files[2:])
     got = S.stream_post_collection(spark, folder, **kwargs)
     want = P.collect_posts(spark, folder, term="a", since="2026-02-01", until="2026-04-01",
-                           limit=10**9).select("post_id", "created_at", "text")
+                           limit=10_000).select("post_id", "created_at", "text")
     _same(got, want)
 
 
@@ -97,3 +97,37 @@ def test_streamed_search_equals_batch_search(spark, folder, tmp_path):
     _split(spark, folder, "search_requests", staged, 3)
     got = S.stream_search_requests(spark, folder, source=staged, max_files_per_trigger=1)
     _same(got, T.search_index(spark, folder))
+
+
+RUNNING = {
+    "stream_hashtag_counts": ("posts", P.hashtag_counts),
+    "stream_review_averages": ("review_rows", R.business_rating_summary),
+    "stream_term_frequencies": ("corpus_lines", T.term_frequencies),
+    "stream_search_requests": ("search_requests", T.search_index),
+}
+
+
+@pytest.mark.parametrize("name", RUNNING)
+def test_tables_stored_as_folders_with_a_stop_between(spark, folder, tmp_path, name):
+    """The table gains part files between two runs; totals are merged after the first."""
+    table, batch = RUNNING[name]
+    home = str(tmp_path / "tables")
+    for other in ("corpus_lines", "stop_list"):
+        if other != table:
+            os.makedirs(home, exist_ok=True)
+            os.link(os.path.join(folder, f"{other}.parquet"), os.path.join(home, f"{other}.parquet"))
+    files = _split(spark, folder, table, str(tmp_path / "staged"), 4)
+    paths = {"checkpoint": str(tmp_path / "chk"), "output": str(tmp_path / "out")}
+    once = {} if name == "stream_search_requests" else {"merge": True}
+    for part in (files[:2], files[2:]):
+        _move_in(str(tmp_path / "staged"), os.path.join(home, f"{table}.parquet"), part)
+        got = getattr(S, name)(spark, home, max_files_per_trigger=1, **paths, **once)
+        once = {}
+    _same(got, batch(spark, folder))
+
+
+def test_hourly_windows_and_collection_from_a_folder_table(spark, folder, tmp_path):
+    home = str(tmp_path / "tables")
+    _split(spark, folder, "posts", os.path.join(home, "posts.parquet"), 3)
+    _same(S.stream_hourly_hashtag_windows(spark, home), S.stream_hourly_hashtag_windows(spark, folder))
+    _same(S.stream_post_collection(spark, home), S.stream_post_collection(spark, folder))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar.plans import caret_dump as C
 from lodestar.plans import cooccurrence as CO
@@ -82,7 +83,7 @@ def test_long_lines_are_split_into_blocks_without_changing_counts(spark, tmp_pat
     from lodestar.operators import cooccurrence as co
     from lodestar.plans.text_index import corpus
     terms = co.line_terms(corpus(spark, folder), "pairs")
-    small_blocks = co.pair_counts(terms, pairs_per_block=50, partitions=4)
+    small_blocks = co.pair_counts(terms, chunk_terms=16, partitions=4)
     total = small_blocks.agg({"n": "sum"}).collect()[0][0]
     assert total == 300 * 299 // 2
     brute = {}
@@ -90,14 +91,28 @@ def test_long_lines_are_split_into_blocks_without_changing_counts(spark, tmp_pat
         for j in range(i + 1, 300):
             brute[(words[i], words[j])] = brute.get((words[i], words[j]), 0) + 1
     assert {(r.w1, r.w2): r.n for r in small_blocks.collect()} == brute
+    followed = {}
+    for i in range(300):
+        for u in set(words[i + 1:]):
+            followed[(words[i], u)] = followed.get((words[i], u), 0) + 1
+    for chunk_terms in (16, 299, 512):
+        got = co.follower_presence_counts(terms, chunk_terms=chunk_terms, partitions=4)
+        assert {(r.w1, r.u): r.n for r in got.collect()} == followed
 
 
-def test_term_ids_round_trip_and_collisions_are_caught(spark, tmp_path):
+def test_term_ids_round_trip_even_when_hashes_collide(spark, tmp_path, monkeypatch):
     from lodestar.operators import cooccurrence as co
     from lodestar.plans.text_index import corpus
     lines = [("d", 1, "été Été a a+b"), ("d", 2, "a"), ("e", 1, "b  100% été")]
     folder = write_tables(spark, str(tmp_path), corpus_lines=lines)
     terms = co.line_terms(corpus(spark, folder), "pairs")
+    for collide in (False, True):
+        if collide:
+            monkeypatch.setattr(co, "term_id", lambda term: F.length(term).cast("long"))
+        _check_round_trip(co, terms)
+
+
+def _check_round_trip(co, terms):
     ids, vocabulary = co.encode_terms(terms)
     decoded = co.decode_terms(
         ids.selectExpr("doc", "line_no", "posexplode(terms) AS (pos, id)"), vocabulary, ("id",)
@@ -106,9 +121,7 @@ def test_term_ids_round_trip_and_collisions_are_caught(spark, tmp_path):
     expected = {(r.doc, r.line_no, i, t) for r in terms.collect() for i, t in enumerate(r.terms)}
     assert got == expected
     assert vocabulary.count() == len({t for *_, t in expected})
-    assert not co.has_id_collisions(vocabulary)
-    clash = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z")], "id bigint, term string")
-    assert co.has_id_collisions(clash)
+    assert vocabulary.select("id").distinct().count() == vocabulary.count()
 
 
 SEARCH_CORPUS = {
@@ -227,21 +240,17 @@ def test_index_export_refuses_delimiters(spark, tmp_path):
     ([("ok.txt", 1, "x:y `")], [("`",)], False),
 ])
 def test_corpus_name_check_agrees_with_the_built_index(spark, tmp_path, lines, stops, refused):
-    from lodestar.operators import text_index as ix
-    from lodestar.sources.text_sinks import ExportError, check_index_names
+    from lodestar.sources.text_sinks import ExportError
     folder = write_tables(spark, str(tmp_path), corpus_lines=lines, stop_list=stops)
     corpus, stop_words = T.corpus(spark, folder), T.stop_words(spark, folder)
-    outcomes = []
-    for check in (
-        lambda: T.check_corpus_names(corpus, stop_words),
-        lambda: check_index_names(ix.pack_postings(T.term_frequencies(spark, folder))),
-    ):
-        try:
-            check()
-            outcomes.append(False)
-        except ExportError:
-            outcomes.append(True)
-    assert outcomes == [refused, refused]
+    built = {c for r in T.term_frequencies(spark, folder).collect() for c in r.term + r.doc}
+    assert bool(built & set(":`\t\r\n")) == refused
+    try:
+        T.check_corpus_names(corpus, stop_words)
+    except ExportError:
+        assert refused
+    else:
+        assert not refused
 
 
 def test_stop_list_is_verbatim(spark, tmp_path):
