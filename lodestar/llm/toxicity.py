@@ -92,10 +92,11 @@ def _evidence(chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(lengths)), highest, np.log1p(likely), np.log1p(lengths) / 10])
 
 
-def _without_copies(texts: pa.Array) -> np.ndarray:
-    """Positions of texts whose least shingle is new: copies would make their every word telling."""
+def _without_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Positions of texts whose least shingle is new to their class: copies would make every word telling."""
     least = [shingles[0] if len(shingles) else 0 for shingles in shingle_sets(texts, 3)]
-    return np.sort(np.unique(np.array(least, np.int64), return_index=True)[1])
+    keys = np.column_stack([np.array(least, np.int64), toxic])
+    return np.sort(np.unique(keys, axis=0, return_index=True)[1])
 
 
 def _telling_pieces(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -126,7 +127,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fit on texts with a label each. Without both labels the model scores everything 0."""
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(pa.array([], pa.string()), np.empty(0, np.int64))
-    own = pa.array(_without_copies(texts))
+    own = pa.array(_without_copies(texts, toxic))
     model = ToxicityModel(*_telling_pieces(texts.take(own), toxic[own]))
     owner, codes, vocabulary = split_words(texts)
     lengths = np.bincount(owner, minlength=len(texts))

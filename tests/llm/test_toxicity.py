@@ -53,7 +53,7 @@ def test_held_out_documents(spark):
 def test_spans_and_odd_rows(spark):
     """The insult is a made-up word."""
     calm = [f"some calm words number {i} here" for i in range(60)]
-    texts = pa.array(calm + [f"{t} you grumblefink again" for t in calm])
+    texts = pa.array(calm + [t.replace("words", "grumblefink words") for t in calm])
     model = fit_toxicity(texts, np.arange(120) >= 60)
     rows = [(1, "what a Grumblefink!", 1), (1, "what a Grumblefink!", 1), (2, None, 1), (None, "", 1),
             (3, "calm words " * 50_000, 1)]
