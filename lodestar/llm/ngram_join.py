@@ -11,8 +11,8 @@ are verified on their whole sets.
 
 Only components are wanted, so texts that meet are first compared with one central
 text each. What is then still apart, and could link by its sizes and places in the
-prefixes, is compared pair by pair. No link between components is lost, and a large
-group of near copies never meets in all its pairs.
+prefixes, is compared pair by pair, so no link between components is lost. A group of near
+copies around a central text needs few pairs; a large, loosely similar one may need many.
 """
 
 from __future__ import annotations
