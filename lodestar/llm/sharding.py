@@ -1,132 +1,126 @@
-"""Even shards that keep linked documents together, by balanced label propagation.
+"""Even shards that keep linked documents together, by label propagation.
 
-Rows with the same link attract each other. In every round a join-free exchange by
-link finds the shard that holds most of a link's rows, and the link's other rows move
-there as far as that shard's quota allows. Rows without a partner then fill the
-shards up, so that row counts end at most one apart.
+Every row starts with a shard drawn by hash. The rows with the same link then all take
+the shard that most of them have; each of them sees all others, so one round settles
+them. What a shard holds beyond its size moves on in the order of the links, so few
+groups are cut. Large groups are seated first, on as few shards as can hold them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.session import new_output_path
+from lodestar.session import stored
 
 N_SHARDS = 16
-ROUNDS = 10
 
-#: A link's rows move in this many parts per shard, so a huge group is never one unit.
+#: A link's rows are counted in this many parts per shard, so a huge group is never one unit.
 PARTS_PER_SHARD = 4
 
-#: Rows of a shard are numbered in this many buckets at once, by link and by row.
-LINK_BUCKETS, ROW_BUCKETS = 32, 32
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_output_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
+#: A group of more than this share of a shard is seated by itself.
+LARGE_GROUPS_PER_SHARD = 32
 
-def _pick(values: list[float], index: Column) -> Column:
-    return F.element_at(F.array(*map(F.lit, values)), index + 1)
+#: The rows of a shard or a large group are numbered in this many buckets at once.
+BUCKETS = 64
 
 
-def _totals(df: DataFrame, key: str, n_shards: int) -> list[int]:
-    """Rows per shard: as many numbers as there are shards."""
-    sums = {r[0]: r[1] for r in df.groupBy(key).agg(F.sum("n")).collect()}
-    return [int(sums.get(shard) or 0) for shard in range(n_shards)]
+def _homes(rows: DataFrame, large_from: int, n_shards: int) -> DataFrame:
+    """(link, part, large, home) of links with several rows: the shard most of their rows have.
 
-
-def propagate(parts: DataFrame, quota: int, n_shards: int, rounds: int) -> DataFrame:
-    """Move parts ``(link, part, n, shard)`` towards the shard that holds most of their link.
-
-    A shard takes new parts while its linked rows are below ``quota``. If more
-    want to come than fit, a hash of the part picks those that do.
+    The home of a large group is a number of its own, from ``n_shards`` on.
     """
-    own = F.sum("n").over(Window.partitionBy("link", "shard"))
-    for turn in range(rounds):
-        room = [max(0, quota - load) for load in _totals(parts, "shard", n_shards)]
-        is_open = _pick(room, F.col("shard")) > quota // 100
-        pull = F.struct("own", F.xxhash64("link", "shard").alias("tie"), "shard")
-        best = F.max(F.when(is_open, pull)).over(Window.partitionBy("link"))
-        wishes = _stored(
-            parts.withColumn("own", own).withColumn("pull", pull).withColumn("best", best)
-            .select("link", "part", "n", "shard",
-                    F.when(F.col("best") > F.col("pull"), F.col("best.shard")).alias("target")),
-            "shard-moves")
-        wanted = _totals(wishes.where("target IS NOT NULL"), "target", n_shards)
-        if not any(wanted):
-            return wishes.drop("target")
-        share = [min(1.0, r / w) if w else 0.0 for r, w in zip(room, wanted)]
-        lot = F.pmod(F.xxhash64("link", "part", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
-        moves = F.col("target").isNotNull() & (lot < _pick(share, F.col("target")))
-        parts = wishes.select(
-            "link", "part", "n", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"))
-    return parts
+    counted = rows.where("link IS NOT NULL").groupBy("link", "part").agg(F.count("*").alias("n"))
+    label = F.col("part") % n_shards
+    own = F.sum("n").over(Window.partitionBy("link", label))
+    pull = F.struct("own", F.xxhash64("link", "label").alias("tie"), "label")
+    linked = stored(
+        counted.withColumn("label", label).withColumn("own", own)
+        .withColumn("total", F.sum("n").over(Window.partitionBy("link")))
+        .withColumn("best", F.max(pull).over(Window.partitionBy("link")))
+        .where("total > 1").select("link", "part", "total", F.col("best.label").alias("label")),
+        "shard-labels")
+    large = [r.link for r in linked.where(F.col("total") > large_from).select("link").distinct().collect()]
+    seats = rows.sparkSession.createDataFrame(pa.table({
+        "link": pa.array(large, pa.string()),
+        "seat": pa.array(range(n_shards, n_shards + len(large)), pa.int32())}))
+    return linked.join(F.broadcast(seats), "link", "left").select(
+        "link", "part", F.col("seat").isNotNull().alias("large"), F.coalesce("seat", "label").alias("home"))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Number the rows of each shard from 0, linked rows first, without sorting a shard in one task."""
-    link_bucket = F.pmod(F.xxhash64(F.coalesce("link", F.lit("")), F.lit(1)), F.lit(LINK_BUCKETS))
-    row_bucket = F.pmod(F.xxhash64("row", F.lit(2)), F.lit(ROW_BUCKETS))
-    single = F.when(F.col("linked"), 0).otherwise(LINK_BUCKETS)
-    rows = rows.withColumn("bucket", (single + link_bucket) * ROW_BUCKETS + row_bucket)
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(
-        "shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("row"))
-    return rows.join(starts, ["shard", "bucket"]).withColumn("number", F.col("before") + within - 1)
-
-
-def _ranges(sizes: list[int]) -> list[int]:
-    return reduce(lambda ends, size: [*ends, ends[-1] + size], sizes, [0])
-
-
-def balance_shards(docs: DataFrame, link: str, n_shards: int = N_SHARDS, rounds: int = ROUNDS) -> DataFrame:
+    """Number the rows of each home from 0: groups one after the other, then rows without a partner."""
+    whole = F.col("linked") & ~F.col("large")
+    spread = F.when(whole, F.xxhash64("link", F.lit(1))).otherwise(F.xxhash64("row", F.lit(2)))
+    rows = rows.withColumn("bucket", F.pmod(spread, F.lit(BUCKETS)) + F.when(F.col("linked"), 0).otherwise(BUCKETS))
+    before = Window.partitionBy("home").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("home", "bucket").agg(F.count("*").alias("n")).select(
+        "home", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("home", "bucket").orderBy("link", "row"))
+    return rows.join(starts, ["home", "bucket"]).withColumn("number", F.col("before") + within - 1)
+
+
+def seat_homes(loads: dict[int, int], sizes: list[int]) -> list[dict[str, int]]:
+    """Ranges of each home's row numbers with the shard and first slot they get.
+
+    Large groups come first, then each shard takes its own rows. What is left goes
+    where most room is.
+    """
+    free, seated, ranges = list(sizes), dict.fromkeys(loads, 0), []
+
+    def seat(home: int, shard: int) -> None:
+        n = min(loads[home] - seated[home], free[shard])
+        if n:
+            ranges.append({"home": home, "first": seated[home], "end": seated[home] + n,
+                           "shard": shard, "slot": sizes[shard] - free[shard]})
+        seated[home] += n
+        free[shard] -= n
+
+    def seat_rest(home: int) -> None:
+        while seated[home] < loads[home]:
+            seat(home, max(range(len(sizes)), key=free.__getitem__))
+
+    own = [home for home in sorted(loads) if home < len(sizes)]
+    for home in sorted(loads.keys() - set(own), key=lambda home: (-loads[home], home)):
+        seat_rest(home)
+    for home in own:
+        seat(home, home)
+    for home in own:
+        seat_rest(home)
+    return ranges
+
+
+def balance_shards(docs: DataFrame, link: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Every input row as ``row`` with its ``shard`` and its ``slot`` there, counted from 0.
 
     ``link`` names a string column; rows with equal links belong together, null
     links to nothing. Shard sizes differ by one row at most. Repeated rows count
-    one by one. A group beyond a shard's size spreads over as few shards as the
-    quotas allow. No rows give no rows.
+    one by one. A group beyond a shard's size spreads over as few shards as can
+    hold it; of the smaller groups only a few per shard are cut, however many
+    rows have partners. No rows give no rows.
     """
     part = F.pmod(F.xxhash64("row"), F.lit(n_shards * PARTS_PER_SHARD)).cast("int")
-    rows = _stored(docs.select(F.struct("*").alias("row"), F.col(link).alias("link"))
-                   .withColumn("part", part), "shard-rows")
+    rows = stored(docs.select(F.struct("*").alias("row"), F.col(link).alias("link"))
+                  .withColumn("part", part), "shard-rows")
     n_rows = rows.count()
-    target = [n_rows // n_shards + (shard < n_rows % n_shards) for shard in range(n_shards)]
-
-    counted = rows.where("link IS NOT NULL").groupBy("link", "part").agg(F.count("*").alias("n"))
-    linked = (counted.withColumn("total", F.sum("n").over(Window.partitionBy("link")))
-              .where("total > 1").select("link", "part", "n", (F.col("part") % n_shards).alias("shard")))
-    parts = _stored(propagate(_stored(linked, "shard-parts"), n_rows // n_shards, n_shards, rounds),
-                    "shard-labels")
-
-    placed = _stored(
-        rows.join(parts.drop("n"), ["link", "part"], "left").select(
-            "row", "link", F.col("shard").isNotNull().alias("linked"),
-            F.coalesce("shard", F.col("part") % n_shards).alias("shard")),
+    sizes = [n_rows // n_shards + (shard < n_rows % n_shards) for shard in range(n_shards)]
+
+    homes = stored(_homes(rows, n_rows // (n_shards * LARGE_GROUPS_PER_SHARD), n_shards), "shard-homes")
+    placed = stored(
+        rows.join(homes, ["link", "part"], "left").select(
+            "row", "link", F.col("home").isNotNull().alias("linked"),
+            F.coalesce("large", F.lit(False)).alias("large"),
+            F.coalesce("home", F.col("part") % n_shards).alias("home")),
         "shard-placed")
-    loads = _totals(placed.withColumn("n", F.lit(1)), "shard", n_shards)
-
-    # Rows beyond a shard's size, in order, take the free slots of the other shards.
-    over = _ranges([max(0, load - size) for load, size in zip(loads, target)])
-    free = _ranges([max(0, size - load) for load, size in zip(loads, target)])
-    turn = _pick(over, F.col("shard")) + F.col("number") - _pick(target, F.col("shard"))
-    taker = F.size(F.filter(F.array(*map(F.lit, free[1:])), lambda end: end <= F.col("turn")))
-    stays = F.col("number") < _pick(target, F.col("shard"))
+    loads = {r.home: r.n for r in placed.groupBy("home").agg(F.count("*").alias("n")).collect()}
+    names = ["home", "first", "end", "shard", "slot"]
+    ranges = docs.sparkSession.createDataFrame(pa.Table.from_pylist(
+        seat_homes(loads, sizes), pa.schema([(name, pa.int64()) for name in names])))
     return (
-        _numbered(placed).withColumn("turn", turn).withColumn("taker", taker)
-        .select(
-            "row",
-            F.when(stays, F.col("shard")).otherwise(F.col("taker")).cast("int").alias("shard"),
-            F.when(stays, F.col("number")).otherwise(
-                _pick(loads + [0], F.col("taker")) + F.col("turn") - _pick(free, F.col("taker"))
-            ).cast("long").alias("slot"))
+        _numbered(placed).join(F.broadcast(ranges), "home").where("number >= first AND number < end")
+        .select("row", F.col("shard").cast("int").alias("shard"),
+                (F.col("slot") + F.col("number") - F.col("first")).alias("slot"))
     )
 
 

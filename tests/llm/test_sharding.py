@@ -42,3 +42,19 @@ def test_groups_stay_together_and_a_huge_one_takes_few_shards(spark):
 def test_odd_tables_keep_the_law(spark, rows):
     docs = spark.createDataFrame(rows, "shard long, link string")
     assert len(shards_of(balance_shards(docs, "link", n_shards=4), 4)) == len(rows)
+
+
+def test_groups_stay_whole_where_every_row_has_a_partner(spark):
+    """Shards are full of linked rows then, so none has free room to gather a group in."""
+    def cut(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, link string")
+        where = defaultdict(set)
+        for r in shards_of(balance_shards(docs, "link", n_shards=8), 8):
+            where[r.row.link].add(r.shard)
+        return {link: len(shards) for link, shards in where.items() if len(shards) > 1}
+
+    assert len(cut([(i, f"pair{i // 2}") for i in range(8000)])) <= 16
+    # A third of all rows fits into three of the eight shards.
+    spread = cut([(i, "huge" if i < 3000 else f"group{i // 50}") for i in range(9000)])
+    assert spread.pop("huge") == 3
+    assert len(spread) <= 16
