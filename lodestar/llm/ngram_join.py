@@ -331,9 +331,32 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, n_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """The rows of ``docs`` without those that are near duplicates of a smaller ``doc_id``."""
-    copies = near_duplicate_groups(docs, n_words, min_percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Texts alone make the groups, so rows with equal or missing ids are told apart by
+    what they hold. A row without ``doc_id`` stays only where its group has no other.
+    Of equal rows one stays. Null and empty texts all stay.
+    """
+    text_key = F.xxhash64("text")
+    # The text's hash serves as its id: every text has one, and equal texts share it.
+    groups = near_duplicate_groups(docs.select(text_key.alias("doc_id"), "text"), n_words, min_percent)
+    groups = stored(groups.where("n_shingles > 0").select(
+        F.col("doc_id").alias("text_key"), F.col("component_id").alias("group")).distinct(), "text-groups")
+    rows = docs.groupBy("doc_id", text_key.alias("text_key")).agg(F.count("*").alias("n"))
+    rows = stored(rows.join(groups, "text_key"), "grouped-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = stored(rows.groupBy("group").agg(F.min(order).alias("first"), F.sum("n").alias("size"))
+                   .where("size > 1").select("group", "first"), "first-rows")
+    copies = stored(
+        rows.join(first, "group").withColumn("is_first", order == F.col("first")).where("n > 1 OR NOT is_first")
+        .select("doc_id", "text_key", "is_first"), "near-duplicates")
+
+    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_key"])
+    kept = docs.join(copies, same, "left_anti")
+    repeated = copies.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

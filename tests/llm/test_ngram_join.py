@@ -72,10 +72,21 @@ def test_one_text_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, set_id int")
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.set_id for r in kept.collect()) == [2, 3, 4, 5, 6]
+    assert sorted(r.set_id for r in kept.collect()) == [2, 3, 4, 5]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_rows_with_equal_or_missing_ids_are_told_apart(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(100)) for c in "abc")
+    rows = [(1, first, "x"), (1, first, "x"), (1, first + " end", "x"), (2, first, "x"),
+            (2, "a text of its own", "own"), (None, second, "y"), (None, second, "y"), (None, second + " end", "y"),
+            (None, third, "no id"), (7, third + " end", "z"), (3, "", "empty"), (3, "", "empty"), (None, None, "null")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string")
+    kept = [(r.doc_id, r.text_key) for r in keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, "x"), (2, "own"), (None, "y"), (7, "z"), (3, "empty"), (3, "empty"), (None, "null")], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(-5, 100), (7, 7)]
     table = spark.createDataFrame(edges, "a long, b long")
