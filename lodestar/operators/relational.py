@@ -69,7 +69,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> D
 
 
 def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                       rank: str = "rank") -> DataFrame:
+                       rank: str = "rank", rank_type: str = "int") -> DataFrame:
     """Every row with its 1-based position in ``order`` inside its ``group``, however big the group.
 
     A window partitioned by the group would sort a hot group on one task.
@@ -104,7 +104,7 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     ]
     ranked = ordered.join(offsets, same_run, "inner")
     return ranked.withColumn(
-        rank, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
+        rank, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast(rank_type)
     ).drop("_part", "_row", "_first", "_offset", "_k_part",
            *[f"_k{i}" for i in range(len(group))])
 
