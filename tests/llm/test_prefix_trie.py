@@ -58,7 +58,6 @@ def test_no_conversations_give_no_nodes(spark):
 
 def test_deep_conversations_are_summed_band_by_band(spark, monkeypatch):
     monkeypatch.setattr(P, "BAND", 3)
-    monkeypatch.setattr(P, "BLOCK", 4)
     monkeypatch.setattr(P, "IDS", 2)
     # Chat turns made up for this test.
     turns = [(c, t, "user", f"turn {t if t < fork else t * 100 + c}", None, None)
