@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from lodestar.llm.arrow_text import filled, text_slices
@@ -276,8 +277,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str
             yield batch.append_column(count, pa.array(count_texts(batch.column(text), counter, special, classes)))
 
     docs = docs.drop(count)
-    schema = docs.schema.add(count, "long")
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(count, LongType())]))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
