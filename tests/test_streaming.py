@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -35,7 +36,7 @@ def _split(spark, folder, name, target, parts):
 def _move_in(src, dst, files):
     os.makedirs(dst, exist_ok=True)
     for f in files:
-        os.link(os.path.join(src, f), os.path.join(dst, f))
+        shutil.copyfile(os.path.join(src, f), os.path.join(dst, f))
 
 
 def test_hashtag_counts_survive_a_restart(spark, folder, tmp_path):
@@ -115,7 +116,7 @@ def test_tables_stored_as_folders_with_a_stop_between(spark, folder, tmp_path, n
     for other in ("corpus_lines", "stop_list"):
         if other != table:
             os.makedirs(home, exist_ok=True)
-            os.link(os.path.join(folder, f"{other}.parquet"), os.path.join(home, f"{other}.parquet"))
+            shutil.copyfile(os.path.join(folder, f"{other}.parquet"), os.path.join(home, f"{other}.parquet"))
     files = _split(spark, folder, table, str(tmp_path / "staged"), 4)
     paths = {"checkpoint": str(tmp_path / "chk"), "output": str(tmp_path / "out")}
     once = {} if name == "stream_search_requests" else {"merge": True}
