@@ -77,17 +77,20 @@ def top_postings(tf: DataFrame, k: int = 5, order: str = "frequency") -> DataFra
     )
 
 
-def relevance_scores(tf: DataFrame) -> DataFrame:
+def relevance_scores(tf: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """``(term, doc, score)``: the BM25 weight of every term in every document.
 
     ``tf`` is read several times, so pass a stored table. Rare terms and short
-    documents weigh more; a term's weight levels off as it repeats.
+    documents weigh more; a term's weight levels off as it repeats. Only the terms of
+    ``wanted`` are scored, if given.
     """
     lengths = tf.groupBy("doc").agg(F.sum("tf").alias("length"))
     corpus = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("mean")).first()
     holders = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     rarity = F.log(1 + (corpus.n - F.col("df") + 0.5) / (F.col("df") + 0.5))
     size = 0.25 + 0.75 * F.col("length") / F.lit(corpus.mean or 1.0)
+    if wanted is not None:
+        tf = tf.join(wanted, "term", "left_semi")
     return tf.join(lengths, "doc").join(holders, "term").select(
         "term", "doc", (rarity * 2.2 * F.col("tf") / (F.col("tf") + 1.2 * size)).alias("score"))
 

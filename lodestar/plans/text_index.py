@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import term_pattern
 from lodestar.operators import text_index as ix
-from lodestar.operators.relational import top_k_per_group
+from lodestar.operators.ranked_search import best_documents
 from lodestar.session import stored
 from lodestar.sources.postings_text import read_postings
 from lodestar.sources.tables import read_table, written
@@ -425,23 +425,22 @@ FROM every GROUP BY term
 """
 
 
+def requested_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """(query_id, terms): queries as sorted distinct terms, made like those of corpus lines."""
+    asked = requests(spark, folder).select("query_id", F.col("query").alias("line"))
+    terms = ix.remove_stop_words(
+        ix.tokenize_lines(asked, "index", ("query_id",)), stop_words(spark, folder))
+    return terms.groupBy("query_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+
+
 def ranked_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most relevant documents per query, by BM25 over the terms that they hold.
 
     Queries become terms like corpus lines do, and queries with the same terms
-    are answered once.
+    are answered once. Postings that can't reach the results aren't expanded.
     """
-    asked = requests(spark, folder).select("query_id", F.col("query").alias("line"))
-    terms = ix.remove_stop_words(
-        ix.tokenize_lines(asked, "index", ("query_id",)), stop_words(spark, folder))
-    asked = terms.groupBy("query_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     tf = stored(term_frequencies(spark, folder), "term-frequencies")
-    scores = ix.relevance_scores(tf)
-    questions = asked.select("terms").distinct().select("terms", F.explode("terms").alias("term"))
-    found = questions.join(scores, "term").groupBy("terms", "doc").agg(
-        F.round(F.sum("score"), 9).alias("score"))
-    best = top_k_per_group(found, ["terms"], [F.col("score").desc(), F.col("doc")], k)
-    return asked.join(best, "terms").select("query_id", "rank", "doc", "score")
+    return best_documents(requested_terms(spark, folder), tf, k)
 
 
 RANKED_SEARCH_SQL = f"""WITH {_TF_SQL},
