@@ -110,6 +110,9 @@ def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 _TF_SQL = f"""{_KEPT_SQL},
 tfs AS (SELECT term, doc, count(*) AS tf FROM kept GROUP BY term, doc)"""
 
+NEW_TF_SQL = f"""{_KEPT_SQL},
+new_tfs AS (SELECT term, doc, count(*) AS tf FROM kept GROUP BY term, doc)"""
+
 TERM_FREQUENCIES_SQL = f"WITH {_TF_SQL} SELECT term, doc, tf FROM tfs"
 
 
@@ -323,7 +326,7 @@ def read_posting_lines(spark: SparkSession, folder: str, table_output: str | Non
     return written(loaded.postings, table_output)
 
 
-_STORED_SQL = r"""
+STORED_SQL = r"""
 pl AS (
   SELECT file_name, line_no, line, strpos(line, chr(9)) AS tab,
          CASE WHEN strpos(line, chr(9)) > 0 THEN split_part(line, chr(9), 1) END AS term,
@@ -349,7 +352,7 @@ stored_long AS (
   FROM stored
 )"""
 
-READ_POSTING_LINES_SQL = f"WITH {_STORED_SQL} SELECT term, rank, doc, tf FROM stored_long"
+READ_POSTING_LINES_SQL = f"WITH {STORED_SQL} SELECT term, rank, doc, tf FROM stored_long"
 
 
 def search_stored_index(spark: SparkSession, folder: str, per_term: int = SEARCH_DEPTH) -> DataFrame:
@@ -358,7 +361,7 @@ def search_stored_index(spark: SparkSession, folder: str, per_term: int = SEARCH
     return ix.search_top_postings(requests(spark, folder), postings)
 
 
-SEARCH_STORED_INDEX_SQL = f"""WITH {_STORED_SQL},
+SEARCH_STORED_INDEX_SQL = f"""WITH {STORED_SQL},
 top AS (SELECT term, doc, min(rank) AS rk FROM stored_long WHERE rank <= 5 GROUP BY term, doc),
 {_QUERY_SQL}, {_SEARCH_TOP_SQL}"""
 
@@ -415,7 +418,7 @@ def extend_stored_index(spark: SparkSession, folder: str, output: str | None = N
     return export_lines(written(index, table_output), postings_line(), output)
 
 
-EXTEND_STORED_INDEX_SQL = f"""WITH {_STORED_SQL}, {_TF_SQL},
+EXTEND_STORED_INDEX_SQL = f"""WITH {STORED_SQL}, {_TF_SQL},
 every AS (
   SELECT term, doc, CAST(sum(tf) AS BIGINT) AS tf
   FROM (SELECT term, doc, tf FROM stored_long UNION ALL SELECT term, doc, tf FROM tfs)
@@ -443,7 +446,9 @@ def ranked_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return best_documents(requested_terms(spark, folder), tf, k)
 
 
-RANKED_SEARCH_SQL = f"""WITH {_TF_SQL},
+def ranked_sql(tfs: str) -> str:
+    """Ranked search over the view ``tfs`` that the given clauses define."""
+    return f"""WITH {tfs},
 lens AS (SELECT doc, sum(tf) AS len FROM tfs GROUP BY doc),
 dfs AS (SELECT term, count(*) AS df FROM tfs GROUP BY term),
 scored AS (
@@ -458,9 +463,12 @@ qt AS (
 ),
 found AS (
   SELECT query_id, doc, round(sum(score), 9) AS score
-  FROM qt JOIN scored USING (term) GROUP BY query_id, doc
+  FROM qt JOIN scored USING (term) WHERE term NOT IN (SELECT word FROM stop_list) GROUP BY query_id, doc
 )
 SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc) AS INTEGER)
        AS rank, doc, score
 FROM found QUALIFY rank <= 10
 """
+
+
+RANKED_SEARCH_SQL = ranked_sql(_TF_SQL)

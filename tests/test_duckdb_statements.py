@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from lodestar.plans import caret_dump, cooccurrence, posts, reviews, text_index
+from lodestar.plans import caret_dump, cooccurrence, posts, reviews, search, text_index
 from lodestar.streaming import jobs as streaming
 from tests.oracle import assert_same_rows
 
-MODULES = (reviews, caret_dump, posts, text_index, cooccurrence, streaming)
+MODULES = (reviews, caret_dump, posts, text_index, search, cooccurrence, streaming)
 
 CASES = [
     pytest.param(module, name, id=name)
