@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from lodestar.operators import posts as ops
+from lodestar.operators.day_summaries import add_posts, range_ranking, read_summaries
 from lodestar.session import new_output_path
 from lodestar.sources.count_lines import read_key_counts, rejected_key_counts
 from lodestar.sources.tables import SCHEMAS, read_if_exists, read_table, written
@@ -300,6 +301,23 @@ SELECT DISTINCT post_id, created_at, lang, text FROM posts
 """
 
 
+def hashtag_range_ranking(spark: SparkSession, folder: str, k: int = 10,
+                          ranges: list[tuple[date, date]] | None = None, table: str | None = None) -> DataFrame:
+    """The top ``k`` hashtags of each range of days, estimated from small daily summaries alone.
+
+    The posts are first merged into the summaries of ``table``, by default a new folder. ``ranges`` are
+    (first day, last day), by default the week that begins with each day that has posts.
+    """
+    table = table or new_output_path(spark, "day-summaries")
+    add_posts(spark, posts(spark, folder), table)
+    summaries = read_summaries(spark, table)
+    if ranges is None:
+        wanted = summaries.select(F.col("day").alias("first_day"), F.date_add("day", 6).alias("last_day"))
+    else:
+        wanted = spark.createDataFrame(ranges, "first_day date, last_day date")
+    return range_ranking(summaries, wanted, k)
+
+
 def tag_count_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of earlier count outputs: ``(file_name, line_no, line, reason)``.
 

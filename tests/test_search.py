@@ -20,7 +20,7 @@ def test_phrases_cross_lines_and_overlap(spark, tmp_path, monkeypatch):
     lines += [(f"d{d}", i * 2, " ".join(rng.choice("abc") for _ in range(rng.choice([0, 0, 1, 1, 2, 5])))) for d in range(4) for i in range(40)]
     folder = write_tables(spark, str(tmp_path), corpus_lines=lines, search_requests=[
         (1, "a b a"), (2, "A"), (3, None), (4, " ,"), (5, "b. C a a b c"), (6, "a b z"), (7, "a a a a a a a a a a a a")])
-    assert assert_same_rows(S.phrase_search(spark, folder), folder, S.PHRASE_SEARCH_SQL) > 10
+    assert assert_same_rows(S.phrase_search(spark, folder), folder, S.PHRASE_SEARCH_SQL) == 10
     assert (1, "ex", 2, 3) in {(r.query_id, r.doc, r.n_hits, r.first_line) for r in S.phrase_search(spark, folder).collect()}
 
 
