@@ -62,12 +62,14 @@ class Cascade:
         return answer
 
 
+# The number goes first: after the key it would only remix one 64-bit value, and two keys that share that
+# value could never be told apart.
 def _first_hash(key: Column) -> Column:
-    return F.xxhash64(key, F.lit(1))
+    return F.xxhash64(F.lit(1), key)
 
 
 def _second_hash(key: Column) -> Column:
-    return F.xxhash64(key, F.lit(2))
+    return F.xxhash64(F.lit(2), key)
 
 
 def _build_filter(keys: DataFrame, n_keys: int, level: int) -> np.ndarray:
@@ -122,9 +124,12 @@ def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
     return pages.withColumns({"host": F.translate(part(1), UPPER, LOWER), "path": part(2)})
 
 
-def candidate_keys(path_lengths: list[int]) -> Column:
-    """Every key that could fit an address: its host and parent domains with path starts, longest first."""
-    labels = F.split("host", r"\.")
+def candidate_keys(path_lengths: list[int], most_labels: int) -> Column:
+    """Every key that could fit an address: its host and parent domains with path starts, longest first.
+
+    Only domains of up to ``most_labels`` labels and path starts of the given lengths are on a list.
+    """
+    labels = F.split(F.substring_index("host", ".", -most_labels), r"\.")
     domains = F.transform(
         F.sequence(F.lit(1), F.size(labels)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -180,9 +185,11 @@ def judge_addresses(pages: DataFrame, allowed: DataFrame, blocked: DataFrame) ->
     are on no block list and so are allowed. Repeated rows are treated alike.
     """
     length = F.length(F.regexp_extract("key", r"(?s)^[^/]*(.*)$", 1))
-    lengths = sorted(r[0] for r in allowed.union(blocked).where("key IS NOT NULL").select(length).distinct().collect())
+    labels = F.size(F.split(F.substring_index("key", "/", 1), r"\."))
+    shapes = allowed.union(blocked).where("key IS NOT NULL").select(length, labels).distinct().collect()
+    lengths = sorted({r[0] for r in shapes})
     rows = with_host_and_path(pages.select(F.struct("*").alias("row"), "url")).drop("url")
-    keys = candidate_keys(lengths) if lengths else F.array().cast("array<string>")
+    keys = candidate_keys(lengths, max(r[1] for r in shapes)) if shapes else F.array().cast("array<string>")
     rows = match_list(match_list(rows.withColumn("candidates", keys), allowed, "allow"), blocked, "block")
     blocks = F.length(F.coalesce("block", F.lit(""))) >= F.length(F.coalesce("allow", F.lit("")))
     blocks = F.col("block").isNotNull() & blocks

@@ -29,7 +29,7 @@ URLS = [
     None, "", "no scheme", "http://", "http://com", "http://com/", "HTTP://WWW.Example.COM/en/1?x=/fr/",
     "https://example.com/en/", "https://example.com/EN/", "http://a.net/es/x#y", "http://net/fr/", "http://anet/fr/",
     "x://y://net/es/", "http://b.org/x/y", "http://c.b.org/xyz", "http://é.org", "http://a..org/", "http://net?q/fr/",
-    "http://" + "long." * 300 + "net/fr/" + "p" * 5000,
+    "http://" + "long." * 20_000 + "net/fr/" + "p" * 5000,
 ]
 
 
