@@ -77,7 +77,7 @@ def search_index_segments(spark: SparkSession, folder: str, k: int = 10, index:
     return best_documents(T.requested_terms(spark, folder), stored(segments.postings(), "term-frequencies"), k)
 
 
-SEARCH_INDEX_SEGMENTS_SQL = T.ranked_sql(f"""{T.STORED_SQL}, {T.NEW_TF_SQL},
+SEARCH_INDEX_SEGMENTS_SQL = T.ranked_sql(f"""{T.STORED_POSTINGS_SQL}, {T.NEW_TF_SQL},
 tfs AS (
   SELECT term, doc, CAST(sum(tf) AS BIGINT) AS tf
   FROM (SELECT term, doc, tf FROM stored_long UNION ALL SELECT term, doc, tf FROM new_tfs)

@@ -326,7 +326,7 @@ def read_posting_lines(spark: SparkSession, folder: str, table_output: str | Non
     return written(loaded.postings, table_output)
 
 
-STORED_SQL = r"""
+STORED_POSTINGS_SQL = r"""
 pl AS (
   SELECT file_name, line_no, line, strpos(line, chr(9)) AS tab,
          CASE WHEN strpos(line, chr(9)) > 0 THEN split_part(line, chr(9), 1) END AS term,
@@ -352,7 +352,7 @@ stored_long AS (
   FROM stored
 )"""
 
-READ_POSTING_LINES_SQL = f"WITH {STORED_SQL} SELECT term, rank, doc, tf FROM stored_long"
+READ_POSTING_LINES_SQL = f"WITH {STORED_POSTINGS_SQL} SELECT term, rank, doc, tf FROM stored_long"
 
 
 def search_stored_index(spark: SparkSession, folder: str, per_term: int = SEARCH_DEPTH) -> DataFrame:
@@ -361,7 +361,7 @@ def search_stored_index(spark: SparkSession, folder: str, per_term: int = SEARCH
     return ix.search_top_postings(requests(spark, folder), postings)
 
 
-SEARCH_STORED_INDEX_SQL = f"""WITH {STORED_SQL},
+SEARCH_STORED_INDEX_SQL = f"""WITH {STORED_POSTINGS_SQL},
 top AS (SELECT term, doc, min(rank) AS rk FROM stored_long WHERE rank <= 5 GROUP BY term, doc),
 {_QUERY_SQL}, {_SEARCH_TOP_SQL}"""
 
@@ -418,7 +418,7 @@ def extend_stored_index(spark: SparkSession, folder: str, output: str | None = N
     return export_lines(written(index, table_output), postings_line(), output)
 
 
-EXTEND_STORED_INDEX_SQL = f"""WITH {STORED_SQL}, {_TF_SQL},
+EXTEND_STORED_INDEX_SQL = f"""WITH {STORED_POSTINGS_SQL}, {_TF_SQL},
 every AS (
   SELECT term, doc, CAST(sum(tf) AS BIGINT) AS tf
   FROM (SELECT term, doc, tf FROM stored_long UNION ALL SELECT term, doc, tf FROM tfs)
