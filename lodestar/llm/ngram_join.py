@@ -10,9 +10,10 @@ prefix is extended too, so a passage in common isn't enough. Texts that meet in
 are verified on their whole sets.
 
 Only components are wanted, so texts that meet are first compared with one central
-text each. What is then still apart, and could link by its sizes and places in the
-prefixes, is compared pair by pair, so no link between components is lost. A group of near
-copies around a central text needs few pairs; a large, loosely similar one may need many.
+text each. What is then still apart, and could link by its sizes, its places in the
+prefixes and its sketch, is compared pair by pair, so no link between components is lost.
+A sketch is a few bits per text that bound how much two sets differ, so the texts of a
+large, loosely similar group meet in the index but make few pairs.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ MIN_PERCENT = 80
 #: Cells that count shingles by hash. Their number is fixed; it only shapes the order.
 CELLS = 1 << 22
 CHUNK = 1 << 17
+#: The largest count of a cell; a hundred terabytes of text make a usual cell a thousandth of it.
+MOST = (1 << 32) - 1
 
 FREQUENT_CLASSES = 4
 
@@ -53,6 +56,9 @@ CHANCES = 4
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+#: Columns of a sketch, each with 64 bits.
+SKETCH = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
+
 
 def _chained(hashes: np.ndarray, starts: np.ndarray, n_words: int) -> np.ndarray:
     """A 64-bit hash of the ``n_words`` words from each start on."""
@@ -89,28 +95,43 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of 64-bit words per set: each shingle flips one bit.
+
+    Shingles that two sets share flip the same bits in both, so sketches differ in no
+    more bits than the sets differ in shingles.
+    """
+    n_bits = 64 * len(SKETCH)
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    bit = (np.concatenate(sets).view(np.uint64) >> np.uint64(24)) % np.uint64(n_bits)
+    odd = np.bincount(owner * n_bits + bit.astype(np.int64), minlength=len(sets) * n_bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sets), len(SKETCH))
+
+
 def _count_shingles(docs: DataFrame, n_words: int) -> DataFrame:
-    """A row per document (doc_id, n, set_id), and rows (chunk, counts) of each task's cell counts."""
+    """A row per document (doc_id, n, set_id, sketch), and rows (chunk, counts) of each task's cell counts."""
+    schema = "doc_id long, n long, set_id long, chunk int, counts binary, " + ", ".join(f"{c} long" for c in SKETCH)
+    names = [field.split()[0] for field in schema.split(", ")]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.uint32)
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), n_words)
             if sets:
                 cells += np.bincount(np.concatenate(sets) & (CELLS - 1), minlength=CELLS).astype(np.uint32)
-            none = pa.nulls(len(sets))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(map(len, sets), pa.int64()),
-                 pa.array(map(_set_id, sets), pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())],
-                names=["doc_id", "n", "set_id", "chunk", "counts"])
+                none = pa.nulls(len(sets))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").cast(pa.int64()), pa.array(map(len, sets), pa.int64()),
+                     pa.array(map(_set_id, sets), pa.int64()), none.cast(pa.int32()), none.cast(pa.binary()),
+                     *map(pa.array, _sketches(sets).T.copy())], names=names)
         if cells.any():
             chunks = [zlib.compress(part.tobytes(), 1) for part in np.split(cells, CELLS // CHUNK)]
             none = pa.nulls(len(chunks), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary())],
-                names=["doc_id", "n", "set_id", "chunk", "counts"])
+                [none, none, none, pa.array(range(len(chunks)), pa.int32()), pa.array(chunks, pa.binary()),
+                 *[none] * len(SKETCH)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        count, "doc_id long, n long, set_id long, chunk int, counts binary")
+    return docs.select("doc_id", "text").mapInArrow(count, schema)
 
 
 def _cell_counts(counted: DataFrame) -> tuple[np.ndarray, int]:
@@ -122,13 +143,13 @@ def _cell_counts(counted: DataFrame) -> tuple[np.ndarray, int]:
                 own = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
                 sums[chunk] = sums.get(chunk, 0) + own.astype(np.int64)
         if sums:
-            counts = [np.minimum(c, 65535).astype(np.uint16).tobytes() for c in sums.values()]
+            counts = [np.minimum(c, MOST).astype(np.uint32).tobytes() for c in sums.values()]
             yield pa.RecordBatch.from_pydict({"chunk": pa.array(sums, pa.int32()), "counts": counts})
 
-    cells = np.zeros(CELLS, np.uint16)
+    cells = np.zeros(CELLS, np.uint32)
     sums = counted.where("chunk IS NOT NULL").select("chunk", "counts").repartition("chunk")
     for row in sums.mapInArrow(add, "chunk int, counts binary").collect():
-        cells[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, np.uint16)
+        cells[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, np.uint32)
     usual = np.median(cells)
     return cells, int(usual + 4 * np.sqrt(usual) + 16)
 
@@ -209,6 +230,20 @@ def _similar(shared: Column, n_a: Column, n_b: Column, min_percent: int) -> Colu
     return 100 * shared >= min_percent * (n_a + n_b - shared)
 
 
+def _sketch_allows(a: str, b: str, min_percent: int) -> Column:
+    """Whether sets of the rows ``a`` and ``b`` can be similar enough, by the bits in which their sketches differ."""
+    differing = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in SKETCH), F.lit(0))
+    return (100 + min_percent) * differing <= (100 - min_percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def _possible(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs (a, b) that sizes and sketches don't rule out."""
+    first, second = texts.alias("first"), texts.alias("second")
+    both = (pairs.join(first, F.col("a") == F.col("first.set_id")).join(second, F.col("b") == F.col("second.set_id")))
+    sizes = _similar(F.least("first.n", "second.n"), F.col("first.n"), F.col("second.n"), min_percent)
+    return both.where(sizes & _sketch_allows("first", "second", min_percent)).select("a", "b")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
@@ -217,13 +252,13 @@ def _links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
             .where(_similar(common, F.size("a_shingles"), F.size("b_shingles"), min_percent)).select("a", "b"))
 
 
-def _labelled(entries: DataFrame, labels: DataFrame) -> DataFrame:
-    """Index entries with their component, without keys whose entries are all in one."""
+def _labelled(entries: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Index entries with their component and sketch, without keys whose entries are all in one."""
     own = stored(entries.join(labels, entries.set_id == labels.node, "left").select(
         *entries.columns, F.coalesce("component", "set_id").alias("component")), "index-entries")
     open_keys = stored(own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                        .where("low <> high").select("key"), "open-keys")
-    return stored(own.join(open_keys, "key"), "open-entries")
+    return stored(own.join(open_keys, "key").join(texts.select("set_id", *SKETCH), "set_id"), "open-entries")
 
 
 def _star_pairs(entries: DataFrame, order: Column) -> DataFrame:
@@ -248,7 +283,7 @@ def _open_pairs(entries: DataFrame, min_percent: int) -> DataFrame:
     most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     sizes = _similar(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), min_percent)
     met = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id"))
-                  & (F.col("a.component") != F.col("b.component")) & sizes)
+                  & (F.col("a.component") != F.col("b.component")) & sizes & _sketch_allows("a", "b", min_percent))
            .groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
            .agg(F.count("*").alias("met"), F.min(F.least("a.need", "b.need")).alias("need"),
                 F.max(most).alias("most"), F.min("a.n").alias("a_n"), F.min("b.n").alias("b_n")))
@@ -275,12 +310,12 @@ def _frequent_pairs(entries: DataFrame, most: Column, min_percent: int) -> DataF
                & _similar(most, F.col("a.n"), F.col("b.n"), min_percent))
         .select("a.key", "a.n", "a.place", F.col("b.n").alias("other_n"), F.col("b.place").alias("other_place")),
         "groups-to-compare")
-    other = entries.select("key", F.col("n").alias("other_n"), F.col("place").alias("other_place"),
-                           F.col("set_id").alias("b"), F.col("component").alias("b_component"),
-                           F.col("need").alias("b_need"))
-    return (entries.join(could, ["key", "n", "place"]).join(other, ["key", "other_n", "other_place"])
-            .where("component <> b_component AND least(need, b_need) = 1")
-            .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")))
+    a = entries.join(could, ["key", "n", "place"]).alias("a")
+    same_group = ((F.col("a.key") == F.col("b.key")) & (F.col("a.other_n") == F.col("b.n"))
+                  & (F.col("a.other_place") == F.col("b.place")))
+    return (a.join(entries.alias("b"), same_group & (F.col("a.component") != F.col("b.component"))
+                   & (F.least("a.need", "b.need") == 1) & _sketch_allows("a", "b", min_percent))
+            .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
 
 
 def near_duplicate_groups(
@@ -296,7 +331,10 @@ def near_duplicate_groups(
     """
     counted = stored(_count_shingles(docs, n_words), "shingle-counts")
     rows = counted.where("chunk IS NULL").select("doc_id", "n", "set_id")
-    texts = stored(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    texts = stored(
+        counted.where("set_id IS NOT NULL").groupBy("set_id").agg(
+            F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ("n", *SKETCH))), "distinct-sets")
+    ids = texts.select("set_id", "doc_id")
 
     signed = stored(_signatures(docs, *_cell_counts(counted), n_words, min_percent), "signatures")
     shared = stored(signed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
@@ -306,23 +344,23 @@ def near_duplicate_groups(
         """The whole sets of the texts in the pairs, read from the documents unless known."""
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         if known is None:
-            return stored(_wanted_sets(docs, stored(wanted.join(texts, "set_id"), "wanted-sets"), n_words), "sets")
-        missing = stored(wanted.join(known, "set_id", "left_anti").join(texts, "set_id"), "wanted-sets")
+            return stored(_wanted_sets(docs, stored(wanted.join(ids, "set_id"), "wanted-sets"), n_words), "sets")
+        missing = stored(wanted.join(known, "set_id", "left_anti").join(ids, "set_id"), "wanted-sets")
         return known if missing.isEmpty() else known.union(stored(_wanted_sets(docs, missing, n_words), "sets"))
 
     # In a group of near copies the text with the fewest changes has its shared shingles first.
     place = F.when(F.col("need") > 1, 0).otherwise(F.col("place")).cast("long")
     central = F.shiftleft(place, 40) + F.pmod(F.col("set_id"), F.lit(1 << 40))
     chance = _chance_pairs(entries.where("need = 1"))
-    pairs = stored(_star_pairs(entries, central).union(chance).distinct(), "pairs")
+    pairs = stored(_possible(_star_pairs(entries, central).union(chance).distinct(), texts, min_percent), "pairs")
     sets = sets_of(pairs)
     labels = connected_components(_links(pairs, sets, min_percent))
-    pairs = stored(_open_pairs(_labelled(entries, labels), min_percent), "pairs")
+    pairs = stored(_open_pairs(_labelled(entries, labels, texts), min_percent), "pairs")
     if not pairs.isEmpty():
         links = _links(pairs, sets_of(pairs, sets), min_percent)
         labels = connected_components(links.union(labels))
 
-    named = texts.join(labels, texts.set_id == labels.node, "left").select(
+    named = ids.join(labels, texts.set_id == labels.node, "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     least = stored(named.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component-names")
     names = stored(named.join(least, "component").select("set_id", "component_id"), "set-components")
