@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.arrow_text import filled, split_words, text_slices
 from lodestar.llm.components import connected_components
-from lodestar.session import stored
+from lodestar.session import discard, stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -339,6 +339,7 @@ def near_duplicate_groups(
     signed = stored(_signatures(docs, *_cell_counts(counted), n_words, min_percent), "signatures")
     shared = stored(signed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
     entries = stored(signed.join(shared, "key").distinct(), "shared-entries")
+    discard(signed, shared)
 
     def sets_of(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """The whole sets of the texts in the pairs, read from the documents unless known."""
