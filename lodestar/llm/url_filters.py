@@ -72,9 +72,18 @@ def _second_hash(key: Column) -> Column:
     return F.xxhash64(F.lit(2), key)
 
 
-def _build_filter(keys: DataFrame, n_keys: int, level: int) -> np.ndarray:
+def first_filter_bits(n_listed: int, n_universe: int) -> int:
+    """Bits per key with which a list's filter lets through about as many other keys as it holds.
+
+    So the next filter is no larger than the first, however many keys the corpus has.
+    """
+    share = min(0.5, max(1, n_listed) / max(1, n_universe))
+    return max(BITS_PER_KEY, math.ceil(-HASHES / math.log1p(-share ** (1 / HASHES))))
+
+
+def _build_filter(keys: DataFrame, n_keys: int, level: int, bits_per_key: int) -> np.ndarray:
     """One filter; tasks send only the distinct bytes that they set."""
-    size = max(8, math.ceil(n_keys * BITS_PER_KEY / 8))
+    size = max(8, math.ceil(n_keys * bits_per_key / 8))
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(size, np.uint8)
@@ -103,15 +112,18 @@ def _passing(keys: DataFrame, bits: np.ndarray, level: int) -> DataFrame:
     return keys.mapInArrow(keep, keys.schema)
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
-    """A cascade for the keys in ``listed`` among all in ``universe`` (both with a ``key``)."""
+def build_cascade(listed: DataFrame, universe: DataFrame, first_bits: int = BITS_PER_KEY) -> Cascade:
+    """A cascade for the keys in ``listed`` among all in ``universe`` (both with a ``key``).
+
+    ``first_bits`` are the bits per key of its first filter, see :func:`first_filter_bits`.
+    """
     h1, h2 = _first_hash(F.col("key")).alias("h1"), _second_hash(F.col("key")).alias("h2")
     hashed = lambda df: df.where("key IS NOT NULL").select("key", h1, h2)
     inside = stored(hashed(listed.distinct()), "listed-keys")
     outside = hashed(universe).join(inside.select("key"), "key", "left_anti")
     filters: list[np.ndarray] = []
     while n_keys := inside.count():
-        filters.append(_build_filter(inside, n_keys, len(filters)))
+        filters.append(_build_filter(inside, n_keys, len(filters), BITS_PER_KEY if filters else first_bits))
         mistaken = stored(_passing(outside, filters[-1], len(filters) - 1), "mistaken-keys")
         inside, outside = mistaken, inside
     return Cascade(tuple(filters))
@@ -165,12 +177,14 @@ def _longest_listed(pages: DataFrame, cascade: Cascade, name: str, part: Column)
 
 def match_list(pages: DataFrame, listed: DataFrame, name: str, max_bits: int = MAX_FILTER_BITS) -> DataFrame:
     """Add column ``name``: the longest of the row's ``candidates`` that is a ``key`` of ``listed``."""
-    parts = max(1, math.ceil(listed.count() * BITS_PER_KEY / max_bits))
     universe = stored(pages.select(F.explode("candidates").alias("key")).distinct(), "address-keys")
+    n_listed = listed.count()
+    first_bits = first_filter_bits(n_listed, universe.count())
+    parts = max(1, math.ceil(n_listed * first_bits / max_bits))
     pages = pages.withColumn(name, F.lit(None).cast("string"))
     for i in range(parts):
         own = lambda key, i=i: F.pmod(F.xxhash64(key), F.lit(parts)) == i
-        cascade = build_cascade(listed.where(own(F.col("key"))), universe.where(own(F.col("key"))))
+        cascade = build_cascade(listed.where(own(F.col("key"))), universe.where(own(F.col("key"))), first_bits)
         pages = _longest_listed(pages, cascade, name, own)
         pages = stored(pages, "matched-pages") if i + 1 < parts else pages
     return pages

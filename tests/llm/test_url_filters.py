@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from lodestar.llm.url_filters import build_cascade, judge_addresses, match_list
+from lodestar.llm.url_filters import build_cascade, first_filter_bits, judge_addresses, match_list
 
 ALLOWED = ["com/", "www.example.com/en/", "b.org/x", None]
 BLOCKED = ["example.com/en/", "net/es/", "net/fr/", "b.org/x", "org"]
@@ -55,3 +55,11 @@ def test_membership_is_exact_for_all_keys(spark, max_bits):
     if max_bits > 4000:
         universe = spark.range(20_000).selectExpr("concat('k', id) AS key")
         assert len(build_cascade(table, universe).filters) > 2
+
+
+def test_filters_stay_small_for_a_short_list_in_a_large_corpus(spark):
+    universe = spark.range(400_000).selectExpr("concat('k', id) AS key")
+    listed = universe.limit(0).union(spark.createDataFrame([(f"k{i * 999}",) for i in range(20)], "key string"))
+    filters = build_cascade(listed, universe, first_filter_bits(20, 400_000)).filters
+    assert all(len(later) < len(filters[0]) for later in filters[1:])
+    assert len(build_cascade(listed, universe).filters[1]) > 10 * len(filters[0])
