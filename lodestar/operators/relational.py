@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.records import equals_ignore_case
 from lodestar.session import shared_dir
 
 
@@ -23,11 +22,6 @@ def filter_contains(df: DataFrame, column: str, text: str) -> DataFrame:
     return df.where(F.col(column).contains(text))
 
 
-def filter_equals_ignore_case(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` ignoring letter case."""
-    return df.where(equals_ignore_case(F.col(column), value))
-
-
 def join_dimension(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Inner equi-join against the distinct rows of a dimension.
 
