@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding with DuckDB queries inside each Spark task.
 
 A task cuts its texts into words, and a recursive query contracts the leftmost
-pair of minimum rank in every distinct word until no pair can merge. Decoding
-joins the ids to their bytes and aggregates them in order.
+pair of minimum rank in every distinct word until no pair can merge. Very long words
+are contracted in overlapping windows. Decoding joins the ids to their bytes and
+aggregates them in order. Null ids, like empty ones, decode to empty bytes.
 """
 
 from __future__ import annotations
@@ -35,8 +36,13 @@ SPLIT_PATTERN = (
 #: Larger slices repeat more words, and each distinct word is encoded once per slice.
 ENCODE_BYTES = 24 << 20
 
-#: Distinct words that go through one query.
-QUERY_WORDS = 100_000
+#: A query holds every step of its words, so a word of n bytes takes up to n * n / 2 ids.
+#: Words go through one query while the squares of their lengths add up to this.
+QUERY_CELLS = 16_000_000
+
+#: Longer words are cut into windows this many bytes apart, each half as long again.
+#: Runs of one character have tokens of 1, 2, 3 or 4 times a power of two bytes, which fit in.
+WINDOW_STRIDE = 192
 
 # A pair's key holds the merged id above its place, so the least key is the leftmost
 # pair of minimum rank. Finished words come out once more, marked as done.
@@ -91,7 +97,29 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
 
 
 def _database() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+    # Without a folder to spill to; the size of the queries is bounded instead.
+    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+
+
+def _joined_windows(windows: list[np.ndarray], sizes: np.ndarray, stride: int) -> np.ndarray | None:
+    """The ids of a word from those of its windows, or None if two neighbours share no token.
+
+    Both neighbours of a shared token are contracted as they would be in the whole word:
+    no pair ever joins across its ends, so what lies on one side can't change the other.
+    """
+    parts, first = [], 0
+    for number, (ids, after) in enumerate(zip(windows, windows[1:])):
+        starts = np.cumsum(sizes[ids]) - sizes[ids] - stride
+        later = np.cumsum(sizes[after]) - sizes[after]
+        # Equal starts and ids mean the same token; those of one window are distinct.
+        _, mine, other = np.intersect1d(
+            starts << 32 | ids, later << 32 | after, assume_unique=True, return_indices=True)
+        if not len(mine):
+            return None
+        middle = len(mine) // 2
+        parts.append(ids[first:mine[middle]])
+        first = other[middle]
+    return np.concatenate([*parts, windows[-1][first:]])
 
 
 class Encoder:
@@ -101,6 +129,8 @@ class Encoder:
         self.ranks = ranks
         self.split = regex.compile(pattern)
         self.byte_ids = [ranks[bytes([i])] for i in range(256)]
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.con = _database()
         self.con.register("merge_rows", merge_table(ranks))
         self.con.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
@@ -124,16 +154,50 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in turn, and how many each has."""
-        parts = [self._query(words[i:i + QUERY_WORDS]) for i in range(0, len(words), QUERY_WORDS)]
+        content = [word.encode() for word in words]
+        long = {i: word for i, word in enumerate(content)
+                if len(word) > WINDOW_STRIDE * 3 // 2 and word not in self.ranks}
+        # A long word's first byte holds its place.
+        ids, sizes = self._encode_short([word[:1] if i in long else word for i, word in enumerate(content)])
+        if not long:
+            return ids, sizes
+        lists = np.split(ids, np.cumsum(sizes)[:-1])
+        for i, found in self._encode_long(long, WINDOW_STRIDE).items():
+            lists[i] = found
+        return np.concatenate(lists), np.fromiter(map(len, lists), np.int64, len(lists))
+
+    def _encode_long(self, words: dict[int, bytes], stride: int) -> dict[int, np.ndarray]:
+        """Ids per word, from overlapping windows, so the work grows with a word's length only.
+
+        Words whose windows don't fit together are tried again with windows twice as long.
+        """
+        reach = stride * 3 // 2
+        cuts = {i: [word[at:at + reach] for at in range(0, max(1, len(word) - stride // 2), stride)]
+                for i, word in words.items()}
+        ids, sizes = self._encode_short([window for own in cuts.values() for window in own])
+        windows = iter(np.split(ids.astype(np.int64), np.cumsum(sizes)[:-1]))
+        done, failed = {}, {}
+        for i, own in cuts.items():
+            joined = _joined_windows(list(itertools.islice(windows, len(own))), self.sizes, stride)
+            if joined is None:
+                failed[i] = words[i]
+            else:
+                done[i] = joined.astype(np.int32)
+        return done | (self._encode_long(failed, 2 * stride) if failed else {})
+
+    def _encode_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in turn and their numbers, in queries of bounded size."""
+        cells = np.cumsum([len(word) ** 2 for word in words], dtype=np.int64) // QUERY_CELLS
+        cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(words)]
+        parts = [self._query(words[a:b]) for a, b in itertools.pairwise(cuts) if a < b]
         ids, sizes = zip((np.empty(0, np.int32), np.empty(0, np.int64)), *parts)
         return np.concatenate(ids), np.concatenate(sizes)
 
-    def _query(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        content = [word.encode() for word in words]
-        known = [self.ranks.get(word) for word in content]
+    def _query(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        known = [self.ranks.get(word) for word in words]
         # A word that is a token starts, and stays, as that one token.
         tokens = [[self.byte_ids[b] for b in word] if token is None else (token,)
-                  for word, token in zip(content, known)]
+                  for word, token in zip(words, known)]
         lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         self.con.register("words", pa.table({

@@ -1,6 +1,7 @@
 """Encoding against the tiktoken library, and the exact round trip."""
 
 import os
+import random
 
 import pyarrow as pa
 import pytest
@@ -34,6 +35,20 @@ def test_ids_equal_the_library_and_decode_back(parts, texts):
     assert decoder.decode(ids).to_pylist() == [(t or "").encode() for t in texts]
 
 
+@settings(max_examples=60, deadline=None)
+@given(texts=st.lists(st.lists(st.tuples(
+    st.sampled_from(["a", "ab", "the", "=-", "—", "é", "abcde", "hahah", " ", "7"]), st.integers(1, 900)),
+    max_size=5).map(lambda parts: "".join(unit * n for unit, n in parts)), max_size=3))
+def test_long_words_equal_the_library(parts, texts):
+    assert parts[0].encode(pa.array(texts, pa.string())).to_pylist() == list(map(parts[2].encode_ordinary, texts))
+
+
+def test_a_word_of_a_million_letters(parts):
+    word = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    text = f"before {word} after"
+    assert parts[0].encode(pa.array([text])).to_pylist() == [parts[2].encode_ordinary(text)]
+
+
 def test_whole_table_with_odd_rows(spark, parts):
     long = "Long texts  stay whole, naïvely.\n" * 20_000
     rows = [(1, "the the", 0), (1, "the the", 0), (None, None, 1), (3, "", 2), (4, long, 3)]
@@ -46,3 +61,5 @@ def test_whole_table_with_odd_rows(spark, parts):
     assert {r.doc_id: (r.ids, r.decoded) for r in at_once.collect()} == \
         {k: (r.ids, r.decoded) for k, r in got.items()}
     assert encode_texts(docs.limit(0), PATH).count() == 0
+    unknown = spark.createDataFrame([(None,)], "ids array<int>")
+    assert bytes(decode_ids(unknown, PATH).first().decoded) == b""
