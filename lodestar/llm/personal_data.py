@@ -2,7 +2,7 @@
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers of the usual
 form. The field is trained from a small labelled table on the shapes of words and
-their neighbours, and adds spans that the patterns miss.
+their neighbours, and adds spans that the patterns miss, as well as secrets such as keys.
 """
 
 from __future__ import annotations
@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from lodestar.llm.arrow_text import filled, text_slices
 from lodestar.llm.chain_crf import ChainCrf, fit_chain, runs
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+
+#: The fixed patterns find these kinds, the model can add all.
+PATTERN_KINDS = KINDS[:4]
+SECRET = KINDS.index("secret")
 
 #: Invented texts with their personal data in brackets, kind first. They show the model
-#: forms that the patterns leave out, and numbers that are no personal data.
+#: forms that the patterns leave out, secrets, and numbers that are no personal data.
 LABELLED = """
 Write to [email:jane.roe@mail.example.org] or call [phone:+1 (212) 555-0143] today.
 Call [phone:(212) 555-0143] or [phone:(646) 555-0199], not after 18:30.
@@ -36,12 +40,23 @@ Account paid by card [card:4111111111111111], order 20394 of May 2021.
 The host [ip:192.0.2.17] and then [ip:198.51.100.4] failed 3 times.
 Server [ip:203.0.113.250] answered after 12.5 seconds.
 Mail [email:someone@localhost] or [email:root@server] for help.
+Ask [email:admin@printer] about 3 pages, then write to [email:ops@cluster].
+In 2020 the list went to [email:office@intern], which nobody reads.
 Contact [email:a.b+c@sub.example.co] and <[email:info@example.com]> now.
 Version 10.2.1 replaced 9.14 in 2018 and costs 1,299.00 or 15%.
 In 1998 about 350 people paid 20 each, 7000 in all, on page 12.
 From 9:00 to 17:30 on 24.12.2020 there were 1500 visits, up 3.5 percent.
 Section 4.2.1 of 2004 lists 12 items, 3 tables and 1,000,000 rows.
-The key AKIA0EXAMPLE1234 and password=a1b2c3d4e5 are no numbers to call.
+The card [card:4111.1111.1111.1111] or [card:5500/0000/0000/0004] is charged at noon.
+Parcel 4111111111111112 left, parcel 5500000000000005 and 9876543210123456 did not.
+Item 4111 1111 1111 1112 and item 5500-0000-0000-0005 are sold out.
+Measured 1234567890123456 ticks in run 7300115520983341 of that day.
+The key [secret:AKIA0EXAMPLE1234] and password = "[secret:a1b2c3d4e5f6a7b8]" were leaked.
+Set token = "[secret:00112233445566778899aabbccddeeff00112233]" in the file.
+Use api_key: [secret:0f1e2d3c4b5a69788796a5b4c3d2e1f0] or secret = '[secret:9f8e7d6c5b4a39281706f5e4d3c2b1a0]' there.
+With token="[secret:deadbeef00112233445566778899aabbccddeeff]" it works in 3 steps.
+The commit 00112233445566778899aabbccddeeff00112233 fixed 12 bugs in version 2b.
+File 0f1e2d3c4b5a69788796a5b4c3d2e1f0.png has 1024x768 pixels, see b2a and x86.
 Order 8831290 of 12/05/2017 weighs 2.5 kg, see figure 3 and note 14.
 The scores were 3-2, 1-0 and 10-12 in the seasons 1997-98 and 2001.
 Rooms 101 to 118 hold 2 beds; 30 are free.
@@ -55,6 +70,14 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DIGITS = re.compile(r"[0-9]+")
 
+#: Digits in the manner of card numbers, with any usual separator.
+LONG_NUMBER = re.compile(r"[0-9](?:[\x20./-]?[0-9]){12,}")
+
+#: Letters and digits mixed as in keys, and the names that such keys are given to.
+ALPHANUMERIC = re.compile(r"[A-Za-z0-9]{12,}")
+SECRET_NAME = re.compile(r"token|secret|passw|pwd|key|credential", re.IGNORECASE)
+EDGES = ".,;:!?\"'<>[]"
+
 #: A text can hold personal data of these kinds only with one of these characters.
 TELLING = "[0-9@]"
 
@@ -93,47 +116,74 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def _keys(text: str) -> list[tuple[int, int]]:
+    """Where long runs of letters and digits hold both."""
+    return [m.span() for m in ALPHANUMERIC.finditer(text)
+            if DIGITS.search(m[0]) and not DIGITS.fullmatch(m[0])]
+
+
 def _shape(word: str) -> str:
-    """Letters become ``a``, digits their number, other characters stay."""
+    """Letters become ``a``, digits their number, other characters stay; keys and their names are told apart."""
     if not re.search(TELLING, word):
-        return "word"
-    bare = word.strip(".,;:!?\"'<>[]")
-    return DIGITS.sub(lambda m: f"{len(m[0])}d", re.sub(r"[^\W\d_]+", "a", bare))
+        return "name" if SECRET_NAME.search(word) else "=" if word in ("=", ":", ":=") else "word"
+    if _keys(word):
+        return "named mixed" if SECRET_NAME.search(word) else "mixed"
+    return DIGITS.sub(lambda m: f"{len(m[0])}d", re.sub(r"[^\W\d_]+", "a", word.strip(EDGES)))
+
+
+def _words(text: str) -> list[Span]:
+    """(start, end, check) of each word. Check: 1 or 2 in a long number that fails or passes the card checksum."""
+    checks = [(*m.span(), 1 + (len(digits) <= 19 and _passes_luhn(digits)))
+              for m in LONG_NUMBER.finditer(text) for digits in ["".join(DIGITS.findall(m[0]))]]
+    out, at = [], 0
+    for m in WORD.finditer(text):
+        while at < len(checks) and checks[at][1] <= m.start():
+            at += 1
+        out.append((*m.span(), checks[at][2] if at < len(checks) and checks[at][0] < m.end() else 0))
+    return out
 
 
 class ShapeTagger:
-    """The field with its known shapes; each word is described by its shape and both neighbours'."""
+    """The field with its known shapes.
+
+    Each word is described by its shape, those of both neighbours and the one before, and
+    by whether it belongs to a long number with a right or wrong checksum.
+    """
 
     def __init__(self, labelled: str = LABELLED):
         texts, spans = zip(*map(_read_markup, labelled.strip().split("\n")))
-        words = [[m.span() for m in WORD.finditer(text)] for text in texts]
-        shapes = [[_shape(text[a:b]) for a, b in own] for text, own in zip(texts, words)]
-        self.shapes = {s: i + 1 for i, s in enumerate(sorted({s for own in shapes for s in own}))}
+        words = [_words(text) for text in texts]
+        self.shapes = {s: i + 1 for i, s in enumerate(sorted(
+            {_shape(text[a:b]) for text, own in zip(texts, words) for a, b, _ in own}))}
         states = [next((kind + 1 for kind, start, end in own if a < end and start < b), 0)
-                  for own, at in zip(spans, words) for a, b in at]
+                  for own, at in zip(spans, words) for a, b, _ in at]
         lengths = np.array([len(own) for own in words])
         self.crf: ChainCrf = fit_chain(
-            self._features(shapes), np.array(states), lengths, 3 * (len(self.shapes) + 1), len(KINDS) + 1)
+            self._features(texts, words), np.array(states), lengths, 4 * (len(self.shapes) + 1) + 3, len(KINDS) + 1)
 
-    def _features(self, shapes: list[list[str]]) -> np.ndarray:
+    def _features(self, texts: list[str], words: list[list[Span]]) -> np.ndarray:
         size = len(self.shapes) + 1
         rows = []
-        for own in shapes:
-            coded = [self.shapes.get(s, 0) for s in own]
-            rows += zip(coded, (size + c for c in [0, *coded[:-1]]), (2 * size + c for c in [*coded[1:], 0]))
-        return np.array(rows, np.int64).reshape(-1, 3)
+        for text, own in zip(texts, words):
+            coded = [self.shapes.get(_shape(text[a:b]), 0) for a, b, _ in own]
+            rows += zip(coded, (size + c for c in [0, *coded[:-1]]), (2 * size + c for c in [*coded[1:], 0]),
+                        (3 * size + c for c in [0, 0, *coded[:-2]]), (4 * size + check for *_, check in own))
+        return np.array(rows, np.int64).reshape(-1, 5)
 
     def tag(self, texts: list[str]) -> list[list[Span]]:
         """Spans of the most likely tags, without punctuation at their ends."""
-        words = [[m.span() for m in WORD.finditer(text)] for text in texts]
-        features = self._features([[_shape(t[a:b]) for a, b in own] for t, own in zip(texts, words)])
+        words = [_words(text) for text in texts]
         lengths = np.array([len(own) for own in words], np.int64)
         out: list[list[Span]] = [[] for _ in texts]
-        for i, first, last, state in runs(self.crf.best_states(features, lengths), lengths):
+        for i, first, last, state in runs(self.crf.best_states(self._features(texts, words), lengths), lengths):
             start, end = words[i][first][0], words[i][last][1]
+            if state - 1 == SECRET:
+                # A secret is the key alone, without the name that it is given to.
+                out[i] += [(SECRET, start + a, start + b) for a, b in _keys(texts[i][start:end])]
+                continue
             found = texts[i][start:end]
-            start += len(found) - len(found.lstrip(".,;:!?\"'<>[]"))
-            end -= len(found) - len(found.rstrip(".,;:!?\"'<>[]"))
+            start += len(found) - len(found.lstrip(EDGES))
+            end -= len(found) - len(found.rstrip(EDGES))
             # Only stretches with a telling character can be personal data.
             if re.search(TELLING, texts[i][start:end]):
                 out[i].append((state - 1, start, end))
@@ -154,7 +204,7 @@ def find_personal_data(docs: DataFrame, labelled: str = LABELLED) -> DataFrame:
     """Per row: ``doc_id``, and the spans ``found`` by patterns and ``added`` by the model.
 
     Spans have a kind, a start and an end in characters, sorted by kind (e-mail, IP
-    address, card, phone), then start. Added spans overlap no found one. Texts without a
+    address, card, phone, secret), then start. Added spans overlap no found one. Texts without a
     digit or ``@`` have none, nor have null and empty texts. Repeated rows give equal
     rows; other columns are ignored.
     """
@@ -191,5 +241,5 @@ def personal_data_digests(spark: SparkSession, folder: str) -> DataFrame:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     return rows.select(
-        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(joined(F.col("found")), 256).alias("base_sha256"), joined(every).alias("spans"))

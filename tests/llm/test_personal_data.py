@@ -5,6 +5,7 @@ All personal data here is invented.
 
 import re
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,6 +51,29 @@ def test_model_adds_forms_that_patterns_miss():
     assert not any("2019" in part or "12" == part for _, part in found)
 
 
+def test_model_knows_secrets_and_card_checksums():
+    tagger = ShapeTagger()
+    key = "5b1c0d9e8f7a6b5c4d3e2f1a0b9c8d7e6f5a4b3c"  # made up for this test
+    text = (f'Then token = "{key}" came, row {key} and run 4000000000000012 not. '
+            "Charge 4000.0000.0000.0002 now.")
+    assert luhn("4000000000000002") and not luhn("4000000000000012")
+    found = [(KINDS[k], text[a:b], a) for k, a, b in tagger.tag([text])[0]]
+    assert [f[:2] for f in found] == [("secret", key), ("card", "4000.0000.0000.0002")]
+    assert found[0][2] == text.index(key)
+    assert tagger.tag(["a" * 500_000 + "@" + "b" * 500_000 + " " + "1" * 500_000])[0] == []
+
+
+def test_added_spans_on_the_documents_are_true(sf0001):
+    """Precision and recall of what the model adds, judged by the form of keys and checksums."""
+    texts = [t for t in pq.read_table(f"{sf0001}/documents.parquet")["text"].to_pylist() if t]
+    want, got = set(), set()
+    for i, (text, spans) in enumerate(zip(texts, ShapeTagger().tag(texts))):
+        want |= {(i, *m.span(1)) for m in re.finditer(r'(?i)token = "([0-9a-f]{40})"', text)}
+        base = pattern_spans(text)
+        got |= {(i, a, b) for _, a, b in spans if not any(a < end and start < b for _, start, end in base)}
+    assert len(want & got) >= 0.9 * max(len(want), len(got))
+
+
 def test_odd_rows_keep_pattern_spans(spark):
     rows = [(1, "to a.b@c.de, now", 0), (1, "to a.b@c.de, now", 0), (None, None, 0), (2, "", 0),
             (3, "words only " * 40_000 + "1.2.3.4", 0)]
