@@ -1,18 +1,22 @@
 """Even shards that keep linked documents together, by label propagation.
 
-Every row starts with a shard drawn by hash. The rows with the same link then all take
-the shard that most of them have; each of them sees all others, so one round settles
-them. What a shard holds beyond its size moves on in the order of the links, so few
+Every row starts with a shard drawn by hash. In each round linked rows ask for the shard
+that most of their group have, and move there as far as its quota reaches: its free room
+and the room of those that ask to leave it. Rounds end when no fewer groups are split.
+What a shard then holds beyond its size moves on in the order of the links, so few more
 groups are cut. Large groups are seated first, on as few shards as can hold them.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.session import stored
+from lodestar.session import discard, stored
 
 N_SHARDS = 16
 
@@ -22,31 +26,99 @@ PARTS_PER_SHARD = 4
 #: A group of more than this share of a shard is seated by itself.
 LARGE_GROUPS_PER_SHARD = 32
 
+#: During the rounds a shard may hold this share more than its size, so that groups find room where
+#: all shards are full. The last step moves the surplus on in whole groups.
+SURPLUS_SHARE = 1 / 32
+
+#: Requests for a shard are admitted in this many steps, so the quota needs no sort of all requests.
+QUOTA_STEPS = 1024
+
 #: The rows of a shard or a large group are numbered in this many buckets at once.
 BUCKETS = 64
 
 
-def _homes(rows: DataFrame, large_from: int, n_shards: int) -> DataFrame:
-    """(link, part, large, home) of links with several rows: the shard most of their rows have.
+def _requests(labels: DataFrame, turn: int) -> DataFrame:
+    """Each part with its group's favourite shard as ``wish``: the one that most of its rows have.
+
+    Ties are drawn anew in every turn, so a group that found one shard full tries another.
+    """
+    own = F.sum("n").over(Window.partitionBy("link", "label"))
+    pull = F.struct("own", F.xxhash64("link", "label", F.lit(turn)).alias("tie"), "label")
+    return (
+        labels.withColumn("own", own)
+        .withColumn("wish", F.max(pull).over(Window.partitionBy("link"))["label"]).drop("own")
+        .withColumn("step", F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(QUOTA_STEPS)).cast("int"))
+    )
+
+
+def _admitted(requests: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(wish, step) whose requests the quota of the shard covers; at most ``QUOTA_STEPS`` rows a shard."""
+    moving = F.col("label") != F.col("wish")
+    entering = requests.where(moving).groupBy("wish", "step").agg(F.sum("n").alias("n"))
+    # Those that stay take room first; those that leave give theirs up.
+    staying = requests.where(~moving).groupBy("wish").agg(F.sum("n").alias("taken"))
+    so_far = F.sum("n").over(Window.partitionBy("wish").orderBy("step"))
+    return (
+        entering.withColumn("so_far", so_far).join(F.broadcast(sizes), "wish")
+        .join(staying, "wish", "left")
+        .where(F.col("so_far") <= F.col("size") - F.coalesce("taken", F.lit(0)))
+        .select("wish", "step", F.lit(True).alias("admitted"))
+    )
+
+
+def _split_groups(labels: DataFrame) -> int:
+    shards = labels.groupBy("link").agg(F.min("label").alias("a"), F.max("label").alias("b"))
+    return shards.where("a != b").count()
+
 
-    The home of a large group is a number of its own, from ``n_shards`` on.
+def propagate_labels(labels: DataFrame, sizes: list[int]) -> DataFrame:
+    """Move parts of groups, (link, part, n, label), towards their groups' shards in rounds.
+
+    A shard takes no more rows than its size and ``SURPLUS_SHARE`` allow, once those that asked
+    to leave have left. Ends with the round after which no fewer groups are split, or none is.
+    """
+    room = labels.sparkSession.createDataFrame(pa.table({
+        "wish": pa.array(range(len(sizes)), pa.int32()), "size": pa.array([math.ceil(size * (1 + SURPLUS_SHARE)) for size in sizes], pa.int64())}))
+    split = _split_groups(labels)
+    for turn in itertools.count():
+        if not split:
+            break
+        requests = _requests(labels, turn)
+        moved = stored(
+            requests.join(F.broadcast(_admitted(requests, room)), ["wish", "step"], "left")
+            .select("link", "part", "n", F.when(F.col("admitted"), F.col("wish")).otherwise(F.col("label")).alias("label")),
+            "shard-labels")
+        left = _split_groups(moved)
+        if left >= split:
+            discard(moved)
+            break
+        if turn:
+            discard(labels)
+        labels, split = moved, left
+    return labels
+
+
+def _homes(rows: DataFrame, large_from: int, sizes: list[int]) -> DataFrame:
+    """(link, part, large, home) of links with several rows: the shard that the rounds gave them.
+
+    The home of a large group is a number of its own, from the number of shards on.
     """
+    n_shards = len(sizes)
     counted = rows.where("link IS NOT NULL").groupBy("link", "part").agg(F.count("*").alias("n"))
-    label = F.col("part") % n_shards
-    own = F.sum("n").over(Window.partitionBy("link", label))
-    pull = F.struct("own", F.xxhash64("link", "label").alias("tie"), "label")
     linked = stored(
-        counted.withColumn("label", label).withColumn("own", own)
-        .withColumn("total", F.sum("n").over(Window.partitionBy("link")))
-        .withColumn("best", F.max(pull).over(Window.partitionBy("link")))
-        .where("total > 1").select("link", "part", "total", F.col("best.label").alias("label")),
-        "shard-labels")
-    large = [r.link for r in linked.where(F.col("total") > large_from).select("link").distinct().collect()]
+        counted.withColumn("total", F.sum("n").over(Window.partitionBy("link"))).where("total > 1")
+        .withColumn("label", F.col("part") % n_shards),
+        "shard-parts")
+    totals = linked.where(F.col("total") > large_from).groupBy("link").agg(F.first("total").alias("total"))
+    large = [r.link for r in totals.select("link").collect()]
     seats = rows.sparkSession.createDataFrame(pa.table({
         "link": pa.array(large, pa.string()),
-        "seat": pa.array(range(n_shards, n_shards + len(large)), pa.int32())}))
-    return linked.join(F.broadcast(seats), "link", "left").select(
-        "link", "part", F.col("seat").isNotNull().alias("large"), F.coalesce("seat", "label").alias("home"))
+        "home": pa.array(range(n_shards, n_shards + len(large)), pa.int32())}))
+    seated = linked.join(F.broadcast(seats), "link")
+    settled = propagate_labels(
+        linked.join(F.broadcast(seats), "link", "left_anti").select("link", "part", "n", "label"), sizes)
+    return seated.select("link", "part", F.lit(True).alias("large"), "home").union(
+        settled.select("link", "part", F.lit(False), "label"))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -106,7 +178,7 @@ def balance_shards(docs: DataFrame, link: str, n_shards: int = N_SHARDS) -> Data
     n_rows = rows.count()
     sizes = [n_rows // n_shards + (shard < n_rows % n_shards) for shard in range(n_shards)]
 
-    homes = stored(_homes(rows, n_rows // (n_shards * LARGE_GROUPS_PER_SHARD), n_shards), "shard-homes")
+    homes = stored(_homes(rows, n_rows // (n_shards * LARGE_GROUPS_PER_SHARD), sizes), "shard-homes")
     placed = stored(
         rows.join(homes, ["link", "part"], "left").select(
             "row", "link", F.col("home").isNotNull().alias("linked"),

@@ -1,6 +1,7 @@
 """Shards: exact balance and gapless slots always, few cut links where groups fit."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -44,6 +45,19 @@ def test_odd_tables_keep_the_law(spark, rows):
     assert len(shards_of(balance_shards(docs, "link", n_shards=4), 4)) == len(rows)
 
 
+def test_cut_groups_against_the_least_possible(spark):
+    """Two shards: groups that can't be parted into equal halves need a cut, found by trying all parts."""
+    for sizes in ([3, 3, 2, 2, 1, 1], [5, 4, 3], [4, 4, 4], [2] * 7):
+        half = sum(sizes) // 2
+        sums = {sum(chosen) for n in range(len(sizes) + 1) for chosen in combinations(sizes, n)}
+        least = 0 if sums & {half, sum(sizes) - half} else 1
+        rows = [(i, f"g{group}") for group, size in enumerate(sizes) for i in range(size)]
+        where = defaultdict(set)
+        for r in shards_of(balance_shards(spark.createDataFrame(rows, "id int, link string"), "link", 2), 2):
+            where[r.row.link].add(r.shard)
+        assert least <= sum(len(shards) > 1 for shards in where.values()) <= least + 1
+
+
 def test_groups_stay_whole_where_every_row_has_a_partner(spark):
     """Shards are full of linked rows then, so none has free room to gather a group in."""
     def cut(rows):
