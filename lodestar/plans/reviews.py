@@ -32,6 +32,7 @@ from lodestar.functions.records import (
 )
 from lodestar.functions.text import java_trim
 from lodestar.operators import relational as rel
+from lodestar.sources.bucketed import join_buckets, store_in_buckets
 from lodestar.sources.tables import read_table, written
 from lodestar.sources.text_sinks import export_lines, key_value_line
 
@@ -277,6 +278,21 @@ WHERE r.stars IS NOT NULL AND isfinite(r.stars)
 """
 
 
+def stored_review_details(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
+    """The rows of :func:`reviews_with_business_details` from tables stored in buckets by business.
+
+    Storing costs one shuffle of each table. Jobs that join the same reviews and details
+    again and again keep the two tables and call ``join_buckets`` on them, without a shuffle.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    details = business_details(spark, folder).select("business_id", "address", "categories").distinct()
+    facts = valid_reviews(spark, folder).select("review_id", "user_id", "business_id", "stars")
+    joined = join_buckets(
+        store_in_buckets(facts, "bucketed-reviews", "business_id", buckets, spread_by="review_id"),
+        store_in_buckets(details, "bucketed-details", "business_id", buckets), "business_id")
+    return joined.select("review_id", "user_id", "business_id", "stars", "address", "categories")
+
+
 def stanford_review_ratings(spark: SparkSession, folder: str, pattern: str = "stanford,",
                             output: str | None = None) -> DataFrame:
     """``(user_id, stars)`` of every valid review of a business whose lower-cased address contains ``pattern``."""

@@ -155,6 +155,18 @@ def test_reviews_with_details_fan_out_per_variant(spark, folder):
     assert got.where("business_id = 'b9'").count() == 0
 
 
+def test_stored_review_details_join_without_a_shuffle(spark, folder):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = R.stored_review_details(spark, folder, buckets=3)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert sorted(rows(got), key=str) == sorted(rows(R.reviews_with_business_details(spark, folder)), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_user_name_lookup_trims_ids(spark, folder):
     got = sorted(rows(R.user_name_lookup(spark, folder, name="ada k.")))
     assert got == [("u1", "Ada K."), ("u2", "ada k."), ("u4", "Ada K.")]
