@@ -5,19 +5,27 @@ The ``k``-th best posting of a query's strongest term is a score that ``k`` docu
 least. A posting can then lead to a result only if its score, together with the best
 scores of the query's other terms, gets there too. Only blocks that do are expanded into
 candidates; the candidates' other scores are looked up one by one.
+
+That suits a few queries. Thousands of them would expand the postings of common terms again and again,
+so large batches are answered in groups of documents, see :mod:`lodestar.operators.batch_search`.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.batch_search import Postings, answer_in_groups, first_places, number_terms
 from lodestar.operators.relational import top_k_per_group
 from lodestar.operators.text_index import relevance_scores
 from lodestar.session import stored
 
 BLOCKS = 64
 
+#: Batches of more different queries than this are answered in groups of documents.
+FEW_QUESTIONS = 100
+
 #: Scores are rounded to nine decimals, so bounds keep clear of them by a little more.
 MARGIN = 1e-6
 
@@ -55,14 +63,32 @@ def best_documents(asked: DataFrame, tf: DataFrame, k: int) -> DataFrame:
     ``asked`` has one row per query with its sorted distinct ``terms``, ``tf`` the stored
     ``(term, doc, tf)`` of the corpus. Queries with the same terms are answered once.
     """
-    texts = asked.select("terms").distinct().withColumn("question", F.sha2(F.to_json("terms"), 256))
+    texts = asked.select("terms").distinct().withColumn("question", F.monotonically_increasing_id())
     texts = stored(texts, "questions")
     questions = texts.select("question", F.explode("terms").alias("term"))
-    wanted = questions.select("term").distinct()
-    scores = stored(relevance_scores(tf, wanted), "scores")
-    postings, bounds = score_blocks(scores, k)
-    candidates = blocks_to_expand(questions, bounds).join(postings, ["term", "block"]).select("question", "doc").distinct()
-    found = candidates.join(questions, "question").join(scores, ["term", "doc"]).groupBy("question", "doc").agg(
-        F.round(F.sum("score"), 9).alias("score"))
+    scores = stored(relevance_scores(tf, questions.select("term").distinct()), "scores")
+    if texts.count() > FEW_QUESTIONS:
+        found = _scores_in_groups(questions, scores, k)
+    else:
+        postings, bounds = score_blocks(scores, k)
+        candidates = blocks_to_expand(questions, bounds).join(postings, ["term", "block"]).select("question", "doc").distinct()
+        found = candidates.join(questions, "question").join(scores, ["term", "doc"]).groupBy("question", "doc").agg(
+            F.round(F.sum("score"), 9).alias("score"))
     best = top_k_per_group(found, ["question"], [F.col("score").desc(), F.col("doc")], k)
     return asked.join(texts, "terms").join(best, "question").select("query_id", "rank", "doc", "score")
+
+
+def _scores_in_groups(questions: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+    """(question, doc, score): the ``k`` best documents of every group of documents."""
+    numbers = stored(number_terms(questions), "asked-terms")
+    numbered = stored(questions.join(numbers, "term").groupBy("question").agg(
+        F.sort_array(F.collect_list("number")).alias("terms")), "numbered-questions")
+
+    def best(index: Postings, asked: dict):
+        total = index.totals(asked["terms"])
+        rounded = np.round(total, 9)
+        for i in first_places([rounded], np.flatnonzero(total), k).tolist():
+            yield asked["question"], index.docs[i].as_py(), float(rounded[i])
+
+    return answer_in_groups(numbered, scores.withColumnRenamed("score", "value"), numbers, best,
+                            "question long, doc string, score double")

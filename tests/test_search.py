@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
+from lodestar.operators import batch_search as BS
 from lodestar.operators import phrase_search as PS
+from lodestar.operators import ranked_search as RS
 from lodestar.plans import search as S
 from lodestar.plans import text_index as T
 from lodestar.sources.index_segments import MERGE_AT, IndexSegments
@@ -72,3 +76,24 @@ def test_segments_answer_like_one_index(spark, tmp_path):
     assert normalized(index.postings().collect()) == normalized(whole.collect())
     ranked = normalized(T.ranked_search(spark, folder).collect())
     assert normalized(S.search_index_segments(spark, folder).collect()) == ranked
+
+
+@pytest.fixture
+def large_batch(spark, tmp_path, monkeypatch):
+    """Tables whose queries and documents are answered in several groups each."""
+    monkeypatch.setattr(BS, "POSTINGS", 300)
+    monkeypatch.setattr(BS, "QUESTIONS", 60)
+    monkeypatch.setattr(RS, "FEW_QUESTIONS", 20)
+    rng = random.Random(8)
+    words = [a + b for a in "abcdé" for b in "xyz"]
+    lines = [(f"d{i % 90:02}", i, " ".join(rng.choice(words[:1 + i % 15]) for _ in range(6))) for i in range(180)]
+    asked = [" ".join(rng.choice([*words, "AX", "zz"]) for _ in range(rng.randint(1, 4))) for _ in range(150)]
+    return write_tables(spark, str(tmp_path), corpus_lines=lines, stop_list=[("by",)],
+                        posting_lines=[("p", 1, "ax\td01:3`new:2"), ("p", 2, "broken")],
+                        search_requests=list(enumerate([*asked, None, "", " ax", "ax ", "ax"])))
+
+
+def test_large_batches_are_ranked_in_groups(spark, large_batch):
+    found = T.ranked_search(spark, large_batch)
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
+    assert assert_same_rows(found, large_batch, T.RANKED_SEARCH_SQL) > 1000
