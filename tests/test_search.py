@@ -10,6 +10,7 @@ import pytest
 from lodestar.operators import batch_search as BS
 from lodestar.operators import phrase_search as PS
 from lodestar.operators import ranked_search as RS
+from lodestar.operators import text_index as IX
 from lodestar.plans import search as S
 from lodestar.plans import text_index as T
 from lodestar.sources.index_segments import MERGE_AT, IndexSegments
@@ -97,3 +98,10 @@ def test_large_batches_are_ranked_in_groups(spark, large_batch):
     found = T.ranked_search(spark, large_batch)
     assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
     assert assert_same_rows(found, large_batch, T.RANKED_SEARCH_SQL) > 1000
+
+
+def test_long_results_are_put_together_from_groups(spark, large_batch, monkeypatch):
+    monkeypatch.setattr(IX, "LONG_RESULT", 20)
+    found = T.search_full_conjunctive(spark, large_batch)
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
+    assert assert_same_rows(found, large_batch, T.SEARCH_FULL_CONJUNCTIVE_SQL) > 1000
