@@ -105,3 +105,9 @@ def test_long_results_are_put_together_from_groups(spark, large_batch, monkeypat
     found = T.search_full_conjunctive(spark, large_batch)
     assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
     assert assert_same_rows(found, large_batch, T.SEARCH_FULL_CONJUNCTIVE_SQL) > 1000
+
+
+def test_large_batches_on_segments(spark, large_batch):
+    found = S.search_index_segments(spark, large_batch)
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
+    assert assert_same_rows(found, large_batch, S.SEARCH_INDEX_SEGMENTS_SQL) > 1000
