@@ -8,10 +8,13 @@ change both.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.batch_search import Postings, answer_in_groups, first_places, number_terms
 from lodestar.operators.relational import top_k_per_group
+from lodestar.session import stored
 
 #: Terms shorter than this must be matched exactly.
 SHORTEST = 3
@@ -43,22 +46,30 @@ def similar_terms(asked: DataFrame, indexed: DataFrame) -> DataFrame:
 def search_with_typos(questions: DataFrame, tf: DataFrame, k: int) -> DataFrame:
     """(terms, rank, doc, n_exact, n_hits): the best documents that hold a match for every term.
 
-    ``questions`` hold distinct arrays ``terms``, ``tf`` the stored ``(term, doc, tf)`` of the corpus. Only the
-    documents of a question's rarest term are looked at.
+    ``questions`` hold distinct arrays ``terms``, ``tf`` the stored ``(term, doc, tf)`` of the corpus.
     """
-    asked = questions.select("terms", F.explode("terms").alias("asked"))
-    holders = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    matches = similar_terms(asked.select(F.col("asked").alias("term")).distinct(), holders.select("term")).join(holders, "term")
-    matched = asked.join(matches, "asked")
-    sizes = matched.groupBy("terms", "asked").agg(F.sum("df").alias("n"))
-    rarest = sizes.groupBy("terms").agg(F.count(F.lit(1)).alias("n_matched"), F.min_by("asked", F.struct("n", "asked")).alias("asked"))
-    rarest = rarest.where(F.col("n_matched") == F.size("terms")).select("terms", "asked")
-    candidates = matched.join(rarest, ["terms", "asked"]).select("terms", "term").join(tf, "term").select("terms", "doc").distinct()
-    # A term may match several of a question's terms, but its frequency counts once.
-    per_term = matched.groupBy("terms", "term").agg(F.collect_set("asked").alias("serves"))
-    found = candidates.join(per_term, "terms").join(tf, ["term", "doc"]).groupBy("terms", "doc").agg(
-        F.count_if(F.array_contains("terms", F.col("term"))).cast("int").alias("n_exact"), F.sum("tf").alias("n_hits"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("serves")))).alias("n_served"))
-    whole = found.where(F.col("n_served") == F.size("terms"))
-    return top_k_per_group(whole, ["terms"], [F.col("n_exact").desc(), F.col("n_hits").desc(), F.col("doc")], k).select(
-        "terms", "rank", "doc", "n_exact", "n_hits")
+    questions = stored(questions.withColumn("question", F.monotonically_increasing_id()), "questions")
+    asked = questions.select("question", F.explode("terms").alias("asked"))
+    matches = stored(similar_terms(asked.select(F.col("asked").alias("term")).distinct(), tf.select("term").distinct()), "matches")
+    numbers = stored(number_terms(matches), "matched-terms")
+    # Per asked word the indexed terms that serve it, and the number of the word itself if it is indexed.
+    words = matches.join(numbers, "term").groupBy("asked").agg(
+        F.collect_list("number").alias("near"), F.max(F.when(F.col("asked") == F.col("term"), F.col("number"))).alias("same"))
+    matched = asked.join(words, "asked").groupBy("question").agg(
+        F.collect_list("near").alias("near"), F.collect_list("same").alias("same"))
+    whole = matched.join(questions, "question").where(F.size("near") == F.size("terms")).select("question", "near", "same")
+
+    def best(index: Postings, asked: dict):
+        # A term may match several of a question's words, but its frequency counts once.
+        n_hits = index.totals(list(set().union(*asked["near"])))
+        served = n_hits > 0
+        for near in asked["near"] if len(asked["near"]) > 1 else ():
+            served &= index.totals(near) > 0
+        n_exact = sum(((index.totals([term]) > 0).astype(int) for term in asked["same"]), np.zeros(len(index.docs), int))
+        for i in first_places([n_exact, n_hits], np.flatnonzero(served), k).tolist():
+            yield asked["question"], index.docs[i].as_py(), int(n_exact[i]), int(n_hits[i])
+
+    found = answer_in_groups(stored(whole, "matched-questions"), tf.withColumnRenamed("tf", "value"), numbers, best,
+                             "question long, doc string, n_exact int, n_hits long")
+    best_found = top_k_per_group(found, ["question"], [F.col("n_exact").desc(), F.col("n_hits").desc(), F.col("doc")], k)
+    return best_found.join(questions, "question").select("terms", "rank", "doc", "n_exact", "n_hits")

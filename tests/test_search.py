@@ -111,3 +111,11 @@ def test_large_batches_on_segments(spark, large_batch):
     found = S.search_index_segments(spark, large_batch)
     assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
     assert assert_same_rows(found, large_batch, S.SEARCH_INDEX_SEGMENTS_SQL) > 1000
+
+
+def test_typing_errors_in_large_batches(spark, large_batch, monkeypatch):
+    found = S.typo_tolerant_search(spark, large_batch)
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
+    in_groups = rows(found)
+    monkeypatch.setattr(BS, "POSTINGS", 1_000_000)
+    assert len(in_groups) > 900 and sorted(in_groups) == sorted(rows(S.typo_tolerant_search(spark, large_batch)))
