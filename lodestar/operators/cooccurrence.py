@@ -1,13 +1,11 @@
 """Forward word co-occurrence within a line: pair counts, relative frequencies, stripes.
 
 Every position pair i < j of a line is a forward pair, so a line of t terms
-gives t(t-1)/2 pairs and a few very long lines dominate the work. Lines are cut
-into chunks of a fixed number of terms. Pairs inside a chunk are expanded by
-position. Between an earlier and a later chunk every occurrence on one side
-meets every one on the other, so their term counts are multiplied instead. One
-row per chunk, and one per pair of chunks, is hash-distributed (on a
-deterministic key, so a lost task recomputes the same rows) before the
-expansion, which feeds a partial aggregate: raw pairs are never shuffled.
+gives t(t-1)/2 pairs and a few very long lines dominate the work. Terms are dealt
+over ``SHARES`` shares, and a line is sent to the shares of its terms, each time
+from the first such term on. A share's task expands the pairs that its own terms start
+and counts them on the spot: what is shuffled are lines, never pairs, and
+a long line's work is spread over all shares.
 
 Pairs are counted on 64-bit term ids rather than strings: hashing and
 comparing two longs is about twice as fast as two strings, and the shuffled
@@ -26,8 +24,11 @@ from lodestar.functions.text import tokenize
 from lodestar.operators.relational import share_of_group, top_k_per_group
 from lodestar.session import new_output_path
 
-# Terms of a line that are expanded together; a chunk gives at most half its square in pairs.
-CHUNK_TERMS = 512
+# Shares that the terms are dealt over; a long line is sent to every one of them.
+SHARES = 64
+
+# Terms of a line whose pairs one row of a share starts.
+CHUNK_TERMS = 4096
 
 
 def line_terms(lines: DataFrame, profile: str, line: str = "line",
@@ -39,49 +40,29 @@ def line_terms(lines: DataFrame, profile: str, line: str = "line",
     )
 
 
-def _tally(terms: Column) -> Column:
-    """Each distinct term of an array with its number of occurrences."""
-    return F.transform(F.array_distinct(terms), lambda t: F.struct(
-        t.alias("term"), F.size(F.filter(terms, lambda other: other == t)).alias("n")))
+def _share(term: Column) -> Column:
+    return F.pmod(term, F.lit(SHARES))
 
 
-def _chunks(terms: DataFrame, keys: tuple[str, ...], chunk_terms: int) -> DataFrame:
-    """One row per line: its ``chunks`` of at most ``chunk_terms`` terms."""
-    # At least one start: filters on the chunks may run before those on empty lines.
+def _first_terms(ids: DataFrame, chunk_terms: int, partitions: int | None) -> DataFrame:
+    """``(share, w1, rest)``: every term occurrence with the terms after it, in the task of its share."""
+    # At least one start: this may run before filters on empty lines.
     starts = F.sequence(F.lit(0), F.greatest(F.size("terms"), F.lit(1)) - 1, F.lit(chunk_terms))
-    return terms.select(*keys, F.transform(
-        starts, lambda s: F.slice("terms", s + 1, chunk_terms)).alias("chunks"))
-
-
-def _spread(rows: DataFrame, partitions: int | None, *by: str) -> DataFrame:
-    return rows.repartition(partitions, *by) if partitions else rows.repartition(*by)
+    chunks = ids.select("terms", F.explode(starts).alias("start"))
+    shares = F.transform(F.slice("terms", F.col("start") + 1, chunk_terms), _share)
+    sent = chunks.withColumn("shares", shares).select("*", F.explode(F.array_distinct("shares")).alias("share"))
+    first = F.array_position("shares", F.col("share")).cast("int")
+    sent = sent.select("share", (chunk_terms - first + 1).alias("own"),
+                       F.slice("terms", F.col("start") + first, F.size("terms")).alias("terms"))
+    sent = sent.repartition(partitions, "share") if partitions else sent.repartition("share")
+    firsts = sent.select("share", "own", "terms", F.posexplode("terms").alias("k", "w1"))
+    return firsts.where((F.col("k") < F.col("own")) & (_share(F.col("w1")) == F.col("share"))).select(
+        "share", "w1", F.slice("terms", F.col("k") + 2, F.size("terms")).alias("rest"))
 
 
-def _chunk_pairs(lines: DataFrame, keys: tuple[str, ...], partitions: int | None,
-                 later: str) -> DataFrame:
-    """``(before, after)``: the tally of each chunk with column ``later`` of each later chunk."""
-    tallied = lines.where(F.size("chunks") > 1).withColumn("tallies", F.transform("chunks", _tally))
-    firsts = tallied.select("*", F.explode(F.sequence(F.lit(0), F.size("chunks") - 2)).alias("i"))
-    pairs = firsts.select("*", F.explode(F.sequence(F.col("i") + 1, F.size("chunks") - 1)).alias("j"))
-    pairs = pairs.select(*keys, "i", "j", F.get("tallies", F.col("i")).alias("before"),
-                         F.get(later, F.col("j")).alias("after"))
-    return _spread(pairs, partitions, *keys, "i", "j")
-
-
-def forward_pairs(terms: DataFrame, keys: tuple[str, ...] = ("doc", "line_no"),
-                  chunk_terms: int = CHUNK_TERMS, partitions: int | None = None) -> DataFrame:
-    """``(w1, w2, n)`` rows whose sums per pair are the forward pairs of every line."""
-    lines = _chunks(terms, keys, chunk_terms)
-    chunks = _spread(lines.select(*keys, F.posexplode("chunks").alias("i", "chunk")),
-                     partitions, *keys, "i")
-    firsts = chunks.select("chunk", F.posexplode("chunk").alias("k", "w1"))
-    followers = F.slice("chunk", F.col("k") + 2, F.size("chunk"))
-    inside = firsts.select("w1", F.explode(followers).alias("w2"), F.lit(1).cast("long").alias("n"))
-    across = _chunk_pairs(lines, keys, partitions, "tallies")
-    across = across.select("after", F.explode("before").alias("a")).select(
-        "a", F.explode("after").alias("b"))
-    return inside.union(across.select(
-        "a.term", "b.term", F.col("a.n").cast("long") * F.col("b.n")))
+def _counted(pairs: DataFrame, w2: str) -> DataFrame:
+    """Rows per pair. The pairs of a share are in one task already, so they are counted there."""
+    return pairs.groupBy("share", "w1", w2).agg(F.count(F.lit(1)).alias("n"))
 
 
 def term_id(term: Column | str) -> Column:
@@ -132,8 +113,9 @@ def decode_terms(df: DataFrame, vocabulary: DataFrame, columns: tuple[str, ...])
     return out.select(*df.columns)
 
 
-def _id_pair_counts(ids: DataFrame, **kwargs) -> DataFrame:
-    return forward_pairs(ids, **kwargs).groupBy("w1", "w2").agg(F.sum("n").alias("n"))
+def _id_pair_counts(ids: DataFrame, chunk_terms: int = CHUNK_TERMS, partitions: int | None = None) -> DataFrame:
+    firsts = _first_terms(ids, chunk_terms, partitions)
+    return _counted(firsts.select("share", "w1", F.explode("rest").alias("w2")), "w2").drop("share")
 
 
 def pair_counts(terms: DataFrame, **kwargs) -> DataFrame:
@@ -192,38 +174,20 @@ def top_followers(rel_freq: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("w1", "rank", "w2", "rel_freq")
 
 
-def follower_presence_counts(terms: DataFrame, keys: tuple[str, ...] = ("doc", "line_no"),
-                             chunk_terms: int = CHUNK_TERMS,
+def follower_presence_counts(terms: DataFrame, chunk_terms: int = CHUNK_TERMS,
                              partitions: int | None = None) -> DataFrame:
-    """``(w1, u, n)``: occurrences of w1 followed at least once by u later in the line.
+    """``(share, w1, u, n)``: occurrences of w1 followed at least once by u later in the line.
 
-    An occurrence counts where u occurs last: inside the same chunk by
-    position, and for every earlier chunk by its number of w1.
+    All rows of a w1 are in the task of its ``share``.
     """
     ids, vocabulary = encode_terms(terms)
-    lines = _chunks(ids, keys, chunk_terms)
-    # Terms of each chunk that no later chunk holds.
-    lines = lines.withColumn("lasts", F.transform("chunks", lambda chunk, i: F.array_except(
-        chunk, F.flatten(F.slice("chunks", i + 2, F.size("chunks"))))))
-    chunks = _spread(
-        lines.select(*keys, F.posexplode(F.arrays_zip("chunks", "lasts")).alias("i", "c"),
-                     (F.size("chunks") == 1).alias("whole"))
-        .select(*keys, "i", "whole", "c.chunks", "c.lasts"), partitions, *keys, "i")
-    firsts = chunks.select("chunks", "lasts", "whole", F.posexplode("chunks").alias("k", "w1"))
-    rest = F.slice("chunks", F.col("k") + 2, F.size("chunks"))
-    followers = F.when(F.col("whole"), F.array_distinct(rest)).otherwise(
-        F.array_intersect(rest, "lasts"))
-    inside = firsts.select("w1", F.explode(followers).alias("u"), F.lit(1).cast("long").alias("n"))
-    across = _chunk_pairs(lines, keys, partitions, "lasts")
-    across = across.select("after", F.explode("before").alias("a")).select(
-        "a", F.explode("after").alias("u"))
-    present = inside.union(across.select("a.term", "u", F.col("a.n").cast("long")))
-    counts = present.groupBy("w1", "u").agg(F.sum("n").alias("n"))
+    firsts = _first_terms(ids, chunk_terms, partitions)
+    counts = _counted(firsts.select("share", "w1", F.explode(F.array_distinct("rest")).alias("u")), "u")
     return decode_terms(counts, vocabulary, ("w1", "u"))
 
 
 def stripes(presence: DataFrame) -> DataFrame:
     """``(w1, stripe map<u, n>)`` from follower presence counts."""
-    return presence.groupBy("w1").agg(
+    return presence.groupBy("share", "w1").agg(
         F.map_from_entries(F.collect_list(F.struct("u", "n"))).alias("stripe")
-    )
+    ).drop("share")

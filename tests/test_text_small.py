@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -397,3 +399,12 @@ def test_caret_rejects_and_strict_mode(spark, dump_folder):
     }
     with pytest.raises(RejectedLineError):
         C.caret_review_records(spark, dump_folder, strict=True)
+
+
+def test_pairs_of_words_are_not_shuffled(spark, tmp_path):
+    from lodestar.operators import cooccurrence as co
+    lines = [("d", i, " ".join(f"w{i * j % 97}" for j in range(20))) for i in range(30)]
+    terms = co.line_terms(spark.createDataFrame(lines, "doc string, line_no long, line string"), "pairs")
+    for counts in (co.pair_counts(terms, partitions=4), co.stripes(co.follower_presence_counts(terms, partitions=4))):
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["share"]
