@@ -24,6 +24,9 @@ from lodestar.llm.ngram_join import keep_one_per_group
 from lodestar.llm.quality_rules import keep_good_documents
 from lodestar.session import new_output_path
 
+#: Small slices: executors still hold memory of the stages before when texts are encoded.
+ENCODE_BYTES = 2 << 20
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rule and every quality rule."""
@@ -51,7 +54,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in place of the text."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), slice_bytes=ENCODE_BYTES)
 
 
 STAGES = [

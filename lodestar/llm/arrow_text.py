@@ -14,11 +14,17 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
 
+#: For work that small slices don't slow down: what it makes of a slice takes many times the slice's memory.
+SMALL_SLICE_BYTES = 1 << 20
+
 
 def text_slices(
     batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of text, or one row."""
+    """Cut batches so that each holds at most ``max_bytes`` of text, or one row.
+
+    Memory that Arrow keeps in reserve is given back at the end, as idle workers outlive their tasks.
+    """
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
         ends = np.cumsum(sizes)
@@ -28,6 +34,7 @@ def text_slices(
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def filled(texts: pa.Array) -> pa.Array:

@@ -267,12 +267,14 @@ def _decoder(content: bytes) -> Decoder:
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = False
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = False,
+    slice_bytes: int = ENCODE_BYTES,
 ) -> DataFrame:
     """Every input column but with ``text`` replaced by ``ids``, its token ids in order.
 
     Null and empty texts get an empty list. An ``ids`` column of the input is replaced.
     With ``decode`` the same tasks also turn the ids back into bytes, as ``decoded``.
+    Texts are encoded in slices of ``slice_bytes``: smaller ones take less memory and more time.
     """
     ranks = _shared_ranks(docs.sparkSession, ranks_path)
     new = {"ids": F.array(F.lit(0))} | ({"decoded": F.lit(b"")} if decode else {})
@@ -282,7 +284,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, pattern)
         decoder = _decoder(ranks.value) if decode else None
-        for batch in text_slices(batches, max_bytes=ENCODE_BYTES):
+        for batch in text_slices(batches, max_bytes=slice_bytes):
             ids = encoder.encode(batch.column("text"))
             made = [ids, decoder.decode(ids)] if decode else [ids]
             yield pa.RecordBatch.from_arrays(

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.arrow_text import filled, text_slices
+from lodestar.llm.arrow_text import SMALL_SLICE_BYTES, filled, text_slices
 from lodestar.session import new_output_path
 
 WINDOW_WORDS = 13
@@ -88,7 +88,7 @@ def _scan(rows: DataFrame, items: list, window: int) -> DataFrame:
         ids, texts = shared.value
         numbers, automaton = _automaton(texts, window)
         searched = len(automaton) > 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SMALL_SLICE_BYTES):
             lowered = pc.ascii_lower(filled(batch.column("text")))
             words = _words(lowered)
             hits, found = batch.column("hits").to_pylist(), batch.column("item_ids").to_pylist()

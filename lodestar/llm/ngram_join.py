@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.arrow_text import filled, split_words, text_slices
+from lodestar.llm.arrow_text import SMALL_SLICE_BYTES, filled, split_words, text_slices
 from lodestar.llm.components import connected_components
 from lodestar.session import discard, stored
 
@@ -115,7 +115,7 @@ def _count_shingles(docs: DataFrame, n_words: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.uint32)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SMALL_SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), n_words)
             if sets:
                 cells += np.bincount(np.concatenate(sets) & (CELLS - 1), minlength=CELLS).astype(np.uint32)
@@ -188,7 +188,7 @@ def _signatures(docs: DataFrame, cells: np.ndarray, frequent: int, n_words: int,
     shared = docs.sparkSession.sparkContext.broadcast(cells)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SMALL_SLICE_BYTES):
             sets = [s for s in shingle_sets(batch.column("text"), n_words) if len(s)]
             if not sets:
                 continue
@@ -215,7 +215,7 @@ def _wanted_sets(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
         open_cells = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for part in text_slices([batch.filter(pa.array(open_cells[ids % CELLS]))]):
+            for part in text_slices([batch.filter(pa.array(open_cells[ids % CELLS]))], max_bytes=SMALL_SLICE_BYTES):
                 sets = shingle_sets(part.column("text"), n_words)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(map(_set_id, sets), pa.int64()),

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm.arrow_text import count_bytes, filled, split_lines, split_words, text_slices
+from lodestar.llm.arrow_text import SMALL_SLICE_BYTES, count_bytes, filled, split_lines, split_words, text_slices
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -167,7 +167,7 @@ def judge_quality(
     order = _sampled_order(docs, rules, sample_rows, sample_chars)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SMALL_SLICE_BYTES):
             texts = filled(batch.column("text"))
             measures = base_measures(texts)
             kept = np.zeros(len(texts), bool)
@@ -189,7 +189,7 @@ def keep_good_documents(
     order = _sampled_order(docs, rules, sample_rows, sample_chars)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SMALL_SLICE_BYTES):
             texts = filled(batch.column("text"))
             sound = np.flatnonzero(~base_measures(texts)["base_failed"])
             good = sound[passes(texts.take(pa.array(sound)), order)]

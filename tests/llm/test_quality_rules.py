@@ -3,12 +3,13 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lodestar.llm.quality_rules import (
-    RULES, base_measures, judge_quality, keep_good_documents, order_rules, passes)
+    RULES, Rule, base_measures, judge_quality, keep_good_documents, order_rules, passes)
 
 PROSE = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80))
 
@@ -51,3 +52,11 @@ def test_odd_rows_and_extra_columns(spark):
     assert kept.columns == docs.columns
     assert [r.n_words for r in kept.collect()] == [5, 5]
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_rules_get_small_slices_of_large_batches(spark):
+    text = " ".join(f"word{i}" for i in range(10_000))
+    docs = spark.createDataFrame([(i, text) for i in range(40)], "doc_id long, text string").coalesce(1)
+    rule = Rule("much at once", lambda texts: np.full(len(texts), texts.nbytes > 2_000_000))
+    assert keep_good_documents(docs, (rule,)).count() == 40
+    assert judge_quality(docs, (rule,)).where("kept").count() == 40
