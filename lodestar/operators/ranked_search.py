@@ -91,4 +91,4 @@ def _scores_in_groups(questions: DataFrame, scores: DataFrame, k: int) -> DataFr
             yield asked["question"], index.docs[i].as_py(), float(rounded[i])
 
     return answer_in_groups(numbered, scores.withColumnRenamed("score", "value"), numbers, best,
-                            "question long, doc string, score double")
+                            "question long, doc string, score double", short=True)

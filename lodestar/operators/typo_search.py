@@ -70,6 +70,6 @@ def search_with_typos(questions: DataFrame, tf: DataFrame, k: int) -> DataFrame:
             yield asked["question"], index.docs[i].as_py(), int(n_exact[i]), int(n_hits[i])
 
     found = answer_in_groups(stored(whole, "matched-questions"), tf.withColumnRenamed("tf", "value"), numbers, best,
-                             "question long, doc string, n_exact int, n_hits long")
+                             "question long, doc string, n_exact int, n_hits long", short=True)
     best_found = top_k_per_group(found, ["question"], [F.col("n_exact").desc(), F.col("n_hits").desc(), F.col("doc")], k)
     return best_found.join(questions, "question").select("terms", "rank", "doc", "n_exact", "n_hits")

@@ -84,6 +84,7 @@ def large_batch(spark, tmp_path, monkeypatch):
     """Tables whose queries and documents are answered in several groups each."""
     monkeypatch.setattr(BS, "POSTINGS", 300)
     monkeypatch.setattr(BS, "QUESTIONS", 60)
+    monkeypatch.setattr(BS, "SHORT_QUESTIONS", 60)
     monkeypatch.setattr(RS, "FEW_QUESTIONS", 20)
     rng = random.Random(8)
     words = [a + b for a in "abcdé" for b in "xyz"]
