@@ -17,7 +17,9 @@ distinct pairs while the savings grow with the quadratic raw pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import tokenize
@@ -40,23 +42,40 @@ def line_terms(lines: DataFrame, profile: str, line: str = "line",
     )
 
 
-def _share(term: Column) -> Column:
-    return F.pmod(term, F.lit(SHARES))
+def _share_numbers(spark: SparkSession, partitions: int) -> list[int]:
+    """A number for every share, such that hashing deals them evenly over ``partitions``.
+
+    Shares that met in one partition would have to keep all their distinct pairs in one task's memory.
+    """
+    number = F.col("id").cast("int")
+    tried = spark.range(2000).select(number.alias("number"), F.pmod(F.hash(number), F.lit(partitions)).alias("partition"))
+    turns: dict[int, int] = defaultdict(int)
+    order = []
+    for row in sorted(tried.collect()):
+        order.append((turns[row.partition], row.number))
+        turns[row.partition] += 1
+    return [number for _, number in sorted(order)[:SHARES]]
 
 
 def _first_terms(ids: DataFrame, chunk_terms: int, partitions: int | None) -> DataFrame:
     """``(share, w1, rest)``: every term occurrence with the terms after it, in the task of its share."""
+    partitions = partitions or SHARES
+    numbers = F.array(*map(F.lit, _share_numbers(ids.sparkSession, partitions)))
+
+    def share_of(term: Column) -> Column:
+        return F.get(numbers, F.pmod(term, F.lit(SHARES)).cast("int"))
+
     # At least one start: this may run before filters on empty lines.
     starts = F.sequence(F.lit(0), F.greatest(F.size("terms"), F.lit(1)) - 1, F.lit(chunk_terms))
     chunks = ids.select("terms", F.explode(starts).alias("start"))
-    shares = F.transform(F.slice("terms", F.col("start") + 1, chunk_terms), _share)
+    shares = F.transform(F.slice("terms", F.col("start") + 1, chunk_terms), share_of)
     sent = chunks.withColumn("shares", shares).select("*", F.explode(F.array_distinct("shares")).alias("share"))
     first = F.array_position("shares", F.col("share")).cast("int")
     sent = sent.select("share", (chunk_terms - first + 1).alias("own"),
                        F.slice("terms", F.col("start") + first, F.size("terms")).alias("terms"))
-    sent = sent.repartition(partitions, "share") if partitions else sent.repartition("share")
+    sent = sent.repartition(partitions, "share")
     firsts = sent.select("share", "own", "terms", F.posexplode("terms").alias("k", "w1"))
-    return firsts.where((F.col("k") < F.col("own")) & (_share(F.col("w1")) == F.col("share"))).select(
+    return firsts.where((F.col("k") < F.col("own")) & (share_of(F.col("w1")) == F.col("share"))).select(
         "share", "w1", F.slice("terms", F.col("k") + 2, F.size("terms")).alias("rest"))
 
 

@@ -25,10 +25,11 @@ def expansion_partitions(spark: SparkSession) -> int:
 
     A fixed number, so adaptive coalescing cannot fold the blocks (small in
     bytes, heavy in work) into a few tasks; several tasks per core even out
-    blocks of unequal cost.
+    blocks of unequal cost. Every share of the terms gets a task of its own, so
+    that its pairs are counted in memory.
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism, co.SHARES)
 
 
 def _terms(spark: SparkSession, folder: str, profile: str) -> DataFrame:
