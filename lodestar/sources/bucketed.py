@@ -28,10 +28,22 @@ def store_in_buckets(df: DataFrame, name: str, key: str, buckets: int, spread_by
     """
     parts = F.sequence(F.lit(0), F.lit(PARTS_PER_KEY - 1))
     part = F.pmod(F.xxhash64(spread_by), F.lit(PARTS_PER_KEY)).cast("int") if spread_by else F.explode(parts)
+    return _saved(df.withColumn(PART, part), name, buckets, key, PART)
+
+
+def store_by_key(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Store ``df`` in buckets that keep all rows of a key together.
+
+    Joins and aggregates by ``key`` then leave its rows where they are, however often they run.
+    """
+    return _saved(df, name, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _saved(df: DataFrame, name: str, buckets: int, *keys: str) -> DataFrame:
     path = new_output_path(df.sparkSession, name)
     table = os.path.basename(path).replace("-", "_")
-    (df.withColumn(PART, part).repartition(buckets, key, PART)
-     .write.format("parquet").bucketBy(buckets, key, PART).sortBy(key, PART)
+    (df.repartition(buckets, *keys)
+     .write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", path).saveAsTable(table))
     return df.sparkSession.table(table)
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import cooccurrence as co
 from lodestar.operators.batch_search import answer_in_groups
+from lodestar.sources.bucketed import store_by_key
 
 
 def test_every_share_of_terms_has_its_own_task(spark):
@@ -21,3 +22,11 @@ def test_questions_with_few_answers_share_one_copy_of_the_postings(spark):
     found = answer_in_groups(questions, postings, numbers, lambda index, asked: [(asked["question"], str(asked["batch"]))],
                              "question long, batch string", short=True)
     assert found.count() == 20_100 and found.select("batch").distinct().count() == 1
+
+
+def test_tables_stored_by_key_are_joined_where_they_are(spark):
+    rows = spark.range(100).select((F.col("id") % 7).alias("key"), "id")
+    left, right = store_by_key(rows, "left", "key"), store_by_key(rows.select("key").distinct(), "right", "key")
+    counts = left.join(right.hint("merge"), "key").groupBy("key").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sum(r["count"] for r in counts.collect()) == 100
