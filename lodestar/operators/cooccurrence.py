@@ -7,10 +7,10 @@ from the first such term on. A share's task expands the pairs that its own terms
 and counts them on the spot: what is shuffled are lines, never pairs, and
 a long line's work is spread over all shares.
 
-Pairs are counted on 64-bit term ids rather than strings: hashing and
-comparing two longs is about twice as fast as two strings, and the shuffled
-partial counts are smaller. Ids are hashes of the terms; terms that share a
-hash get numbers of their own. The distinct pairs are decoded back to terms
+Pairs are counted on term ids rather than strings: hashing and
+comparing two numbers is about twice as fast as two strings, and the shuffled
+lines are smaller. Ids are 32-bit hashes of the terms, or 64-bit ones where the
+vocabulary is too large for those; terms that share a hash get numbers of their own. The distinct pairs are decoded back to terms
 after counting, so the extra work is linear in the vocabulary and in the
 distinct pairs while the savings grow with the quadratic raw pairs.
 """
@@ -26,12 +26,15 @@ from lodestar.functions.text import tokenize
 from lodestar.operators.relational import share_of_group, top_k_per_group
 from lodestar.session import new_output_path
 
-# Shares that the terms are dealt over; a long line is sent to every one of them.
+# Shares that the terms are dealt over by default; a long line is sent to every one of them.
 SHARES = 64
 
 # Terms of a line whose pairs one row of a share starts.
 CHUNK_TERMS = 4096
 
+# Terms that may share a 32-bit id; every term of the corpus is compared with each of them.
+MAX_CLASHES = 16
+
 
 def line_terms(lines: DataFrame, profile: str, line: str = "line",
                keys: tuple[str, ...] = ("doc", "line_no")) -> DataFrame:
@@ -42,34 +45,34 @@ def line_terms(lines: DataFrame, profile: str, line: str = "line",
     )
 
 
-def _share_numbers(spark: SparkSession, partitions: int) -> list[int]:
+def _share_numbers(spark: SparkSession, partitions: int, shares: int) -> list[int]:
     """A number for every share, such that hashing deals them evenly over ``partitions``.
 
     Shares that met in one partition would have to keep all their distinct pairs in one task's memory.
     """
     number = F.col("id").cast("int")
-    tried = spark.range(2000).select(number.alias("number"), F.pmod(F.hash(number), F.lit(partitions)).alias("partition"))
+    tried = spark.range(max(2000, 20 * partitions)).select(number.alias("number"), F.pmod(F.hash(number), F.lit(partitions)).alias("partition"))
     turns: dict[int, int] = defaultdict(int)
     order = []
     for row in sorted(tried.collect()):
         order.append((turns[row.partition], row.number))
         turns[row.partition] += 1
-    return [number for _, number in sorted(order)[:SHARES]]
+    return [number for _, number in sorted(order)[:shares]]
 
 
-def _first_terms(ids: DataFrame, chunk_terms: int, partitions: int | None) -> DataFrame:
+def _first_terms(ids: DataFrame, chunk_terms: int, partitions: int | None, shares: int = SHARES) -> DataFrame:
     """``(share, w1, rest)``: every term occurrence with the terms after it, in the task of its share."""
-    partitions = partitions or SHARES
-    numbers = F.array(*map(F.lit, _share_numbers(ids.sparkSession, partitions)))
+    partitions = partitions or shares
+    numbers = F.array(*map(F.lit, _share_numbers(ids.sparkSession, partitions, shares)))
 
     def share_of(term: Column) -> Column:
-        return F.get(numbers, F.pmod(term, F.lit(SHARES)).cast("int"))
+        return F.get(numbers, F.pmod(term, F.lit(shares)).cast("int"))
 
     # At least one start: this may run before filters on empty lines.
     starts = F.sequence(F.lit(0), F.greatest(F.size("terms"), F.lit(1)) - 1, F.lit(chunk_terms))
     chunks = ids.select("terms", F.explode(starts).alias("start"))
-    shares = F.transform(F.slice("terms", F.col("start") + 1, chunk_terms), share_of)
-    sent = chunks.withColumn("shares", shares).select("*", F.explode(F.array_distinct("shares")).alias("share"))
+    of_terms = F.transform(F.slice("terms", F.col("start") + 1, chunk_terms), share_of)
+    sent = chunks.withColumn("shares", of_terms).select("*", F.explode(F.array_distinct("shares")).alias("share"))
     first = F.array_position("shares", F.col("share")).cast("int")
     sent = sent.select("share", (chunk_terms - first + 1).alias("own"),
                        F.slice("terms", F.col("start") + first, F.size("terms")).alias("terms"))
@@ -85,14 +88,19 @@ def _counted(pairs: DataFrame, w2: str) -> DataFrame:
 
 
 def term_id(term: Column | str) -> Column:
-    """A 64-bit hash of a term."""
-    return F.xxhash64(term)
+    """A 32-bit hash of a term."""
+    return F.hash(term)
 
 
-def _own_numbers(vocabulary: DataFrame) -> dict[str, int]:
-    """Unused ids for the terms of ``(id, term)`` that share an id: a handful in billions of terms."""
+def _clashing_terms(vocabulary: DataFrame) -> DataFrame:
+    """The terms of ``(id, term)`` that share an id."""
     shared = vocabulary.groupBy("id").agg(F.count(F.lit(1)).alias("terms")).where("terms > 1")
-    clashing = sorted(r.term for r in vocabulary.join(shared, "id", "left_semi").select("term").collect())
+    return vocabulary.join(shared, "id", "left_semi").select("term")
+
+
+def _own_numbers(vocabulary: DataFrame) -> dict[str, int]:
+    """Unused ids for the few terms of ``(id, term)`` that share an id."""
+    clashing = sorted(r.term for r in _clashing_terms(vocabulary).collect())
     free: list[int] = []
     start = 0
     while len(free) < len(clashing):
@@ -111,13 +119,16 @@ def encode_terms(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     path = new_output_path(terms.sparkSession, "vocabulary")
     terms.select(F.explode("terms").alias("term")).distinct().write.parquet(path)
     words = terms.sparkSession.read.schema("term string").parquet(path)
-    own = _own_numbers(words.select(term_id(F.col("term")).alias("id"), "term"))
+    hashed = term_id
+    if _clashing_terms(words.select(hashed("term").alias("id"), "term")).limit(MAX_CLASHES + 1).count() > MAX_CLASHES:
+        hashed = F.xxhash64
+    own = _own_numbers(words.select(hashed("term").alias("id"), "term"))
 
     def number(term: Column) -> Column:
         if not own:
-            return term_id(term)
+            return hashed(term)
         numbers = F.create_map(*(F.lit(x) for pair in own.items() for x in pair))
-        return F.coalesce(F.try_element_at(numbers, term).cast("long"), term_id(term))
+        return F.coalesce(F.try_element_at(numbers, term), hashed(term))
 
     return (terms.withColumn("terms", F.transform("terms", number)),
             words.select(number(F.col("term")).alias("id"), "term"))
@@ -132,8 +143,9 @@ def decode_terms(df: DataFrame, vocabulary: DataFrame, columns: tuple[str, ...])
     return out.select(*df.columns)
 
 
-def _id_pair_counts(ids: DataFrame, chunk_terms: int = CHUNK_TERMS, partitions: int | None = None) -> DataFrame:
-    firsts = _first_terms(ids, chunk_terms, partitions)
+def _id_pair_counts(ids: DataFrame, chunk_terms: int = CHUNK_TERMS, partitions: int | None = None,
+                    shares: int = SHARES) -> DataFrame:
+    firsts = _first_terms(ids, chunk_terms, partitions, shares)
     return _counted(firsts.select("share", "w1", F.explode("rest").alias("w2")), "w2").drop("share")
 
 
@@ -194,13 +206,13 @@ def top_followers(rel_freq: DataFrame, k: int = 5) -> DataFrame:
 
 
 def follower_presence_counts(terms: DataFrame, chunk_terms: int = CHUNK_TERMS,
-                             partitions: int | None = None) -> DataFrame:
+                             partitions: int | None = None, shares: int = SHARES) -> DataFrame:
     """``(share, w1, u, n)``: occurrences of w1 followed at least once by u later in the line.
 
     All rows of a w1 are in the task of its ``share``.
     """
     ids, vocabulary = encode_terms(terms)
-    firsts = _first_terms(ids, chunk_terms, partitions)
+    firsts = _first_terms(ids, chunk_terms, partitions, shares)
     counts = _counted(firsts.select("share", "w1", F.explode(F.array_distinct("rest")).alias("u")), "u")
     return decode_terms(counts, vocabulary, ("w1", "u"))
 

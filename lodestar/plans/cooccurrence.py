@@ -20,6 +20,12 @@ from lodestar.plans.text_index import tokens_sql, corpus
 from lodestar.sources.text_sinks import export_lines, pair_line, stripe_line
 
 
+#: Shares that the terms of a corpus are dealt over, each with a task of its own that counts its
+#: distinct pairs in memory. More shares need less memory each, but long lines are sent to more of them.
+#: Up to 200 tasks, Spark writes the lines straight to their files and doesn't sort them first.
+CORPUS_SHARES = 192
+
+
 def expansion_partitions(spark: SparkSession) -> int:
     """Task count for the pair expansion.
 
@@ -38,8 +44,7 @@ def _terms(spark: SparkSession, folder: str, profile: str) -> DataFrame:
 
 def pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``(w1, w2, n)``: ordered term pairs i < j within a line, counted over the corpus."""
-    return co.pair_counts(_terms(spark, folder, "pairs"),
-                          partitions=expansion_partitions(spark))
+    return co.pair_counts(_terms(spark, folder, "pairs"), shares=CORPUS_SHARES)
 
 
 def word_follower_marginals(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +55,7 @@ def word_follower_marginals(spark: SparkSession, folder: str) -> DataFrame:
 def cooccurrence_pairs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """``(w1, w2, rel_freq)`` = n(w1, w2) / m(w1); the export writes ``(w1,w2) TAB rel_freq``."""
     terms = _terms(spark, folder, "pairs")
-    counts = co.pair_counts(terms, partitions=expansion_partitions(spark))
+    counts = co.pair_counts(terms, shares=CORPUS_SHARES)
     result = co.relative_frequencies(counts, co.follower_marginals(terms))
     return export_lines(result, pair_line(), output)
 
@@ -62,7 +67,7 @@ def top_followers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     not for every distinct pair.
     """
     terms = _terms(spark, folder, "pairs")
-    candidates = co.top_follower_candidates(terms, k, partitions=expansion_partitions(spark))
+    candidates = co.top_follower_candidates(terms, k, shares=CORPUS_SHARES)
     return co.top_followers(co.relative_frequencies(candidates, co.follower_marginals(terms)), k)
 
 

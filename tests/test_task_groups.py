@@ -1,10 +1,15 @@
 """How much of the work meets in one task."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from lodestar.operators import cooccurrence as co
 from lodestar.operators.batch_search import answer_in_groups
+from lodestar.plans import cooccurrence
 from lodestar.sources.bucketed import store_by_key
+from tests.tables import corpus_rows, write_tables
 
 
 def test_every_share_of_terms_has_its_own_task(spark):
@@ -30,3 +35,27 @@ def test_tables_stored_by_key_are_joined_where_they_are(spark):
     counts = left.join(right.hint("merge"), "key").groupBy("key").count()
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
     assert sum(r["count"] for r in counts.collect()) == 100
+
+
+@pytest.mark.parametrize("job", [cooccurrence.top_followers, cooccurrence.pair_counts, cooccurrence.cooccurrence_pairs])
+def test_pairs_of_a_corpus_are_counted_in_small_tasks(spark, tmp_path, job):
+    assert _tasks_that_count(spark, tmp_path, job) == [cooccurrence.CORPUS_SHARES]
+
+
+def _tasks_that_count(spark, folder, job):
+    """The tasks that lines are sent to. Above the threshold Spark would sort the lines first, and spill them."""
+    write_tables(spark, str(folder), corpus_lines=corpus_rows({"a.txt": "a b a b\nb c"}))
+    assert 2 * co.SHARES < cooccurrence.CORPUS_SHARES <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    plan = job(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(share#\d+, (\d+)\)", plan)]
+
+
+def test_lines_are_sent_with_short_ids_unless_too_many_clash(spark, monkeypatch):
+    words = spark.createDataFrame([(["a", "b", "cc"],)], "terms array<string>")
+    ids, _ = co.encode_terms(words)
+    assert ids.schema["terms"].dataType.elementType.typeName() == "integer"
+    monkeypatch.setattr(co, "term_id", lambda term: F.length(term))
+    monkeypatch.setattr(co, "MAX_CLASHES", 1)
+    ids, vocabulary = co.encode_terms(words)
+    assert ids.schema["terms"].dataType.elementType.typeName() == "long"
+    assert {r.id: r.term for r in vocabulary.collect()} == dict(zip(ids.first().terms, ("a", "b", "cc")))
