@@ -26,18 +26,6 @@ from lodestar.sources.text_sinks import export_lines, pair_line, stripe_line
 CORPUS_SHARES = 192
 
 
-def expansion_partitions(spark: SparkSession) -> int:
-    """Task count for the pair expansion.
-
-    A fixed number, so adaptive coalescing cannot fold the blocks (small in
-    bytes, heavy in work) into a few tasks; several tasks per core even out
-    blocks of unequal cost. Every share of the terms gets a task of its own, so
-    that its pairs are counted in memory.
-    """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, 4 * spark.sparkContext.defaultParallelism, co.SHARES)
-
-
 def _terms(spark: SparkSession, folder: str, profile: str) -> DataFrame:
     return co.line_terms(corpus(spark, folder), profile)
 
@@ -73,9 +61,7 @@ def top_followers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def cooccurrence_stripes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """``(w1, stripe)``: per later term u, occurrences of w1 followed at least once by u."""
-    presence = co.follower_presence_counts(
-        _terms(spark, folder, "stripes"), partitions=expansion_partitions(spark)
-    )
+    presence = co.follower_presence_counts(_terms(spark, folder, "stripes"), shares=CORPUS_SHARES)
     result = co.stripes(presence)
     return export_lines(result, stripe_line(), output)
 

@@ -37,7 +37,8 @@ def test_tables_stored_by_key_are_joined_where_they_are(spark):
     assert sum(r["count"] for r in counts.collect()) == 100
 
 
-@pytest.mark.parametrize("job", [cooccurrence.top_followers, cooccurrence.pair_counts, cooccurrence.cooccurrence_pairs])
+@pytest.mark.parametrize("job", [cooccurrence.top_followers, cooccurrence.pair_counts, cooccurrence.cooccurrence_pairs,
+                                 cooccurrence.cooccurrence_stripes])
 def test_pairs_of_a_corpus_are_counted_in_small_tasks(spark, tmp_path, job):
     assert _tasks_that_count(spark, tmp_path, job) == [cooccurrence.CORPUS_SHARES]
 
