@@ -38,7 +38,7 @@ def test_tables_stored_by_key_are_joined_where_they_are(spark):
 
 
 @pytest.mark.parametrize("job", [cooccurrence.top_followers, cooccurrence.pair_counts, cooccurrence.cooccurrence_pairs,
-                                 cooccurrence.cooccurrence_stripes])
+                                 cooccurrence.cooccurrence_stripes, cooccurrence.write_stripes_text])
 def test_pairs_of_a_corpus_are_counted_in_small_tasks(spark, tmp_path, job):
     assert _tasks_that_count(spark, tmp_path, job) == [cooccurrence.CORPUS_SHARES]
 
