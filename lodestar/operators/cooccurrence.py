@@ -32,6 +32,9 @@ SHARES = 64
 # Terms of a line whose pairs one row of a share starts.
 CHUNK_TERMS = 4096
 
+# Lines of up to so many terms repeat few of them, so they aren't searched for repeats.
+FEW_TERMS = 64
+
 # Terms that may share a 32-bit id; every term of the corpus is compared with each of them.
 MAX_CLASHES = 16
 
@@ -60,8 +63,13 @@ def _share_numbers(spark: SparkSession, partitions: int, shares: int) -> list[in
     return [number for _, number in sorted(order)[:shares]]
 
 
-def _first_terms(ids: DataFrame, chunk_terms: int, partitions: int | None, shares: int = SHARES) -> DataFrame:
-    """``(share, w1, rest)``: every term occurrence with the terms after it, in the task of its share."""
+def _first_terms(ids: DataFrame, chunk_terms: int, partitions: int | None, shares: int = SHARES,
+                 repeats: bool = True) -> DataFrame:
+    """``(share, w1, rest)``: every term occurrence with the terms after it, in the task of its share.
+
+    Without ``repeats``, ``rest`` holds every later term at least once, but not each time. Of a long line's
+    terms of other shares only the last occurrence is sent then: it is after all that any is after.
+    """
     partitions = partitions or shares
     numbers = F.array(*map(F.lit, _share_numbers(ids.sparkSession, partitions, shares)))
 
@@ -72,12 +80,26 @@ def _first_terms(ids: DataFrame, chunk_terms: int, partitions: int | None, share
     starts = F.sequence(F.lit(0), F.greatest(F.size("terms"), F.lit(1)) - 1, F.lit(chunk_terms))
     chunks = ids.select("terms", F.explode(starts).alias("start"))
     of_terms = F.transform(F.slice("terms", F.col("start") + 1, chunk_terms), share_of)
-    sent = chunks.withColumn("shares", of_terms).select("*", F.explode(F.array_distinct("shares")).alias("share"))
-    first = F.array_position("shares", F.col("share")).cast("int")
-    sent = sent.select("share", (chunk_terms - first + 1).alias("own"),
-                       F.slice("terms", F.col("start") + first, F.size("terms")).alias("terms"))
+    # The share that alone needs a term where it stands, or -1 for all.
+    needed = F.transform("terms", lambda term, i: F.struct(term.alias("term"), F.when(
+        F.array_contains(F.slice("terms", i + 2, F.size("terms")), term), share_of(term)).otherwise(-1).alias("by")))
+    needed = F.when(F.lit(not repeats) & (F.size("terms") > FEW_TERMS), needed)
+    sent = chunks.select("*", needed.alias("needed"), of_terms.alias("shares"))
+    sent = sent.select("*", F.explode(F.array_distinct("shares")).alias("share"))
+    first = F.col("start") + F.array_position("shares", F.col("share")).cast("int")
+    end = F.col("start") + chunk_terms
+    sent = sent.where(first < F.size("terms"))  # else nothing comes after it
+
+    def part(start: Column, length: Column) -> Column:
+        selected = F.filter(F.slice("needed", start, length), lambda x: (x["by"] == -1) | (x["by"] == F.col("share")))
+        return F.coalesce(selected["term"], F.slice("terms", start, length))
+
+    own, others = part(first, end - first + 1), part(end + 1, F.size("terms"))
+    sent = sent.select("share", own.alias("own"), others.alias("others")).select(
+        "share", F.coalesce(F.size("own"), F.lit(0)).alias("own"), F.concat("own", "others").alias("terms"))
     sent = sent.repartition(partitions, "share")
-    firsts = sent.select("share", "own", "terms", F.posexplode("terms").alias("k", "w1"))
+    # With plain posexplode, filters on empty and null lists would select the terms several times before they are sent.
+    firsts = sent.select("share", "own", "terms", F.posexplode_outer("terms").alias("k", "w1"))
     return firsts.where((F.col("k") < F.col("own")) & (share_of(F.col("w1")) == F.col("share"))).select(
         "share", "w1", F.slice("terms", F.col("k") + 2, F.size("terms")).alias("rest"))
 
@@ -212,7 +234,7 @@ def follower_presence_counts(terms: DataFrame, chunk_terms: int = CHUNK_TERMS,
     All rows of a w1 are in the task of its ``share``.
     """
     ids, vocabulary = encode_terms(terms)
-    firsts = _first_terms(ids, chunk_terms, partitions, shares)
+    firsts = _first_terms(ids, chunk_terms, partitions, shares, repeats=False)
     counts = _counted(firsts.select("share", "w1", F.explode(F.array_distinct("rest")).alias("u")), "u")
     return decode_terms(counts, vocabulary, ("w1", "u"))
 

@@ -1,6 +1,7 @@
 """How much of the work meets in one task."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,18 @@ def test_every_share_of_terms_has_its_own_task(spark):
         assert sum(t.shares for t in tasks) == co.SHARES and max(t.shares for t in tasks) == most
 
 
+def test_stripes_get_repeated_terms_of_other_shares_once(spark):
+    line = [i * i % 50 for i in range(400)] + [7, 60, 7]
+    ids = spark.createDataFrame([(line,)], "terms array<int>")
+    for chunk_terms in (co.CHUNK_TERMS, 150):
+        found = co._first_terms(ids, chunk_terms, 8, shares=8, repeats=False).select("w1", "rest").collect()
+        assert Counter((r.w1, frozenset(r.rest)) for r in found if r.rest) == Counter(
+            (term, frozenset(line[i + 1:])) for i, term in enumerate(line[:-1]))
+        for r in found:
+            others = [term for term in r.rest if term % 8 != r.w1 % 8]
+            assert len(others) == len(set(others))
+
+
 def test_questions_with_few_answers_share_one_copy_of_the_postings(spark):
     questions = spark.range(20_100).select(F.col("id").alias("question"), F.array(F.lit(0).cast("long")).alias("terms"))
     postings = spark.createDataFrame([("a", "d", 1.0)], "term string, doc string, value double")
