@@ -65,7 +65,10 @@ def _share_numbers(spark: SparkSession, partitions: int, shares: int) -> list[in
 
 def _first_terms(ids: DataFrame, chunk_terms: int, partitions: int | None, shares: int = SHARES,
                  repeats: bool = True) -> DataFrame:
-    """``(share, w1, rest)``: every term occurrence with the terms after it, in the task of its share.
+    """``(share, own, w1, rest)``: every term occurrence with the terms after it, in the task of its share.
+
+    ``own`` says how many of the terms that w1 was sent with may start pairs there. It is null for all of them:
+    a length in every row would make short lines larger when compressed.
 
     Without ``repeats``, ``rest`` holds every later term at least once, but not each time. Of a long line's
     terms of other shares only the last occurrence is sent then: it is after all that any is after.
@@ -96,12 +99,13 @@ def _first_terms(ids: DataFrame, chunk_terms: int, partitions: int | None, share
 
     own, others = part(first, end - first + 1), part(end + 1, F.size("terms"))
     sent = sent.select("share", own.alias("own"), others.alias("others")).select(
-        "share", F.coalesce(F.size("own"), F.lit(0)).alias("own"), F.concat("own", "others").alias("terms"))
+        "share", F.when(F.size("others") > 0, F.size("own")).alias("own"), F.concat("own", "others").alias("terms"))
     sent = sent.repartition(partitions, "share")
     # With plain posexplode, filters on empty and null lists would select the terms several times before they are sent.
     firsts = sent.select("share", "own", "terms", F.posexplode_outer("terms").alias("k", "w1"))
-    return firsts.where((F.col("k") < F.col("own")) & (share_of(F.col("w1")) == F.col("share"))).select(
-        "share", "w1", F.slice("terms", F.col("k") + 2, F.size("terms")).alias("rest"))
+    starts_pairs = F.col("own").isNull() | (F.col("k") < F.col("own"))
+    return firsts.where(starts_pairs & (share_of(F.col("w1")) == F.col("share"))).select(
+        "share", "own", "w1", F.slice("terms", F.col("k") + 2, F.size("terms")).alias("rest"))
 
 
 def _counted(pairs: DataFrame, w2: str) -> DataFrame:

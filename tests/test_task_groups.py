@@ -73,3 +73,12 @@ def test_lines_are_sent_with_short_ids_unless_too_many_clash(spark, monkeypatch)
     ids, vocabulary = co.encode_terms(words)
     assert ids.schema["terms"].dataType.elementType.typeName() == "long"
     assert {r.id: r.term for r in vocabulary.collect()} == dict(zip(ids.first().terms, ("a", "b", "cc")))
+
+
+def test_only_lines_of_several_chunks_are_sent_with_a_length(spark):
+    line = list(range(20))
+    ids = spark.createDataFrame([(line,), ([5, 6],), ([5],), ([],), (None,)], "terms array<int>")
+    for chunk_terms, with_length in ((co.CHUNK_TERMS, set()), (8, set(range(16)))):
+        found = [r for r in co._first_terms(ids, chunk_terms, 8, shares=8).collect() if r.rest]
+        assert Counter((r.w1, *r.rest) for r in found) == Counter([(5, 6), *(tuple(line[i:]) for i in range(19))])
+        assert {r.w1 for r in found if r.own is not None} == with_length
